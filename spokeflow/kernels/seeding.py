@@ -1,0 +1,48 @@
+"""Starting centres for k-means, chosen from a few weighted candidates."""
+
+import numpy as np
+
+_ATTEMPTS = 8
+_TRIALS_PER_SEED = 8
+_POLISH_STEPS = 8
+
+
+def choose_seeds(candidates: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """The cheapest of several greedy k-means++ draws; all candidates if there are too few."""
+    if len(candidates) <= count:
+        return candidates
+    # Dividing by a power of two is exact, and keeps squares of wild coordinates finite.
+    scale = 2.0 ** (np.frexp(np.abs(candidates).max())[1] - 1)
+    points = candidates / scale
+    random = np.random.default_rng(seed)
+    attempts = (
+        _polish(points, weights, _draw(points, weights, count, random)) for _ in range(_ATTEMPTS)
+    )
+    return min(attempts, key=lambda seeds: weights @ _squared(points, seeds).min(axis=1)) * scale
+
+
+def _squared(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum(np.subtract.outer(*axis) ** 2 for axis in zip(points.T, centres.T))
+
+
+def _draw(points, weights, count: int, random: np.random.Generator) -> np.ndarray:
+    chosen, odds = [], weights
+    nearest = np.full(len(points), np.inf)
+    while len(chosen) < count and odds.sum() > 0:
+        trials = random.choice(len(points), _TRIALS_PER_SEED, p=odds / odds.sum())
+        outcomes = np.minimum(nearest[:, None], _squared(points, points[trials]))
+        best = np.argmin(weights @ outcomes)
+        chosen.append(trials[best])
+        nearest = outcomes[:, best]
+        odds = weights * nearest
+    return points[chosen]
+
+
+def _polish(points, weights, seeds: np.ndarray) -> np.ndarray:
+    for _ in range(_POLISH_STEPS):
+        owner = _squared(points, seeds).argmin(axis=1)
+        mass = np.bincount(owner, weights, len(seeds))
+        moments = np.zeros_like(seeds)
+        np.add.at(moments, owner, points * weights[:, None])
+        seeds = np.divide(moments, mass[:, None], out=seeds, where=mass[:, None] > 0)
+    return seeds
