@@ -37,5 +37,5 @@ def shortest_text(value: Column) -> Column:
         tidy = F.regexp_replace(text, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
         return F.when(text.try_cast("double") == value, tidy)
 
-    shorter = F.coalesce(with_digits(15), with_digits(16), plain)
+    shorter = F.coalesce(with_digits(15), with_digits(16), with_digits(17), plain)
     return F.when(plain.contains("E"), shorter).otherwise(plain)

@@ -23,6 +23,7 @@ def enrich(
     zone_count: int = ZONE_COUNT,
     seed: int = SEED,
     tz: str = CITY_TZ,
+    single_file: bool = False,
 ) -> int:
     """Overwrite the stations, zones and series export of a data folder; gives the series' rows.
 
@@ -34,6 +35,6 @@ def enrich(
     stations = store(assign_zones(found, zones), data_root, STATIONS)
 
     series = zone_series(zone_hourly_flows(trips, stations), weather, zones)
-    row_count = export_series_csv(series, f"{data_root}/{SERIES_CSV}", tz=tz)
+    row_count = export_series_csv(series, f"{data_root}/{SERIES_CSV}", single_file, tz)
     log.info("exported %d series rows", row_count)
     return row_count

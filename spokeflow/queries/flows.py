@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.operators import flows, quality, routes, series
+from spokeflow.operators import flows, quality, rebalancing, routes, series
 from spokeflow.plans.enrichment import enrich
 from spokeflow.plans.layout import SERIES_CSV, TRIPS, WEATHER
 from spokeflow.queries.rides import (
@@ -21,9 +21,9 @@ from spokeflow.queries.stations import (
 from spokeflow.queries.weather import CLEAN_WEATHER_SQL, clean_weather
 from spokeflow.session import concurrently
 from spokeflow.sources.dataset import load
-from spokeflow.sources.scratch import new_folder
+from spokeflow.sources.scratch import materialize, new_folder
 from spokeflow.sources.series_csv import read_series_csv
-from spokeflow.sources.tables import write_table
+from spokeflow.sources.tables import store, write_table
 
 
 def station_flows_sql(raw_rides: str) -> str:
@@ -125,6 +125,16 @@ ZONE_OD_MATRIX_SQL = f"""
     GROUP BY origin.zone_id, goal.zone_id"""
 
 
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each day's cheapest moves from zones that gained bikes to zones that lost them.
+
+    Returns the days' totals.
+    """
+    balances = materialize(rebalancing.daily_balances(zone_hourly_flows(spark, data_dir)))
+    moves = rebalancing.plan_moves(balances, load(spark, data_dir, "zone_centres"))
+    return rebalancing.plan_summary(balances, store(moves, new_folder(spark, "plan"), "moves"))
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows at each stage from the raw tables to the zone series."""
     trips, zones = clean_trips(spark, data_dir), load(spark, data_dir, "zone_centres")

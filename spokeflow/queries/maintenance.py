@@ -6,6 +6,7 @@ from spokeflow.operators.rides import is_late
 from spokeflow.plans.deliveries import CurrentRides, StationFlowCounts, StationHistory, catch_up
 from spokeflow.plans.monthly import FeatureStore, MonthlyFlows
 from spokeflow.plans.rezoning import StableZones
+from spokeflow.queries.features import LAG_ROLLING_FEATURES_SQL
 from spokeflow.queries.flows import STATION_HOURLY_FLOWS_SQL, station_flows_sql
 from spokeflow.queries.rides import RIDE_ENDS_SQL
 from spokeflow.queries.weather import clean_weather
@@ -94,3 +95,6 @@ def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
     feature_store = FeatureStore(spark, new_folder(spark, "features"))
     feature_store.catch_up(load(spark, data_dir, "zone_hours"))
     return feature_store.features.read()
+
+
+INCREMENTAL_FEATURES_SQL = LAG_ROLLING_FEATURES_SQL

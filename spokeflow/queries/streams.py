@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.plans.layout import TRIPS
-from spokeflow.queries.files import restore_feeds
+from spokeflow.queries.files import CLEAN_TRIP_FILES_SQL, restore_feeds
+from spokeflow.queries.flows import ZONE_HOURLY_FLOWS_SQL
 from spokeflow.queries.forecasts import saved_model
 from spokeflow.queries.rides import KEPT_RIDES_SQL
 from spokeflow.queries.stations import assign_zones
@@ -27,12 +28,18 @@ def stream_clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.clean_files(fields, new_folder(spark, "stream")).drain()
 
 
+STREAM_CLEAN_TRIP_FILES_SQL = CLEAN_TRIP_FILES_SQL
+
+
 def stream_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand and supply per planned zone, kept up to date from the ride stream."""
     trips, stations = _stream(spark, data_dir, "trips"), assign_zones(spark, data_dir)
     return demand.zone_flows(trips, stations, new_folder(spark, "stream")).drain()
 
 
+STREAM_ZONE_FLOWS_SQL = ZONE_HOURLY_FLOWS_SQL
+
+
 def stream_distinct_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the ride stream once, without its copies and resends."""
     trips = _stream(spark, data_dir, "trips")
@@ -110,3 +117,9 @@ STREAM_BUSY_PERIODS_SQL = f"""
     FROM (SELECT *, sum(opens) OVER (PARTITION BY station_id ORDER BY started_at) AS burst
           FROM flagged)
     GROUP BY station_id, burst HAVING count(*) >= 3"""
+
+
+def stream_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's forecast for its next hour by the saved model, once all rows have streamed in."""
+    series, model = _stream(spark, data_dir, "zone_hours"), saved_model(spark, data_dir)
+    return forecasts.next_hour_forecast(series, model, new_folder(spark, "stream")).drain()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokeflow.session import overridden
-from spokeflow.sources.batches import KeyedTable
+from spokeflow.sources.batches import BatchTable, KeyedTable
 
 # State is kept without a time limit, so it belongs on disk rather than on the executors' heap.
 _STATE_STORE = {
@@ -56,4 +56,26 @@ def batch_job(
 def upsert_job(aggregate: DataFrame, path: str, keys: list[str]) -> StreamJob:
     """A job that keeps a table equal to a streaming aggregate by upserting what changes."""
     table = KeyedTable(aggregate.sparkSession, f"{path}/table", aggregate.schema, keys)
-    return batch_job(aggregate, path, lambda rows, batch: table.upsert(batch, rows), table.read)
+    return _aggregate_job(aggregate, path, table, table.upsert)
+
+
+def append_job(aggregate: DataFrame, path: str) -> StreamJob:
+    """A job that appends the rows that a streaming aggregate emits in each batch."""
+    table = BatchTable(aggregate.sparkSession, f"{path}/table", aggregate.schema)
+    return _aggregate_job(aggregate, path, table, table.append)
+
+
+def _aggregate_job(
+    aggregate: DataFrame,
+    path: str,
+    table: BatchTable | KeyedTable,
+    write: Callable[[int, DataFrame], None],
+) -> StreamJob:
+    def write_once(rows: DataFrame, batch: int) -> None:
+        if batch in table.batches:
+            # Stored just before a stop. It must still be computed for Spark to commit its state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            write(batch, rows)
+
+    return batch_job(aggregate, path, write_once, table.read)

@@ -9,7 +9,7 @@ from spokeflow.session import concurrently
 from spokeflow.settings import CITY_TZ
 from spokeflow.sources import feeds
 from spokeflow.sources.batches import BatchTable
-from spokeflow.sources.schemas import CLEAN_RIDES, INT, LONG, RIDE_COLUMNS, RIDE_FEED, layout
+from spokeflow.sources.schemas import CLEAN_RIDES, INT, LONG, RIDE_COLUMNS, layout
 from spokeflow.sources.tables import read_table, small_table
 from spokeflow.streaming.job import StreamJob, batch_job
 
@@ -27,17 +27,16 @@ def clean_files(fields: DataFrame, path: str, tz: str = CITY_TZ) -> StreamJob:
 def distinct_rides(rides: DataFrame, path: str) -> StreamJob:
     """Append each distinct ride record once, however much later its copies come.
 
-    The state holds the time of the batch that first brought each record. Unlike
+    A record is new while the first and the last batch that brought it are the same. Unlike
     `dropDuplicates`, that aggregate merges a flood of copies before the shuffle.
     """
-    table = BatchTable(rides.sparkSession, f"{path}/table", RIDE_FEED)
     first_seen = (
         rides.withColumn("batch_time", F.current_timestamp())
         .groupBy(*RIDE_COLUMNS)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         .where("is_new")
     )
-    return batch_job(first_seen, path, lambda rows, batch: table.append(batch, rows), table.read)
+    return append_job(first_seen.drop("is_new"), path)
 
 
 class LateRideSplitter:

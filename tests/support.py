@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spokeflow import settings
 from spokeflow.sources.dataset import TABLES
 
 HOUR = timedelta(hours=1)
@@ -120,3 +121,26 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    return run_sql(data_dir, sql).to_pandas()
+
+
+def rmse(errors) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def beyond_limits(spark):
+    """A session in which even tiny tables take the paths that are meant for very large ones."""
+    session = spark.newSession()
+    for limit, value in {
+        settings.BROADCAST_BYTES: 0,
+        settings.CACHE_BYTES: 0,
+        settings.INLINE_CENTRES: 1,
+        settings.SERIES_ROWS: 30,
+        settings.MODEL_NODES: 400,
+    }.items():
+        session.conf.set(limit.key, value)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
