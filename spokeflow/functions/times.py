@@ -21,8 +21,11 @@ def wall_clock_to_instant(wall_clock: Column, tz: str) -> Column:
 
     A doubled autumn time takes the earlier instant; a skipped spring time moves forward.
     """
-    seconds = (wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(19, 6)")
-    return F.to_utc_timestamp(F.timestamp_seconds(seconds), tz)
+    # A cast would go through the session's time zone, so the microseconds are counted out.
+    elapsed = wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    seconds = elapsed.cast("bigint")
+    fraction = ((elapsed - seconds.cast("interval second")) * 1_000_000).cast("bigint")
+    return F.to_utc_timestamp(F.timestamp_micros(seconds * 1_000_000 + fraction), tz)
 
 
 def parse_wall_clock(text: Column, allow_fractions: bool = False) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import with_columns_once
 from spokeflow.functions.times import floor_to_hour, month_number, wall_clock_to_instant
 from spokeflow.settings import CITY_TZ
 from spokeflow.sources.schemas import RIDE_TIMES
@@ -28,7 +29,7 @@ _END_FIELDS = {
 def with_instants(rides: DataFrame, tz: str = CITY_TZ) -> DataFrame:
     """Read wall-clock ride times in `tz`; times that are already instants stay as they are."""
     clocks = [name for name, kind in rides.dtypes if name in RIDE_TIMES and kind == "timestamp_ntz"]
-    return rides.withColumns({name: wall_clock_to_instant(F.col(name), tz) for name in clocks})
+    return with_columns_once(rides, {c: wall_clock_to_instant(F.col(c), tz) for c in clocks})
 
 
 def trip_duration(rides: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import string
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import with_columns_once
 from spokeflow.functions.geo import great_circle_metres, unit_vector
 from spokeflow.functions.numbers import is_finite, parse_decimal
 from spokeflow.functions.times import local_hour
@@ -32,7 +33,7 @@ def distinct_endpoints(trips: DataFrame) -> DataFrame:
 
 def parse_coordinates(endpoints: DataFrame) -> DataFrame:
     """Turn coordinates into doubles, dropping rows where either is not a finite number."""
-    parsed = endpoints.withColumns({name: parse_decimal(F.col(name)) for name in POSITION})
+    parsed = with_columns_once(endpoints, {name: parse_decimal(F.col(name)) for name in POSITION})
     return parsed.where(is_finite("station_lat") & is_finite("station_lng"))
 
 

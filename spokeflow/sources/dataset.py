@@ -1,4 +1,13 @@
-"""A folder of input tables, one `NAME.parquet` each."""
+"""A folder of input tables, one `NAME.parquet` each.
+
+- `trips`: raw ride records with wall-clock times, and the monthly `delivery` that brought them.
+- `weather_obs`: raw readings for the whole city.
+- `trip_lines`, `weather_lines`: archived CSV files of the two feeds, one row per line.
+- `zone_hours`: a zone series, in which no zone has a time twice.
+- `zone_centres`: planned zones.
+- `map_requests`: a log of lookups, each with an ISO time or a picked local hour.
+- `forecast_trees`: the nodes of a saved model.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

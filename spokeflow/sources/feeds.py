@@ -7,6 +7,7 @@ accept more than the feeds' formats allow.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import with_columns_once
 from spokeflow.functions.numbers import parse_decimal, parse_integer
 from spokeflow.functions.times import parse_wall_clock, wall_clock_to_instant
 from spokeflow.settings import CITY_TZ
@@ -46,13 +47,15 @@ def parse_trip_fields(
     fields: DataFrame, tz: str = CITY_TZ, allow_fractions: bool = False
 ) -> DataFrame:
     """Turn both times into instants and add `defect`: 'field_count', 'bad_time' or null."""
-    clocks = {name: parse_wall_clock(F.col(name), allow_fractions) for name in RIDE_TIMES}
-    bad_start, bad_end = (F.isnotnull(name) & clock.isNull() for name, clock in clocks.items())
-    defect = F.when(F.isnotnull("misshapen_line"), "field_count").when(
-        bad_start | bad_end, "bad_time"
+    clocks = {f"{t}_clock": parse_wall_clock(F.col(t), allow_fractions) for t in RIDE_TIMES}
+    instants = {t: wall_clock_to_instant(F.col(f"{t}_clock"), tz) for t in RIDE_TIMES}
+    unreadable = " OR ".join(f"isnotnull({t}) AND isnull({t}_clock)" for t in RIDE_TIMES)
+    defect = F.expr(
+        f"CASE WHEN isnotnull(misshapen_line) THEN 'field_count' WHEN {unreadable}"
+        " THEN 'bad_time' END"
     )
-    instants = {name: wall_clock_to_instant(clock, tz) for name, clock in clocks.items()}
-    return fields.withColumns({"defect": defect, **instants}).drop("misshapen_line")
+    parsed = with_columns_once(with_columns_once(fields, clocks), {"defect": defect, **instants})
+    return parsed.drop("misshapen_line", *clocks)
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

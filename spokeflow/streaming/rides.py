@@ -11,7 +11,7 @@ from spokeflow.sources import feeds
 from spokeflow.sources.batches import BatchTable
 from spokeflow.sources.schemas import CLEAN_RIDES, INT, LONG, RIDE_COLUMNS, layout
 from spokeflow.sources.tables import read_table, small_table
-from spokeflow.streaming.job import StreamJob, batch_job
+from spokeflow.streaming.job import StreamJob, append_job, batch_job
 
 
 def clean_files(fields: DataFrame, path: str, tz: str = CITY_TZ) -> StreamJob:
