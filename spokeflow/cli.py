@@ -73,7 +73,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run, reads_raw: bool = False) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.strip("_"), run.__doc__
+        sub = commands.add_parser(name, help=purpose, description=purpose)
         if reads_raw:
             sub.add_argument("raw", metavar="RAW", help="the folder of raw CSV feeds")
         sub.add_argument("data", metavar="DATA", help="the folder of stored tables")

@@ -24,18 +24,15 @@ def parse_integer(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
 
-def shortest_text(value: Column) -> Column:
+def shortest_text(column: str) -> Column:
     """A double in the fewest digits that read back the same: `40.0`, `1.0E7`.
 
     Before Java 19 a cast writes spare digits for some values in exponent form (2e23 becomes
     `1.9999999999999998E23`), so for those the shorter spellings are tried first.
     """
-    plain = value.cast("string")
-
-    def with_digits(digits: int) -> Column:
-        text = F.format_string(f"%.{digits - 1}E", value)
-        tidy = F.regexp_replace(text, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
-        return F.when(text.try_cast("double") == value, tidy)
-
-    shorter = F.coalesce(with_digits(15), with_digits(16), with_digits(17), plain)
-    return F.when(plain.contains("E"), shorter).otherwise(plain)
+    value = f"`{column}`"
+    spellings = f"transform(array('%.14E', '%.15E', '%.16E'), form -> format_string(form, {value}))"
+    shortest = F.expr(f"get(filter({spellings}, text -> double(text) = {value}), 0)")
+    tidy = F.regexp_replace(shortest, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
+    plain = F.expr(f"string({value})")
+    return F.coalesce(F.when(plain.contains("E"), tidy), plain)

@@ -31,8 +31,9 @@ def _shortest_paths(has_spare: np.ndarray, in_use: np.ndarray, cost: np.ndarray)
     at_taker = np.full(cost.shape[1], np.inf)
     giver_of, taker_of = np.full(cost.shape[1], -1), np.full(cost.shape[0], -1)
     refund = np.where(in_use, -cost, np.inf).T
-    while _relax(at_giver, cost, at_taker, giver_of) and _relax(at_taker, refund, at_giver, taker_of):
-        pass
+    while _relax(at_giver, cost, at_taker, giver_of):
+        if not _relax(at_taker, refund, at_giver, taker_of):
+            break
     return at_taker, giver_of, taker_of
 
 

@@ -32,47 +32,47 @@ def smoothed_forecast(series: DataFrame, weight: float = 0.25) -> DataFrame:
     A span of labels maps the level entering it to `level * decay + gain`. Those two numbers are
     chained across spans to find each entering level, so no task holds a whole history.
     """
-    keys = ["zone_id", "hour"]
     keep = f"{1 - weight}D"
-    absorb = f"{keep} * s.level + {weight}D * label"
-    spans = (
-        net_demand(series.where("time IS NOT NULL"))
-        .withColumns(
-            {"hour": local_hour("time", "UTC"), "span": period_number("time", _SMOOTHING_SPAN_SECONDS)}
-        )
-        .groupBy(*keys, "span")
-        .agg(F.expr("sort_array(collect_list(struct(time, label))).label AS labels"))
-    )
 
     def smoothed_from(level: str) -> str:
         start = f"struct(double({level}) AS level, 0D AS errors)"
-        step = f"struct({absorb} AS level, s.errors + abs(label - s.level) AS errors)"
+        absorbed = f"{keep} * s.level + {weight}D * label"
+        step = f"struct({absorbed} AS level, s.errors + abs(label - s.level) AS errors)"
         return f"aggregate(labels, {start}, (s, label) -> {step})"
 
-    in_order = Window.partitionBy(*keys).orderBy("span")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    entering = (
-        spans.selectExpr(
-            *keys,
-            "span",
-            "double(labels[0]) AS opening",
-            f"struct(pow({keep}, size(labels)) decay, {smoothed_from('0')}.level gain) AS effect",
-        )
-        .withColumns(
-            {
-                "opening": F.first("opening").over(in_order),
-                "effect": F.collect_list("effect").over(earlier),
-            }
-        )
-        .selectExpr(*keys, "span", "aggregate(effect, opening, (l, e) -> l * e.decay + e.gain) level")
+    span = F.struct(
+        "zone_id",
+        local_hour("time", "UTC").alias("hour"),
+        period_number("time", _SMOOTHING_SPAN_SECONDS).alias("number"),
+    )
+    spans = (
+        net_demand(series.where("time IS NOT NULL"))
+        .groupBy(span.alias("span"))
+        .agg(F.expr("sort_array(collect_list(struct(time, label))).label AS labels"))
+    )
+    effects = spans.selectExpr(
+        "span",
+        "double(labels[0]) AS first_label",
+        f"struct(pow({keep}, size(labels)) AS decay, {smoothed_from('0')}.level AS gain) AS effect",
+    )
+    in_order = Window.partitionBy("span.zone_id", "span.hour").orderBy("span.number")
+    chained = effects.select(
+        "span",
+        F.first("first_label").over(in_order).alias("start"),
+        F.collect_list("effect")
+        .over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("earlier"),
+    )
+    entering = chained.selectExpr(
+        "span", "aggregate(earlier, start, (level, e) -> level * e.decay + e.gain) AS level"
     )
     return (
-        spans.join(entering, [*keys, "span"])
-        .selectExpr(*keys, "span", "size(labels) AS n", f"{smoothed_from('level')} AS outcome")
-        .groupBy(*keys)
+        spans.join(entering, "span")
+        .selectExpr("span.*", "size(labels) AS n", f"{smoothed_from('level')} AS outcome")
+        .groupBy("zone_id", "hour")
         .agg(
             F.expr("sum(n) AS row_count"),
-            F.expr("max_by(outcome.level, span) AS next_prediction"),
+            F.expr("max_by(outcome.level, number) AS next_prediction"),
             F.expr("try_divide(sum(outcome.errors), sum(n) - 1) AS mae"),
         )
     )
@@ -93,7 +93,8 @@ def zone_linear_models(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
     ]
     by_split = rows.groupBy("zone_id", "split").agg(F.expr(f"struct({', '.join(statistics)}) AS s"))
     zones = by_split.groupBy("zone_id").agg(
-        *(F.expr(f"first(s) FILTER (WHERE split = '{name}') AS {name}") for name in ("train", "test"))
+        F.expr("first(s) FILTER (WHERE split = 'train') AS train"),
+        F.expr("first(s) FILTER (WHERE split = 'test') AS test"),
     )
 
     # Gaussian elimination needs no pivoting here: the penalty makes the matrix positive definite.
@@ -110,7 +111,9 @@ def zone_linear_models(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
 
     factor = {"a": "weight_1", "b": "weight_24", "c": "weight_168", "y": "-1"}
     bias = " + ".join(["intercept", *(f"{factor[term]} * test.{term}" for term in terms)])
-    scatter = " + ".join(f"{1 + (p != q)} * {factor[p]} * {factor[q]} * test.{p}{q}" for p, q in pairs)
+    scatter = " + ".join(
+        f"{1 if p == q else 2} * {factor[p]} * {factor[q]} * test.{p}{q}" for p, q in pairs
+    )
     return solved.selectExpr(
         "zone_id",
         "n AS train_rows",

@@ -4,7 +4,7 @@ Each function takes stored training rows, because it reads them several times.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 from functools import partial
 from itertools import product
@@ -62,9 +62,10 @@ def backtest(
     spark = rows.sparkSession
     months = months_of(time_split(rows, first_test)[1])
     trials = concurrently(spark, (partial(try_month, *month) for month in months))
+    names = (f"{year:04d}-{month:02d}" for year, month in months)
     return small_table(
         spark,
-        ((f"{y:04d}-{m:02d}", *vars(trial).values()) for (y, m), trial in zip(months, trials) if trial),
+        ((name, *astuple(trial)) for name, trial in zip(names, trials) if trial),
         "test_month string, train_rows bigint, test_rows bigint,"
         " mean_rmse double, lag_24_rmse double, model_rmse double",
     )

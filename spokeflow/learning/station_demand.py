@@ -49,11 +49,12 @@ def station_days(trips: DataFrame, known_before: date, last_day: date) -> DataFr
         .count()
         .toDF("station_id", "day", "demand")
     )
+    since_opening = F.posexplode(F.sequence("opened", F.lit(last_day))).alias("age", "day")
     calendar = (
         daily.groupBy("station_id")
         .agg(F.min("day").alias("opened"))
         .where(F.col("opened") < known_before)
-        .select("station_id", F.posexplode(F.sequence("opened", F.lit(last_day))).alias("age", "day"))
+        .select("station_id", since_opening)
     )
     city = daily.groupBy("day").agg(F.sum("demand").alias("city"))
     return (

@@ -115,7 +115,7 @@ def answer_requests(
     return join_lookup(timed, summaries, ["time"], "left").selectExpr(
         "request_id",
         "time",
-        "CASE WHEN time IS NULL THEN 'invalid' WHEN zones IS NULL THEN 'empty' ELSE 'ok' END status",
+        "if(time IS NULL, 'invalid', if(zones IS NULL, 'empty', 'ok')) AS status",
         "nvl(zones, 0) AS zones",
         "demand",
         "supply",
@@ -129,7 +129,7 @@ def json_records(rows: DataFrame, tz: str = CITY_TZ) -> DataFrame:
     def text(name: str, kind: str) -> Column:
         if kind == "timestamp":
             return iso_text(name, tz)
-        return shortest_text(F.col(name)) if kind == "double" else F.col(name).cast("string")
+        return shortest_text(name) if kind == "double" else F.col(name).cast("string")
 
     values = (F.coalesce(text(name, kind), F.lit("null")).alias(name) for name, kind in rows.dtypes)
     return rows.withColumn("record", F.to_json(F.struct(*values)))

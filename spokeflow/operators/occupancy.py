@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import MICROS_PER_HOUR, SECONDS_PER_HOUR, local_date, period_number
+from spokeflow.functions.times import MICROS_PER_HOUR, local_date, period_number
 from spokeflow.operators.rides import ride_ends
 from spokeflow.settings import CITY_TZ
 
+_BLOCK_SECONDS = 180
 
-def _balance_by_block(events: DataFrame, keys: Sequence[str], block_seconds: int) -> DataFrame:
+
+def _balance_by_block(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Follow a balance that starts at 0 per key, from events (`instant`, `gained`, `lost`).
 
     Events of one instant apply together. Each block of time is scanned on its own and then
@@ -25,7 +27,7 @@ def _balance_by_block(events: DataFrame, keys: Sequence[str], block_seconds: int
     return (
         events.groupBy(*keys, "instant")
         .agg(*totals)
-        .withColumn("block", period_number("instant", block_seconds))
+        .withColumn("block", period_number("instant", _BLOCK_SECONDS))
         .withColumn("balance", change.over(through_block))
         .groupBy(*block)
         .agg(
@@ -48,7 +50,7 @@ def station_daily_swing(trips: DataFrame, tz: str = CITY_TZ) -> DataFrame:
         .withColumn("day", local_date("instant", tz))
     )
     return (
-        _balance_by_block(events, ["station_id", "day"], SECONDS_PER_HOUR)
+        _balance_by_block(events, ["station_id", "day"])
         .groupBy("station_id", "day")
         .agg(
             F.expr("sum(lost) AS demand"),
@@ -80,7 +82,7 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
         )
     )
     return (
-        _balance_by_block(events, ["time"], block_seconds=120)
+        _balance_by_block(events, ["time"])
         .groupBy("time")
         .agg(
             F.expr("max(high) AS peak_rides"),

@@ -20,7 +20,10 @@ def _by_local_time(series: DataFrame, tz: str) -> DataFrame:
 
 
 def week_profile(series: DataFrame, tz: str = CITY_TZ) -> DataFrame:
-    """Each zone's typical week, by local weekday and hour. Missing hours are not zeros."""
+    """Each zone's typical week, by local weekday and hour. Missing hours are not zeros.
+
+    The exact median keeps one count per distinct whole number, merged before the shuffle.
+    """
     return (
         _by_local_time(series, tz)
         .groupBy("zone_id", "day_of_week", "hour")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import local_date, month_text
-from spokeflow.operators.routes import ROUTE
 from spokeflow.settings import CITY_TZ
+from spokeflow.sources.schemas import ROUTE
 
 # 2^14 registers take 16 KB at most and give a standard error of 0.8 percent.
 _SKETCH_LOG_REGISTERS = 14

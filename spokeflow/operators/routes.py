@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from spokeflow.scaling.graphs import page_rank
 from spokeflow.scaling.joins import join_lookup
+from spokeflow.sources.schemas import ROUTE
 from spokeflow.sources.scratch import materialize
 
-ROUTE = ("start_station_id", "end_station_id")
-
 
 def route_counts(trips: DataFrame) -> DataFrame:
     """The number of `rides` between each ordered pair of stations, round trips included."""

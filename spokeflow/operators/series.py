@@ -8,8 +8,6 @@ from spokeflow.scaling.ranks import number_rows
 from spokeflow.sources.schemas import SERIES, ZONES
 from spokeflow.sources.scratch import materialize
 
-_GRID_PERIOD_SECONDS = 28 * SECONDS_PER_DAY
-
 
 def hourly_axis(weather: DataFrame) -> DataFrame:
     """Every whole hour from the first reading to the last, with its values and `has_weather`."""
@@ -30,14 +28,16 @@ def hourly_axis(weather: DataFrame) -> DataFrame:
 def zone_time_grid(zones: DataFrame, weather: DataFrame, dense: bool = False) -> DataFrame:
     """One row per zone and weather time, or with `dense` per zone and hour of `hourly_axis`.
 
-    Each zone is listed under the four-week periods that have weather and meets the readings by
-    an equi-join on the period, so neither side has to fit in one place.
+    Each zone is listed under the days that have weather and meets the readings by an equi-join
+    on the day, so neither side has to fit in one place.
     """
-    axis = hourly_axis(weather) if dense else weather
-    axis = materialize(axis.withColumn("_period", period_number("time", _GRID_PERIOD_SECONDS)))
-    periods = axis.select(F.collect_set("_period")).scalar()
-    listed = zones.select(*ZONES.names, periods.alias("_period"))
-    return listed.withColumn("_period", F.explode("_period")).join(axis, "_period").drop("_period")
+    axis = hourly_axis(materialize(weather)) if dense else weather
+    axis = materialize(axis.withColumn("_day", period_number("time", SECONDS_PER_DAY)))
+    listed = zones.select(*ZONES.names, axis.select(F.collect_set("_day")).scalar().alias("_day"))
+    # The join's output dwarfs its input, by whose size Spark would merge it into one task.
+    tasks = zones.sparkSession.sparkContext.defaultParallelism
+    zone_days = listed.withColumn("_day", F.explode("_day")).repartition(tasks, "_day")
+    return zone_days.join(axis.repartition(tasks, "_day").hint("shuffle_hash"), "_day").drop("_day")
 
 
 def attach_flows(grid: DataFrame, flows: DataFrame) -> DataFrame:
@@ -58,6 +58,9 @@ def zone_series(
     return zero_fill_series(attach_flows(zone_time_grid(zones, weather, dense), flows))
 
 
-def chronological(series: DataFrame) -> DataFrame:
-    """Order by time (nulls last) and zone, and add each row's `position` from 1."""
-    return number_rows(series, [F.asc_nulls_last("time"), F.asc("zone_id")], "position")
+def chronological(series: DataFrame, limit: int | None = None) -> DataFrame:
+    """Order by time (nulls last) and zone, adding `position` from 1; `limit` gives a preview."""
+    order = [F.asc_nulls_last("time"), F.asc("zone_id")]
+    if limit is not None:
+        series = series.orderBy(*order).limit(limit)
+    return number_rows(series, order, "position")

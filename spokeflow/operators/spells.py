@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.times import MICROS_PER_HOUR, add_hours
 from spokeflow.scaling.timeline import Timeline
+from spokeflow.sources.schemas import ZONE_FLOWS
 
 
 def _hour_after_previous(window: WindowSpec) -> Column:
@@ -36,7 +37,7 @@ def weather_spells(series: DataFrame) -> DataFrame:
     Missing hours do not end a spell, and each row with a null category is a spell of its own.
     """
     return (
-        _with_spell_start(series)
+        _with_spell_start(series.select(*ZONE_FLOWS.names, "weather_main"))
         .groupBy("zone_id", "spell_start", "weather_main")
         .agg(
             add_hours(F.max("time"), 1).alias("spell_end"),
@@ -64,7 +65,7 @@ def shortage_runs(series: DataFrame, min_hours: int = 3) -> DataFrame:
         return was_short & (F.col("time") == _hour_after_previous(window))
 
     return (
-        Timeline.of(series)
+        Timeline.of(series.select(*ZONE_FLOWS.names))
         .mark_runs("run_start", follows_a_short_hour)
         .rows.where("demand > supply")
         .groupBy("zone_id", "run_start")

@@ -131,6 +131,7 @@ def usage_types(profiles: DataFrame, types: int = 4, seed: int = SEED) -> DataFr
     shares = [f"share_{slot}" for slot in range(48)]
     spread = (f"profile[{slot}] AS {name}" for slot, name in enumerate(shares))
     stations = materialize(profiles).selectExpr("station_id", "ride_ends", *spread)
-    fits = kmeans.cluster(stations, shares, [types], seed)
+    # Most of a profile's distance is noise, so even a small gain can move many stations.
+    fits = kmeans.cluster(stations, shares, [types], seed, tolerance=1e-4)
     usage = kmeans.nearest_centre(shares, fits[0].centres)["centre"] if fits else F.lit(0)
     return stations.select("station_id", "ride_ends", usage.alias("usage_type"))

@@ -4,10 +4,12 @@ Each class takes one delivery at a time through `apply`. Applying one again chan
 a run that was stopped is simply started over.
 """
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokeflow.operators.flows import negated, station_events
 from spokeflow.operators.rides import clean_trips, ride_ends
@@ -18,6 +20,8 @@ from spokeflow.sources.schemas import (
     DELIVERED_RIDES,
     INT,
     RIDE_COLUMNS,
+    RIDE_TIMES,
+    ROUTE,
     STATION_FLOWS,
     TEXT,
     layout,
@@ -26,10 +30,12 @@ from spokeflow.sources.scratch import split
 
 
 class DeliveryTarget(Protocol):
-    """A stored table that takes deliveries."""
+    """A stored table that takes deliveries, of which it reads the ride `columns`."""
 
-    def has(self, delivery: int) -> bool:
-        """Whether the delivery is completely applied."""
+    columns: Sequence[str]
+
+    def applied(self) -> Sequence[int]:
+        """The deliveries that are completely applied."""
 
     def apply(self, delivery: int, rides: DataFrame) -> None:
         """Merge the raw rides of one delivery."""
@@ -37,11 +43,12 @@ class DeliveryTarget(Protocol):
 
 def catch_up(target: DeliveryTarget, delivered: DataFrame) -> list[int]:
     """Apply, in ascending order, the deliveries that the target lacks, and return them."""
-    parts = split(delivered, F.col("delivery"))
-    missing = [delivery for delivery in parts if not target.has(delivery)]
-    for delivery in missing:
-        target.apply(delivery, parts[delivery])
-    return missing
+    delivery = F.col("delivery")
+    missing = delivered.where(~delivery.isin(target.applied())).select(*target.columns, delivery)
+    parts = split(missing, delivery)
+    for number, rides in parts.items():
+        target.apply(number, rides)
+    return list(parts)
 
 
 def latest_versions(rides: DataFrame) -> DataFrame:
@@ -50,7 +57,8 @@ def latest_versions(rides: DataFrame) -> DataFrame:
         "struct(-delivery AS age, isnull(ended_at) AS unfinished,"
         f" TIMESTAMP_NTZ '1970-01-01' - ended_at AS earliness, {', '.join(RIDE_COLUMNS[1:])})"
     )
-    best = rides.where("ride_id IS NOT NULL").groupBy("ride_id").agg(F.min(preference).alias("best"))
+    versions = rides.where("ride_id IS NOT NULL").groupBy("ride_id")
+    best = versions.agg(F.min(preference).alias("best"))
     return best.selectExpr("ride_id", "best.*").selectExpr(*RIDE_COLUMNS, "-age AS delivery")
 
 
@@ -66,13 +74,15 @@ def _merge_rides(table: KeyedTable, delivery: int, rides: DataFrame) -> None:
 class CurrentRides:
     """The current record of every ride, and a quarantine for rows without a ride id."""
 
+    columns = RIDE_COLUMNS
+
     def __init__(self, spark: SparkSession, path: str):
         self.rides = KeyedTable(spark, f"{path}/rides", DELIVERED_RIDES, ["ride_id"])
         self.quarantine = BatchTable(spark, f"{path}/quarantine", DELIVERED_RIDES)
 
-    def has(self, delivery: int) -> bool:
-        """Whether both tables have the delivery."""
-        return delivery in self.rides.batches and delivery in self.quarantine.batches
+    def applied(self) -> list[int]:
+        """The deliveries that both tables have."""
+        return [delivery for delivery in self.rides.batches if delivery in self.quarantine.batches]
 
     def apply(self, delivery: int, rides: DataFrame) -> None:
         """Merge a delivery. The order of deliveries does not matter."""
@@ -88,14 +98,18 @@ class CurrentRides:
 class StationFlowCounts:
     """Station-hour counts in which every ride counts once, in its current version."""
 
+    # Any column may decide between versions, but only these are needed to take one back.
+    columns = RIDE_COLUMNS
+    _COUNTED = StructType([DELIVERED_RIDES[name] for name in ("ride_id", *RIDE_TIMES, *ROUTE)])
+
     def __init__(self, spark: SparkSession, path: str, tz: str = CITY_TZ):
-        self.rides = KeyedTable(spark, f"{path}/rides", DELIVERED_RIDES, ["ride_id"])
+        self.rides = KeyedTable(spark, f"{path}/rides", self._COUNTED, ["ride_id"])
         self.counts = KeyedTable(spark, f"{path}/counts", STATION_FLOWS, ["station_id", "time"])
         self._tz = tz
 
-    def has(self, delivery: int) -> bool:
-        """Whether the counts include the delivery."""
-        return delivery in self.counts.batches
+    def applied(self) -> list[int]:
+        """The deliveries that the counts include."""
+        return self.counts.batches
 
     def apply(self, delivery: int, rides: DataFrame) -> None:
         """Store the rides' new versions, then bring the counts level with the stored rides."""
@@ -113,21 +127,22 @@ class StationFlowCounts:
 class StationHistory:
     """Each station's names over time, as versions with `valid_from` and `valid_to` deliveries."""
 
+    columns = (*RIDE_TIMES, *ROUTE, "start_station_name", "end_station_name")
     _SCHEMA = layout(station_id=TEXT, version=INT, station_name=TEXT, valid_from=INT, valid_to=INT)
 
     def __init__(self, spark: SparkSession, path: str, tz: str = CITY_TZ):
         self.versions = KeyedTable(spark, path, self._SCHEMA, ["station_id", "version"])
         self._tz = tz
 
-    def has(self, delivery: int) -> bool:
-        """Whether the history includes the delivery."""
-        return delivery in self.versions.batches
+    def applied(self) -> list[int]:
+        """The deliveries that the history includes."""
+        return self.versions.batches
 
     def apply(self, delivery: int, rides: DataFrame) -> None:
         """Open a version for each new or renamed station. Deliveries must come in order."""
-        if self.has(delivery):
+        if delivery in self.applied():
             return
-        if any(applied > delivery for applied in self.versions.batches):
+        if any(other > delivery for other in self.applied()):
             raise ValueError(f"delivery {delivery} is older than the history; rebuild it in order")
 
         names = (

@@ -22,7 +22,7 @@ _SCHEMAS = {
     WEATHER: schemas.CLEAN_WEATHER,
     STATIONS: schemas.STATIONS,
     ZONES: schemas.ZONES,
-    SERIES: schemas.SERIES,
+    SERIES: schemas.layout(schemas.SERIES, month=schemas.INT),
 }
 
 

@@ -25,6 +25,8 @@ class StableZones:
     before it, so a stopped delivery resumes where it was.
     """
 
+    columns = schemas.RIDE_COLUMNS
+
     def __init__(
         self,
         spark: SparkSession,
@@ -41,16 +43,16 @@ class StableZones:
             spark, f"{path}/zone_flows", schemas.ZONE_FLOWS, ["zone_id", "time"]
         )
 
-    def has(self, delivery: int) -> bool:
-        """Whether the zone flows, which are written last, include the delivery."""
-        return delivery in self.zone_flows.batches
+    def applied(self) -> list[int]:
+        """The deliveries in the zone flows, which are written last."""
+        return self.zone_flows.batches
 
     def apply(self, delivery: int, rides: DataFrame) -> None:
         """Take in a delivery's stations and rides. Deliveries must come in order."""
-        if self.has(delivery):
+        if delivery in self.applied():
             return
-        previous = self.zone_flows.batches[-1:]
-        if previous > [delivery]:
+        previous = self.applied()[-1:]
+        if previous and previous[0] > delivery:
             raise ValueError(f"delivery {delivery} is older than the zones; rebuild them in order")
         trips = clean_trips(rides, self._tz)
         concurrently(
@@ -64,7 +66,7 @@ class StableZones:
 
     def series(self, weather: DataFrame) -> DataFrame:
         """The zone series as it stands, with all history under the current zones."""
-        zones = self.zones.read(self.zone_flows.batches[-1:])
+        zones = self.zones.read(self.applied()[-1:])
         return zone_series(self.zone_flows.read(), weather, zones)
 
     def _rezone(self, delivery: int, previous: list[int], seen: DataFrame) -> None:
@@ -81,7 +83,7 @@ class StableZones:
         movers = now.select("station_id", "zone_id").join(before, "station_id", "left")
         movers = movers.where("zone_id IS DISTINCT FROM left_zone_id")
 
-        moved = join_lookup(self.station_flows.read(self.zone_flows.batches), movers, ["station_id"])
+        moved = join_lookup(self.station_flows.read(self.applied()), movers, ["station_id"])
         restated = moved.selectExpr(
             "time",
             "stack(2, zone_id, demand, supply, left_zone_id, -demand, -supply)"

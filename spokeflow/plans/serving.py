@@ -8,19 +8,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import parse_iso
+from spokeflow.functions.times import local_date, month_number, parse_iso
 from spokeflow.operators.lookups import json_records, zone_snapshot
 from spokeflow.plans.layout import SERIES, STATIONS, ZONES, read_stored
 from spokeflow.settings import CACHE_BYTES, CITY_TZ
 from spokeflow.sources import folders
-from spokeflow.sources.tables import store
+from spokeflow.sources.tables import write_table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def publish_series(series: DataFrame, data_root: str) -> None:
-    """Store the series sorted by time, so that a lookup skips all but a page or two of it."""
-    store(series.orderBy("time", "zone_id"), data_root, SERIES)
+    """Store the series by UTC month and in time order, so that a lookup skips nearly all of it."""
+    by_month = series.withColumn("month", month_number(local_date("time", "UTC")))
+    write_table(by_month, data_root, SERIES, partition_by=["month"], sort_by=["time"])
 
 
 class MapTables:
@@ -73,8 +74,9 @@ class MapTables:
         micros = self._spark.range(1).select(F.unix_micros(parse_iso(F.lit(time_text)))).first()[0]
         if micros is None:
             raise ValueError(f"not an ISO 8601 time with an offset: {time_text!r}")
-        rows = zone_snapshot(self.series, _EPOCH + timedelta(microseconds=micros))
-        return json_records(rows, self._tz).select("zone_id", "record")
+        at = _EPOCH + timedelta(microseconds=micros)
+        month = self.series.where(f"month = {at:%Y%m}").drop("month")
+        return json_records(zone_snapshot(month, at), self._tz).select("zone_id", "record")
 
     def _load(self, name: str) -> DataFrame:
         table = read_stored(self._spark, self._root, name)

@@ -93,8 +93,8 @@ def read_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weather_field_sql(number: int, field) -> str:
-    text = f"fields[{number}]"
-    integer = f"try_cast(regexp_extract({text}, '^[+-]?[0-9]+$') AS {field.dataType.simpleString()})"
+    text, kind = f"fields[{number}]", field.dataType.simpleString()
+    integer = f"try_cast(regexp_extract({text}, '^[+-]?[0-9]+$') AS {kind})"
     value = {TEXT: text, DOUBLE: decimal_sql(text)}.get(field.dataType, integer)
     return f'{value} AS "{field.name}"'
 

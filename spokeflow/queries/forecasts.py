@@ -65,7 +65,8 @@ def forecast_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test row, a range that should hold its net demand four times out of five."""
     train, test = time_split(materialize(causal_training_rows(spark, data_dir)))
-    return intervals.forecast_intervals(train, test).select("zone_id", "time", "label", "low", "high")
+    bounded = intervals.forecast_intervals(train, test)
+    return bounded.select("zone_id", "time", "label", "low", "high")
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ ZONE_SNAPSHOT_SQL = "SELECT * FROM zone_hours WHERE time = TIMESTAMPTZ '2023-09-
 
 def record_sql(schema) -> str:
     """SQL for a row as a JSON object of strings, for numbers that need no exponent."""
-    texts = {name: iso_text_sql(name) if name == "time" else f"{name}::TEXT" for name in schema.names}
+    texts = {c: iso_text_sql(c) if c == "time" else f"{c}::TEXT" for c in schema.names}
     pairs = ", ".join(f"'{name}', coalesce({text}, 'null')" for name, text in texts.items())
     return f"json_object({pairs})::TEXT"
 
@@ -132,7 +132,8 @@ REQUEST_INSTANTS_SQL = r"""
                (sign || '0' || hh)::INT * 60 + (sign || '0' || mm)::INT AS ahead
         FROM parts)
     SELECT request_id,
-           if(abs(ahead) <= 18 * 60, base + to_microseconds(micros) - to_minutes(ahead), NULL) AS time
+           if(abs(ahead) <= 18 * 60, base + to_microseconds(micros) - to_minutes(ahead),
+              NULL) AS time
     FROM numbers"""
 
 

@@ -115,7 +115,9 @@ ZONE_MONTH_SLICE_SQL = """
 def zone_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data behind the charts: one zone's hours for a month, each with its weather spell."""
     rows = spells.with_spell_bounds(features.net_demand(zone_month_slice(spark, data_dir)))
-    return rows.select("time", "demand", "supply", "label", "weather_main", "spell_start", "spell_end")
+    return rows.select(
+        "time", "demand", "supply", "label", "weather_main", "spell_start", "spell_end"
+    )
 
 
 ZONE_MONTH_REPORT_SQL = f"""
@@ -132,7 +134,8 @@ def shortage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHORTAGE_RUNS_SQL = f"""
     WITH flagged AS (
-        SELECT *, if(lag(label) OVER w > 0 AND lag(time) OVER w + INTERVAL 1 HOUR = time, 0, 1) opens
+        SELECT *, if(lag(label) OVER w > 0 AND lag(time) OVER w + INTERVAL 1 HOUR = time,
+                     0, 1) AS opens
         FROM ({LABELLED_SQL}) WINDOW w AS (PARTITION BY zone_id ORDER BY time)),
     runs AS (SELECT *, sum(opens) OVER (PARTITION BY zone_id ORDER BY time) AS run FROM flagged)
     SELECT zone_id, min(time) AS run_start, max(time) + INTERVAL 1 HOUR AS run_end,

@@ -143,7 +143,8 @@ NET_DEMAND_SQL = """
 
 def encode_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series with the weather category's code in place of the two weather texts."""
-    return features.encode_weather(load(spark, data_dir, "zone_hours"), weather_codes(spark, data_dir))
+    codes = weather_codes(spark, data_dir)
+    return features.encode_weather(load(spark, data_dir, "zone_hours"), codes)
 
 
 ENCODE_WEATHER_SQL = f"""

@@ -12,13 +12,14 @@ from spokeflow.queries.stations import assign_zones
 from spokeflow.queries.weather import CLEAN_WEATHER_SQL
 from spokeflow.sources import feeds
 from spokeflow.sources.dataset import load
+from spokeflow.sources.schemas import RIDE_COLUMNS, RIDE_TIMES, ROUTE, WEATHER_VALUES
 from spokeflow.sources.scratch import new_folder
 from spokeflow.streaming import demand, forecasts, rides
 from spokeflow.streaming.replay import files_per_batch, replay, replay_in_order
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(load(spark, data_dir, table))
+def _ride_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return replay(load(spark, data_dir, "trips").select(*columns))
 
 
 def stream_clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ STREAM_CLEAN_TRIP_FILES_SQL = CLEAN_TRIP_FILES_SQL
 
 def stream_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand and supply per planned zone, kept up to date from the ride stream."""
-    trips, stations = _stream(spark, data_dir, "trips"), assign_zones(spark, data_dir)
+    trips = _ride_stream(spark, data_dir, *RIDE_TIMES, *ROUTE)
+    stations = assign_zones(spark, data_dir)
     return demand.zone_flows(trips, stations, new_folder(spark, "stream")).drain()
 
 
@@ -42,7 +44,7 @@ STREAM_ZONE_FLOWS_SQL = ZONE_HOURLY_FLOWS_SQL
 
 def stream_distinct_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the ride stream once, without its copies and resends."""
-    trips = _stream(spark, data_dir, "trips")
+    trips = _ride_stream(spark, data_dir, *RIDE_COLUMNS)
     return rides.distinct_rides(trips, new_folder(spark, "stream")).drain()
 
 
@@ -75,7 +77,8 @@ STREAM_LATE_RIDES_SQL = f"""
 
 def stream_demand_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-wide hourly demand with its weather, from a stream of rides and one of readings."""
-    trips, readings = _stream(spark, data_dir, "trips"), _stream(spark, data_dir, "weather_obs")
+    trips = _ride_stream(spark, data_dir, *RIDE_TIMES)
+    readings = replay(load(spark, data_dir, "weather_obs"))
     return demand.demand_with_weather(trips, readings, new_folder(spark, "stream")).drain()
 
 
@@ -88,7 +91,7 @@ STREAM_DEMAND_WITH_WEATHER_SQL = f"""
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's departures over a three-hour span that slides by the hour."""
-    trips = _stream(spark, data_dir, "trips")
+    trips = _ride_stream(spark, data_dir, *RIDE_TIMES, "start_station_id")
     return demand.sliding_demand(trips, new_folder(spark, "stream")).drain()
 
 
@@ -102,7 +105,7 @@ STREAM_SLIDING_DEMAND_SQL = f"""
 
 def stream_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of three or more departures from a station, each within 15 minutes of the last."""
-    trips = _stream(spark, data_dir, "trips")
+    trips = _ride_stream(spark, data_dir, *RIDE_TIMES, "start_station_id")
     return demand.busy_periods(trips, new_folder(spark, "stream")).drain()
 
 
@@ -121,5 +124,6 @@ STREAM_BUSY_PERIODS_SQL = f"""
 
 def stream_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's forecast for its next hour by the saved model, once all rows have streamed in."""
-    series, model = _stream(spark, data_dir, "zone_hours"), saved_model(spark, data_dir)
+    series = replay(load(spark, data_dir, "zone_hours").drop(*WEATHER_VALUES))
+    model = saved_model(spark, data_dir)
     return forecasts.next_hour_forecast(series, model, new_folder(spark, "stream")).drain()

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.scaling.joins import join_lookup, measured
-from spokeflow.sources.scratch import as_table, materialize
+from spokeflow.scaling.joins import join_lookup
+from spokeflow.sources.scratch import as_table, materialize, materialize_for_join
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -57,13 +57,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (source, weight)")
-    nodes, small = measured(ends.groupBy("source").agg(F.sum("weight").alias("outflow")))
+    # The scores have one row per node too, so this one measurement serves every join.
+    nodes, hint = materialize_for_join(ends.groupBy("source").agg(F.expr("sum(weight) AS outflow")))
     node_count = max(nodes.count(), 1)
 
-    def one_row_per_node(rows: DataFrame) -> DataFrame:
-        return rows.hint("broadcast" if small else "merge")
-
-    followed = edges.join(one_row_per_node(nodes), "source").selectExpr(
+    followed = edges.join(nodes.hint(hint), "source").selectExpr(
         "source", "target", f"{damping}D * weight / outflow AS share"
     )
     spread = nodes.selectExpr("source", "NULL AS target", f"if(outflow > 0, 1 - {damping}D, 1D)")
@@ -74,7 +72,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     held = edges.sparkSession.range(1).selectExpr("NULL AS node", "1D AS score")
     for iteration in range(1, iterations + 1):
         held = (
-            moves.join(one_row_per_node(held), F.expr("source <=> node"))
+            moves.join(held.hint(hint), F.expr("source <=> node"))
             .groupBy("target")
             .agg(F.expr("sum(share * score)"))
             .toDF("node", "score")

@@ -5,19 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.settings import BROADCAST_BYTES
-from spokeflow.sources.scratch import materialize_measured
+from spokeflow.sources.scratch import materialize_for_join
 
 _SALTS = 64
-_ROW_OVERHEAD_BYTES = 32
-
-
-def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialise flat rows, and say whether they are small enough to broadcast."""
-    text = [f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L", *text])
-    stored, size = materialize_measured(rows, F.expr(f"sum({row_bytes})"))
-    return stored, size <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def join_lookup(
@@ -32,15 +22,15 @@ def join_lookup(
     A lookup within the broadcast limit is broadcast. A larger one is repeated under each salt,
     and the facts spread over the salts by the partition that they come from.
     """
-    lookup, small = measured(lookup)
+    lookup, hint = materialize_for_join(lookup)
     keys = list(on)
-    if not small:
+    if hint != "broadcast":
         facts = facts.withColumn("_salt", F.spark_partition_id() % _SALTS)
         lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
         keys.append("_salt")
 
     twins = {key: f"_lookup_{key}" for key in keys}
     match = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
-    lookup = lookup.withColumnsRenamed(twins).hint("broadcast" if small else "merge")
+    lookup = lookup.withColumnsRenamed(twins).hint(hint)
     joined = facts.join(lookup, match if condition is None else match & condition, how)
     return joined.drop("_salt", *twins.values())

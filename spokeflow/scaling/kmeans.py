@@ -18,7 +18,6 @@ from spokeflow.sources.scratch import materialize
 
 # Seed candidates drawn per centre: first uniformly, then twice by squared distance.
 _CANDIDATE_DRAWS = (6, 3, 3)
-_TOLERANCE = 0.002
 
 
 @dataclass(frozen=True)
@@ -88,7 +87,12 @@ def refine(
 
 
 def cluster(
-    rows: DataFrame, columns: Sequence[str], counts: Sequence[int], seed: int, iterations: int = 20
+    rows: DataFrame,
+    columns: Sequence[str],
+    counts: Sequence[int],
+    seed: int,
+    iterations: int = 20,
+    tolerance: float = 0.002,
 ) -> list[Clustering]:
     """One clustering for each number of centres in `counts`; none if there are no rows.
 
@@ -104,7 +108,7 @@ def cluster(
         return []
     (summary,) = measure(points, columns, [candidates])
     seeds = [choose_seeds(summary.means, summary.sizes, count, seed) for count in counts]
-    return refine(points, columns, seeds, iterations, _TOLERANCE)
+    return refine(points, columns, seeds, iterations, tolerance)
 
 
 def extend(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.times import MICROS_PER_HOUR
 from spokeflow.settings import SERIES_ROWS
+from spokeflow.sources.scratch import materialize
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -92,7 +93,11 @@ class Timeline:
         def opening_time(window: WindowSpec) -> dict[str, Column]:
             return {name: F.when(continues(window), None).otherwise(F.col("time"))}
 
-        return self.look_back(1, opening_time).fill_forward([name])
+        marked = self.look_back(1, opening_time)
+        if self.span_micros is not None:
+            # Filling across spans reads its input twice.
+            marked = replace(marked, rows=materialize(marked.rows))
+        return marked.fill_forward([name])
 
     def _in_order(self, *finer_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer_keys).orderBy("time")

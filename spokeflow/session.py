@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_DEFAULTS = {
+_RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -25,24 +25,22 @@ def get_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("spokeflow").config(map={**_DEFAULTS, **(options or {})})
+    settings = {**_RECOMMENDED, **(options or {})}
+    builder = SparkSession.builder.appName("spokeflow").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
-def overridden(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
+def defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, set those of the options that the session leaves unset."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

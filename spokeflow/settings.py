@@ -24,7 +24,7 @@ class Limit:
 
 
 BROADCAST_BYTES = Limit("spark.spokeflow.broadcastBytes", 64 << 20)
-CACHE_BYTES = Limit("spark.spokeflow.cacheBytes", 256 << 20)
+CACHE_BYTES = Limit("spark.spokeflow.cacheBytes", 32 << 20)
 INLINE_CENTRES = Limit("spark.spokeflow.inlineCentres", 2_000)
 SERIES_ROWS = Limit("spark.spokeflow.seriesRowsPerWindow", 20_000)
 MODEL_NODES = Limit("spark.spokeflow.broadcastTreeNodes", 500_000)

@@ -5,19 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A one-column CSV writer with quoting and trimming off copies lines as they are, and unlike
-# the text writer it starts every part file with a header.
-_VERBATIM = {
-    "header": "true",
-    "sep": "\n",
-    "comment": "\n",
-    "quote": "",
-    "escape": "",
-    "escapeQuotes": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_LONGEST_FOLDER_NAME = 200
+_LONGEST_LABEL = 80
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -25,21 +13,36 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no != 1 AND trim(line_text) != ''")
 
 
-def restore_files(lines: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write archived lines out as CSV files under `path/folder=.../file=.../`.
+def restore_files(
+    lines: DataFrame, path: str, columns: Sequence[str], lines_per_part: int = 200_000
+) -> None:
+    """Write archived lines out, in order, as CSV files in `path/folder=.../file=.../part=.../`.
 
-    A large file becomes several parts, each under a header of `columns`, so no task has to
-    write all of it. Archived paths only label the folders and cannot lead outside `path`.
+    A long file is cut into parts, so no task has to write all of it. Each part starts with a
+    header of `columns`. Archived paths only label the folders and cannot lead outside `path`.
     """
 
-    def label(pattern: str):
-        safe = F.regexp_replace(F.regexp_extract("file_path", pattern, 1), r"[^\w.-]", "_")
-        return F.concat(F.lit("_"), F.right(safe, F.lit(_LONGEST_FOLDER_NAME)))
-
-    labelled = data_lines(lines).select(
-        label(r"^(.*)/").alias("folder"),
-        label(r"([^/]*)$").alias("file"),
-        F.col("line_text").alias(",".join(columns)),
+    def label(text: str) -> str:
+        return f"right(url_encode(replace({text}, '/', '-')), {_LONGEST_LABEL})"
+
+    parts = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
+    headers = parts.select("file_path", "part").distinct()
+    headers = headers.withColumn("line_text", F.lit(",".join(columns)))
+    name = "substring_index(file_path, '/', -1)"
+    folder = f"left(file_path, length(file_path) - length({name}) - 1)"
+    place = ["folder", "file", "part"]
+    laid_out = (
+        parts.where("line_no != 1")
+        .unionByName(headers, allowMissingColumns=True)
+        .repartition("file_path", "part")
+        .selectExpr(
+            f"{label(folder)} AS folder",
+            f"{label(name)} AS file",
+            # Two paths may share their labels, but never a file.
+            "concat(part, '-', hex(xxhash64(file_path))) AS part",
+            "line_no",
+            "line_text",
+        )
+        .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
     )
-    writer = labelled.hint("rebalance", "folder", "file").write
-    writer.partitionBy("folder", "file").options(**_VERBATIM).csv(path)
+    laid_out.drop("line_no").write.partitionBy(*place).text(path)

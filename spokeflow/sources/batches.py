@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from spokeflow.sources import folders
 from spokeflow.sources.schemas import INT, layout
+from spokeflow.sources.scratch import materialize_for_join
 
 
 class BatchTable:
@@ -80,7 +81,8 @@ class KeyedTable:
         sums = [F.sum(name).alias(name) for name in counts]
         all_zero = " AND ".join(f"{name} = 0" for name in counts)
         change = amounts.groupBy(*self.keys).agg(*sums).where(f"NOT ({all_zero})")
-        stored = self.read(lambda rows: rows.join(change, self.keys, "left_semi"))
+        change, hint = materialize_for_join(change)
+        stored = self.read(lambda rows: rows.join(change.hint(hint), self.keys, "left_semi"))
         self.upsert(batch, stored.unionByName(change).groupBy(*self.keys).agg(*sums), all_zero)
 
     def changes(self, *batches: int) -> DataFrame:

@@ -4,10 +4,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from spokeflow.settings import BROADCAST_BYTES
 from spokeflow.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ROW_OVERHEAD_BYTES = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,11 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Materialise the rows and, in the same pass, take a count or sum over them (0 if empty)."""
+def materialize_for_join(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Materialise flat rows, measuring them on the way; gives the join hint that their size allows.
+
+    The hint is 'broadcast' within the broadcast limit, and 'merge' beyond it.
+    """
+    text = [f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L", *text])
     seen = Observation()
-    stored = materialize(rows.observe(seen, measure.alias("measure")))
-    return stored, seen.get["measure"] or 0
+    stored = materialize(rows.observe(seen, F.expr(f"nvl(sum({row_bytes}), 0) AS bytes")))
+    small = seen.get["bytes"] <= BROADCAST_BYTES.of(rows.sparkSession)
+    return stored, "broadcast" if small else "merge"
 
 
 def as_table(rows: DataFrame, purpose: str) -> DataFrame:

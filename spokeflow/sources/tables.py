@@ -17,13 +17,21 @@ def read_table(
     return reader.parquet(f"{root}/{name}")
 
 
-def write_table(rows: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> int:
-    """Overwrite a table and return the number of rows written.
+def write_table(
+    rows: DataFrame,
+    root: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+) -> int:
+    """Overwrite a table and return the number of rows written. `sort_by` orders each file.
 
     Partitioned output is rebalanced first: small partitions get one file, large ones many tasks.
     """
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write
     writer.parquet(f"{root}/{name}", mode="overwrite", partitionBy=list(partition_by))

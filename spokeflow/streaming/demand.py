@@ -23,7 +23,8 @@ def _departures(rides: DataFrame, tz: str) -> DataFrame:
 
 def zone_flows(rides: DataFrame, stations: DataFrame, path: str, tz: str = CITY_TZ) -> StreamJob:
     """Hourly demand and supply per zone, for a fixed table of stations and their zones."""
-    return upsert_job(zone_hourly_flows(clean_trips(rides, tz), stations), path, ["zone_id", "time"])
+    flows = zone_hourly_flows(clean_trips(rides, tz), stations)
+    return upsert_job(flows, path, ["zone_id", "time"])
 
 
 def sliding_demand(rides: DataFrame, path: str, hours: int = 3, tz: str = CITY_TZ) -> StreamJob:
@@ -88,7 +89,9 @@ def busy_periods(
             F.expr(f"min(first_departure) - INTERVAL {gap_seconds} SECONDS AS since"),
             F.expr(f"max(last_departure) + INTERVAL {gap_seconds} SECONDS AS until"),
         )
-        nearby = table.read(lambda rows: rows.join(extent, "station_id").where("first_departure <= until"))
+        nearby = table.read(
+            lambda rows: rows.join(extent, "station_id").where("first_departure <= until")
+        )
         nearby = nearby.where("last_departure >= since").drop("since", "until")
         table.upsert(batch, _changed_periods(nearby, pieces, gap_seconds), delete_when="absorbed")
 

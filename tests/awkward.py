@@ -5,7 +5,7 @@ import random
 from datetime import datetime, timedelta
 
 from spokeflow.operators.features import FEATURES
-from spokeflow.sources.schemas import RIDE_COLUMNS, WEATHER_FEED, WEATHER_VALUES
+from spokeflow.sources.schemas import RIDE_COLUMNS, WEATHER_FEED, WEATHER_VALUES, ZONES
 from tests.support import HOUR, ride, utc
 
 _MOMENTS = [
@@ -23,6 +23,7 @@ _NOT_DEGREES = ["n/a", "NaN", "Infinity", "40,7", "", "1e999", "40.7d", "0x1p3",
 _CATEGORIES = ["Clear", "Clear", "Clear", "Rain", "rain", " Rain", "", None]
 _WORDINGS = ["rain, at times", ' "so-called" haze ', "two\r\nlines", "back\\slash", "雨", "", None]
 _MEASURES = [0.0, 1.5, -3.25, 10_000.0, None, None]
+_CENTRES = [(27, 1, 0), (3, -1, 0), (9, 41, 41), (8, 41, 41), (5, -74, 40)]
 
 REQUEST_TEXTS = [
     "2023-09-29T12:00Z",
@@ -56,10 +57,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "weather_obs": _readings(pick),
         "weather_lines": _archive(WEATHER_FEED.names, _weather_lines(pick)),
         "zone_hours": _series(pick),
-        "zone_centres": [
-            {"zone_id": zone_id, "zone_lat": lat, "zone_lng": lng}
-            for zone_id, lat, lng in [(27, 1, 0), (3, -1, 0), (9, 41, 41), (8, 41, 41), (5, -74, 40)]
-        ],
+        "zone_centres": [dict(zip(ZONES.names, zone)) for zone in _CENTRES],
         "map_requests": _requests(),
         "forecast_trees": broken_trees(pick),
     }
@@ -113,7 +111,8 @@ def _series(pick: random.Random) -> list[dict]:
         for time in [*times, None]:
             row = {name: pick.choice(_MEASURES) for name in WEATHER_VALUES}
             row.update(zone_id=zone_id, zone_lat=40.5, zone_lng=-73.0 - zone_id, time=time)
-            row.update(weather_main=pick.choice(_CATEGORIES), weather_description=pick.choice(_WORDINGS))
+            row["weather_main"] = pick.choice(_CATEGORIES)
+            row["weather_description"] = pick.choice(_WORDINGS)
             row.update(demand=pick.choice([0, 1, 2, 3, 4, 5, 90]), supply=pick.randrange(4))
             if zone_id == 5:
                 row.update(demand=3, supply=0, weather_main="Clear", wind_gust=None)
@@ -131,14 +130,15 @@ def _requests() -> list[dict]:
 
 
 def _csv_line(pick: random.Random, values) -> str:
-    texts = ["" if value is None else str(value).replace('"', "").replace("\\", "") for value in values]
+    texts = ["" if v is None else str(v).replace('"', "").replace("\\", "") for v in values]
     return ",".join(f'"{text}"' if "," in text or pick.random() < 0.2 else text for text in texts)
 
 
 def _ride_lines(pick: random.Random) -> list[str | None]:
     lines = [_csv_line(pick, [row[name] for name in RIDE_COLUMNS]) for row in _trips(pick)[:300]]
     good = ",".join(str(ride()[name]) for name in RIDE_COLUMNS)
-    wrong_times = ["2023-02-30 08:10:00", "2023-8-1 08:10:00", "2023-08-01 24:00:00", " ", "2023-08-01"]
+    wrong_times = ["2023-02-30 08:10:00", "2023-8-1 08:10:00", "2023-08-01 24:00:00"]
+    wrong_times += [" ", "2023-08-01"]
     lines += [good.replace("2023-08-01 08:10:00", text) for text in wrong_times]
     lines += [good, good, f"#{good}", f" {good} ", f"{good},", good[:60], "," * 12, "see note"]
     return [*lines, ",".join(RIDE_COLUMNS), "", "   ", None]
@@ -147,7 +147,7 @@ def _ride_lines(pick: random.Random) -> list[str | None]:
 def _weather_lines(pick: random.Random) -> list[str | None]:
     rows = _readings(pick)
     rows += [{"dt": "1.6725E+09"}, {"dt": 10**19}, {"dt": "+7", "weather_id": 2**31, "temp": "1f"}]
-    rows += [{"dt": 3600, "temp": "3,5", "visibility": "1e4", "weather_id": "8.0", "city_name": " X "}]
+    rows += [{"dt": 0, "temp": "3,5", "visibility": "1e4", "weather_id": "8.0", "city_name": " X "}]
     lines = [_csv_line(pick, [row.get(name) for name in WEATHER_FEED.names]) for row in rows]
     return [*lines, f"{lines[0]},extra", "7200,short", ",".join(WEATHER_FEED.names), "", " ", None]
 

@@ -79,7 +79,7 @@ def metres_between(lat_a, lng_a, lat_b, lng_b):
 
 def nearest_others(stations: pd.DataFrame, count: int) -> list[tuple]:
     stations = stations.query("abs(station_lat) <= 90 and abs(station_lng) <= 180")
-    ids, lat, lng = (stations[name].to_numpy() for name in ("station_id", "station_lat", "station_lng"))
+    ids, lat, lng = (stations[f"station_{name}"].to_numpy() for name in ("id", "lat", "lng"))
     result = []
     for own, *position in zip(ids, lat, lng):
         others = sorted(zip(metres_between(*position, lat, lng)[ids != own], ids[ids != own]))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from spokeflow import settings
 from spokeflow.sources.dataset import TABLES
+from spokeflow.sources.tables import small_table
 
 HOUR = timedelta(hours=1)
 
@@ -68,6 +69,12 @@ def frame(spark, rows: list[dict], schema: StructType | str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def stations_at(spark, points) -> DataFrame:
+    """Stations S0, S1, ... at the given latitudes and longitudes."""
+    rows = ((f"S{number}", *map(float, point)) for number, point in enumerate(points))
+    return small_table(spark, rows, "station_id string, station_lat double, station_lng double")
+
+
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
     """A folder of all input tables; those not given are empty."""
     for name, schema in TABLES.items():

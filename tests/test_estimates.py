@@ -15,7 +15,8 @@ def data_dir(request):
 
 
 def test_duration_quantiles_are_rides_of_nearly_the_right_rank(spark, data_dir):
-    found = to_pandas(queries.approx_duration_quantiles(spark, data_dir)).set_index("start_station_id")
+    found = to_pandas(queries.approx_duration_quantiles(spark, data_dir))
+    found = found.set_index("start_station_id")
     stations = sql_frame(data_dir, queries.KEPT_RIDES_SQL).groupby("start_station_id")["duration"]
     assert found["rides"].to_dict() == stations.size().to_dict()
     for station, durations in stations:

@@ -23,14 +23,25 @@ def splits(rows: pd.DataFrame):
 
 def assert_covers(found: pd.DataFrame, test: pd.DataFrame, *extra: str):
     shown = [*KEY, "label", *extra]
-    assert found.sort_values(KEY)[shown].values.tolist() == test.sort_values(KEY)[shown].values.tolist()
+    assert sorted(found[shown].values.tolist()) == sorted(test[shown].values.tolist())
+
+
+def error_against_the_mean(found: pd.DataFrame, train: pd.DataFrame) -> float:
+    return rmse(found["label"] - found["prediction"]) / rmse(found["label"] - train["label"].mean())
+
+
+def test_the_full_size_model_recovers_a_label_that_its_features_contain(spark, city, rows):
+    train, test = splits(rows)
+    found = to_pandas(forecasts.forecast_net_demand(spark, city))
+    assert_covers(found, test)
+    assert error_against_the_mean(found, train) < 0.4
 
 
 def test_causal_forecast_beats_the_mean(spark, city, rows):
     train, test = splits(rows)
     found = to_pandas(forecasts.forecast_causal(spark, city))
     assert_covers(found, test)
-    assert rmse(found["label"] - found["prediction"]) < 0.85 * rmse(test["label"] - train["label"].mean())
+    assert error_against_the_mean(found, train) < 0.85
 
 
 def test_weather_forecast_uses_only_rows_with_weather(spark, city):
@@ -45,7 +56,7 @@ def test_weather_forecast_uses_only_rows_with_weather(spark, city):
     )
     found = to_pandas(forecasts.forecast_with_weather(spark, city))
     assert_covers(found, test, "weather_main_index")
-    assert rmse(found["label"] - found["prediction"]) < 0.85 * rmse(test["label"] - train["label"].mean())
+    assert error_against_the_mean(found, train) < 0.85
 
 
 def test_backtest_trains_on_everything_before_each_month(spark, city, rows):
@@ -82,7 +93,8 @@ def test_intervals_hold_four_labels_in_five_and_beat_a_fixed_range(spark, city,
 
     assert_covers(found, test)
     assert 0.72 < label.between(found["low"], found["high"]).mean() < 0.9
-    assert penalty(found["low"], found["high"]) < 0.9 * penalty(*train["label"].quantile([0.1, 0.9]))
+    fixed_range = train["label"].quantile([0.1, 0.9])
+    assert penalty(found["low"], found["high"]) < 0.9 * penalty(*fixed_range)
 
 
 @pytest.mark.parametrize("tables", ["city", "awkward"])

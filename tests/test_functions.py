@@ -59,7 +59,8 @@ def test_iso_text_tells_the_doubled_hours_apart(evaluate):
 
 
 def test_month_bounds_cross_the_year():
-    assert times.month_bounds(2023, 12, NEW_YORK) == (utc("2023-12-01 05:00"), utc("2024-01-01 05:00"))
+    december = times.month_bounds(2023, 12, NEW_YORK)
+    assert december == (utc("2023-12-01 05:00"), utc("2024-01-01 05:00"))
 
 
 def test_only_decimal_numbers_parse(evaluate):
@@ -68,10 +69,15 @@ def test_only_decimal_numbers_parse(evaluate):
 
 
 def test_doubles_are_written_in_the_fewest_digits(evaluate):
+    def written(values) -> list[str]:
+        return evaluate(lambda _: numbers.shortest_text("value"), "double", values)
+
+    def digits(text: str) -> int:
+        return len(Decimal(text).normalize().as_tuple().digits)
+
     known = {40.0: "40.0", 1e7: "1.0E7", 2e23: "2.0E23", -1.05e-10: "-1.05E-10", 0.001: "0.001"}
-    assert evaluate(numbers.shortest_text, "double", known) == list(known.values())
+    assert written(known) == list(known.values())
 
-    values = [v for v in struct.unpack("500d", random.Random(1).randbytes(4_000)) if math.isfinite(v)]
-    for value, text in zip(values, evaluate(numbers.shortest_text, "double", values)):
-        digits, fewest = (len(Decimal(t).normalize().as_tuple().digits) for t in (text, repr(value)))
-        assert float(text) == value and digits == fewest
+    values = list(filter(math.isfinite, struct.unpack("500d", random.Random(1).randbytes(4_000))))
+    for value, text in zip(values, written(values)):
+        assert float(text) == value and digits(text) == digits(repr(value))

@@ -169,7 +169,8 @@ def test_a_model_is_replaced_only_when_it_worsens_and_is_beaten(spark, tmp_path,
     rows = materialize(features.training_rows(frame(spark, series, SERIES)))
 
     def opened():
-        return ModelRegistry(spark, str(tmp_path), Boosting(2, 1, 0.5, feature_sampling=1, stage_step=1))
+        stumps = Boosting(trees=2, max_depth=1, learning_rate=0.5, feature_sampling=1, stage_step=1)
+        return ModelRegistry(spark, str(tmp_path), stumps)
 
     with stop_before("_finished/.*202304"):
         opened().catch_up(rows)

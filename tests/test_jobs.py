@@ -18,9 +18,10 @@ from spokeflow.plans.forecasting import Recipe
 from spokeflow.plans.layout import read_stored
 from spokeflow.plans.serving import MapTables
 from spokeflow.queries import flows
+from spokeflow.sources.archive import restore_files
 from spokeflow.sources.dataset import load
-from spokeflow.sources.schemas import RIDE_COLUMNS
-from spokeflow.sources.tables import read_table, store
+from spokeflow.sources.schemas import ARCHIVED_LINES, RIDE_COLUMNS
+from spokeflow.sources.tables import read_table, small_table, store
 from tests.support import HOUR, assert_same_rows, ride, run_sql, to_pandas, tuples, utc
 
 TINY = Recipe(Boosting(trees=4, max_depth=2, learning_rate=0.2))
@@ -45,6 +46,13 @@ def raw(tmp_path_factory):
     return str(root), starts
 
 
+def test_a_long_archived_file_is_restored_in_ordered_parts(spark, tmp_path):
+    rows = [(path, n, f"{n}") for n in range(7, 0, -1) for path in ("../a/x.csv", "..-a/x.csv")]
+    restore_files(small_table(spark, rows, ARCHIVED_LINES), f"{tmp_path}/raw", ["h"], 5)
+    parts = sorted(path.read_text().split() for path in tmp_path.glob("raw/*/*/*/part-*"))
+    assert parts == [["h", "2", "3", "4"]] * 2 + [["h", "5", "6", "7"]] * 2
+
+
 def test_cleaning_counts_each_stage_and_can_be_repeated(spark, raw, tmp_path):
     expected = {
         "trip_lines": 403,
@@ -91,7 +99,8 @@ def test_the_command_line_goes_from_raw_files_to_lookups(spark, raw, tmp_path, c
 
     assert len(list(tmp_path.glob("series_csv/*.csv"))) == 1
     assert load_forecaster(spark, f"{root}/model").nodes.select("tree_no").distinct().count() == 3
-    assert {"zone_id": "0", "zone_lat": "40.7", "zone_lng": "-74.0"} in printed("lookup", root, "zones")
+    zones = printed("lookup", root, "zones")
+    assert {"zone_id": "0", "zone_lat": "40.7", "zone_lng": "-74.0"} in zones
     assert {row["station_id"] for row in printed("lookup", root, "stations")} == {"A", "B"}
     first, _ = printed("lookup", root, "2023-09-29T14:00 02:00")
     assert (first["time"], first["temp"], first["visibility"]) == (
@@ -121,6 +130,7 @@ def test_each_file_of_the_ordered_series_is_one_range_of_positions(spark, city,
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     store(series.chronological(load(session, city, "zone_hours")), str(tmp_path), "series")
 
-    files = sorted(pq.read_table(f)["position"].to_pylist() for f in tmp_path.glob("series/*.parquet"))
+    paths = tmp_path.glob("series/*.parquet")
+    files = sorted(pq.read_table(path)["position"].to_pylist() for path in paths)
     assert len(files) > 1
     assert sum(files, []) == list(range(1, sum(map(len, files)) + 1))

@@ -22,13 +22,15 @@ def test_the_duration_rule_includes_both_ends(clean):
 
 
 def test_durations_are_elapsed_time_across_clock_changes(clean):
-    kept = clean(ride("2023-03-12 01:50", "2023-03-12 03:10"), ride("2023-11-05 01:50", "2023-11-05 01:10"))
+    spring = ride("2023-03-12 01:50", "2023-03-12 03:10")
+    kept = clean(spring, ride("2023-11-05 01:50", "2023-11-05 01:10"))
     assert tuples(kept, "duration", "ended_at_full") == [(1 / 3, utc("2023-03-12 07:00"))]
 
 
 def test_each_end_counts_in_its_own_hour_even_without_the_other(clean):
     found = flows.station_hourly_flows(clean(ride("2023-08-01 08:55"), ride(goal=None)))
-    assert tuples(found) == [("A", utc("2023-08-01 12:00"), 2, 0), ("B", utc("2023-08-01 13:00"), 0, 1)]
+    noon = utc("2023-08-01 12:00")
+    assert tuples(found) == [("A", noon, 2, 0), ("B", noon + HOUR, 0, 1)]
 
 
 def test_a_bike_that_arrives_as_another_leaves_needs_no_spare(clean):
@@ -87,7 +89,8 @@ def test_rides_in_an_hour_without_weather_survive_only_in_the_dense_series(spark
 def test_history_features_count_rows_not_hours(spark, causal, means, maxima, changes):
     labelled = features.net_demand(frame(spark, zone_rows([1, 4, None, -2, 5]), schemas.SERIES))
     found = features.history_features(labelled, causal)
-    _, *columns = zip(*tuples(found, "time", "lag_1", "rolling_3h_mean", "rolling_24h_max", "delta_1h"))
+    rows = tuples(found, "time", "lag_1", "rolling_3h_mean", "rolling_24h_max", "delta_1h")
+    _, *columns = zip(*rows)
     assert columns == [(None, 1, 4, -2), means, maxima, changes]
 
 
@@ -102,7 +105,14 @@ def test_a_missing_hour_does_not_end_a_spell_but_a_null_does(spark):
     kinds = ["Clear", "-", "Clear", None, None, "Clear"]
     rows = frame(spark, zone_rows([1, None, 1, 1, 1, 1], weather_main=kinds), schemas.SERIES)
     found = tuples(spells.weather_spells(rows), "spell_start", "spell_end", "row_count")
-    assert [(a.hour, b.hour, n) for a, b, n in found] == [(0, 3, 2), (3, 4, 1), (4, 5, 1), (5, 6, 1)]
+    hours = [(start.hour, end.hour, size) for start, end, size in found]
+    assert hours == [(0, 3, 2), (3, 4, 1), (4, 5, 1), (5, 6, 1)]
+
+
+def test_a_preview_is_the_first_rows_in_time_order(spark):
+    rows = frame(spark, zone_rows([1, 2], zone_id=9) + zone_rows([3, 4], zone_id=2), schemas.SERIES)
+    preview = series.chronological(rows, limit=3)
+    assert tuples(preview, "position", "demand") == [(1, 3), (2, 1), (3, 4)]
 
 
 def test_extreme_numbers_survive_the_csv_export(spark, tmp_path):

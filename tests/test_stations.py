@@ -11,8 +11,7 @@ from spokeflow.scaling.neighbours import nearby_pairs
 from spokeflow.sources.schemas import DELIVERED_RIDES
 from spokeflow.sources.tables import small_table
 from tests import brute_force
-from tests.support import beyond_limits, frame, ride, sql_frame, to_pandas, tuples
-from tests.test_zoning import stations_at
+from tests.support import beyond_limits, frame, ride, sql_frame, stations_at, to_pandas, tuples
 
 
 def assert_same_neighbours(actual, expected):
@@ -70,7 +69,8 @@ def test_components_of_long_chains_and_a_hub(spark):
     links += [(groups[2][0], spoke) for spoke in groups[2]]
 
     found = connected_components(small_table(spark, links, "node int, other int"))
-    assert dict(tuples(found)) == {n: min(group) for group in groups for n in group if n != min(group)}
+    roots = {node: min(group) for group in groups for node in group}
+    assert dict(tuples(found)) == {node: root for node, root in roots.items() if node != root}
 
 
 @pytest.mark.parametrize("tables", ["city", "awkward"])

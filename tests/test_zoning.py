@@ -9,16 +9,11 @@ from spokeflow.queries.rides import RIDE_ENDS_SQL
 from spokeflow.sources.schemas import ZONES
 from spokeflow.sources.tables import small_table
 from tests import brute_force
-from tests.support import beyond_limits, sql_frame, to_pandas, tuples
+from tests.support import beyond_limits, sql_frame, stations_at, to_pandas, tuples
 
 POSITION, CENTRE = ["station_lat", "station_lng"], ["zone_lat", "zone_lng"]
 
 
-def stations_at(spark, points):
-    rows = ((f"S{number}", *point) for number, point in enumerate(np.asarray(points, float).tolist()))
-    return small_table(spark, rows, "station_id string, station_lat double, station_lng double")
-
-
 @pytest.fixture(scope="module")
 def points(city):
     return sql_frame(city, queries.STATION_DIMENSION_SQL)[POSITION].to_numpy()
@@ -42,7 +37,7 @@ def test_refined_zones_equal_twenty_plain_iterations(spark, city, points, refine
     assert list(zones["stations"]) == list(np.bincount(owners, minlength=len(refined)))
 
 
-def test_fitted_zones_are_numbered_settled_and_as_good_as_planned_ones(spark, city, points, refined):
+def test_fitted_zones_are_settled_and_as_good_as_planned_ones(spark, city, points, refined):
     fitted = to_pandas(queries.fit_zones(spark, city))
     zones = fitted.drop_duplicates("zone_id").sort_values("zone_id")
     centres = zones[CENTRE].to_numpy()
@@ -73,7 +68,8 @@ def test_fit_ignores_row_order_and_finds_far_outliers(spark):
     stations = stations_at(spark, [*town, *outliers])
 
     zones = tuples(zoning.fit_zones(stations, count=8))
-    assert zones == tuples(zoning.fit_zones(stations.orderBy("station_lng").repartition(5), count=8))
+    reordered = stations.orderBy("station_lng").repartition(5)
+    assert zones == tuples(zoning.fit_zones(reordered, count=8))
     assert all(tuple(outlier) in [zone[1:] for zone in zones] for outlier in outliers)
 
 
@@ -94,7 +90,8 @@ def test_ties_go_to_the_smallest_id_and_idle_centres_stay(spark, large):
         ("S1", 2),
         ("S2", 7),
     ]
-    assert tuples(zoning.refine_zones(stations, zones)) == [(2, 0, 2, 2), (7, 0, -3, 1), (9, 50, 50, 0)]
+    refined = tuples(zoning.refine_zones(stations, zones))
+    assert refined == [(2, 0, 2, 2), (7, 0, -3, 1), (9, 50, 50, 0)]
 
 
 def test_usage_types_separate_the_daily_profiles(spark, city):
@@ -113,4 +110,4 @@ def test_usage_types_separate_the_daily_profiles(spark, city):
     distances = brute_force.squared_distances(profiles.to_numpy(), means.to_numpy())
     assert list(means.index) == [0, 1, 2, 3]
     assert (distances.argmin(axis=1) == types["usage_type"]).mean() >= 0.97
-    assert distances.min(axis=1).sum() <= 0.85 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    assert distances.min(axis=1).sum() <= 0.85 * len(profiles) * profiles.var(ddof=0).sum()
