@@ -9,6 +9,8 @@ from spokeflow.functions.numbers import shortest_text
 from spokeflow.functions.times import iso_text, month_bounds, parse_iso
 from spokeflow.scaling.joins import join_lookup
 from spokeflow.settings import CITY_TZ
+from spokeflow.sources.schemas import ZONE_FLOWS
+from spokeflow.sources.scratch import materialize
 
 SCALE_PADDING = 5
 
@@ -91,6 +93,7 @@ def with_zone_metrics(entities: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def zone_view(zones: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each zone with its figures, and the colour scale of the whole snapshot."""
+    snapshot = materialize(snapshot.select(*ZONE_FLOWS.names))
     scale = imbalance_extent(snapshot).select(F.struct("scale_low", "scale_high")).scalar()
     shown = net_supply(with_zone_metrics(zones, snapshot)).withColumn("_scale", scale)
     return shown.select("*", "_scale.*").drop("_scale")

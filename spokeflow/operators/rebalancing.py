@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.geo import EARTH_RADIUS_METRES, unit_vector
 from spokeflow.functions.times import local_date
 from spokeflow.kernels.transport import cheapest_moves
+from spokeflow.session import parallelism
 from spokeflow.settings import CITY_TZ
 
 _MOVES = "day date, from_zone_id bigint, to_zone_id bigint, bikes bigint, km double"
@@ -47,7 +48,7 @@ def plan_moves(balances: DataFrame, zones: DataFrame) -> DataFrame:
 
     places = zones.select("zone_id", unit_vector("zone_lat", "zone_lng").alias("place"))
     # Few bytes but much work per day: a fixed count stops Spark from merging the partitions.
-    tasks = balances.sparkSession.sparkContext.defaultParallelism
+    tasks = parallelism(balances.sparkSession)
     days = balances.join(places, "zone_id").repartition(tasks, "day").groupBy("day")
     return days.applyInPandas(plan_day, _MOVES)
 

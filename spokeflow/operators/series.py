@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.times import MICROS_PER_HOUR, SECONDS_PER_DAY, period_number
 from spokeflow.scaling.ranks import number_rows
+from spokeflow.session import parallelism
 from spokeflow.sources.schemas import SERIES, ZONES
 from spokeflow.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ def zone_time_grid(zones: DataFrame, weather: DataFrame, dense: bool = False) ->
     axis = materialize(axis.withColumn("_day", period_number("time", SECONDS_PER_DAY)))
     listed = zones.select(*ZONES.names, axis.select(F.collect_set("_day")).scalar().alias("_day"))
     # The join's output dwarfs its input, by whose size Spark would merge it into one task.
-    tasks = zones.sparkSession.sparkContext.defaultParallelism
+    tasks = parallelism(zones.sparkSession)
     zone_days = listed.withColumn("_day", F.explode("_day")).repartition(tasks, "_day")
     return zone_days.join(axis.repartition(tasks, "_day").hint("shuffle_hash"), "_day").drop("_day")
 

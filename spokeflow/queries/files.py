@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.learning.boosting import COMPACT
+from spokeflow.learning.boosting import Boosting
 from spokeflow.operators.quality import rejected_lines
 from spokeflow.plans import cleaning, end_to_end
 from spokeflow.plans.forecasting import Recipe
@@ -132,5 +132,5 @@ CLEAN_RAW_FILES_SQL = f"""
 def raw_files_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw files to a saved model, and report its city-wide forecast for each test time."""
     raw_root, root = restore_feeds(spark, data_dir, TRIPS, WEATHER), new_folder(spark, "run")
-    end_to_end.run_all(spark, raw_root, root, Recipe(COMPACT, causal=False))
+    end_to_end.run_all(spark, raw_root, root, Recipe(Boosting(trees=32, max_depth=4), causal=False))
     return end_to_end.city_forecast(spark, root)

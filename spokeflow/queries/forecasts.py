@@ -15,7 +15,7 @@ from spokeflow.queries.features import CAUSAL_TRAINING_ROWS_SQL, causal_training
 from spokeflow.queries.rides import clean_trips
 from spokeflow.queries.series import LABELLED_SQL
 from spokeflow.sources.dataset import load
-from spokeflow.sources.scratch import materialize, new_folder
+from spokeflow.sources.scratch import as_table, new_folder
 from spokeflow.sources.series_csv import export_series_csv
 
 VALIDATE_FROM = datetime(2023, 9, 17, tzinfo=UTC)
@@ -26,6 +26,10 @@ def saved_model(spark: SparkSession, data_dir: str) -> TreeModel:
     return TreeModel(load(spark, data_dir, "forecast_trees"))
 
 
+def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_table(causal_training_rows(spark, data_dir), "features")
+
+
 def forecast_net_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of the full-size model, learned from the series' CSV export.
 
@@ -53,18 +57,18 @@ def forecast_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of a model retrained before each test month, beside two simple forecasts."""
-    return evaluation.backtest(materialize(causal_training_rows(spark, data_dir)))
+    return evaluation.backtest(_stored_rows(spark, data_dir))
 
 
 def forecast_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of each depth and learning rate on the last two weeks of the training period."""
-    train, _ = time_split(causal_training_rows(spark, data_dir))
-    return evaluation.tune(materialize(train), VALIDATE_FROM)
+    train, _ = time_split(_stored_rows(spark, data_dir))
+    return evaluation.tune(train, VALIDATE_FROM)
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test row, a range that should hold its net demand four times out of five."""
-    train, test = time_split(materialize(causal_training_rows(spark, data_dir)))
+    train, test = time_split(_stored_rows(spark, data_dir))
     bounded = intervals.forecast_intervals(train, test)
     return bounded.select("zone_id", "time", "label", "low", "high")
 
@@ -72,7 +76,7 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of watching the forecaster month by month: its error, retrainings and promotions."""
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
-    registry.catch_up(materialize(causal_training_rows(spark, data_dir)))
+    registry.catch_up(_stored_rows(spark, data_dir))
     return registry.checks.read()
 
 
@@ -90,7 +94,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the saved model's test error grows when each feature is blanked out."""
-    train, test = time_split(materialize(causal_training_rows(spark, data_dir)))
+    train, test = time_split(_stored_rows(spark, data_dir))
     return evaluation.feature_importance(train, test, saved_model(spark, data_dir))
 
 

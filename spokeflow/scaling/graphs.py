@@ -67,10 +67,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     spread = nodes.selectExpr("source", "NULL AS target", f"if(outflow > 0, 1 - {damping}D, 1D)")
     moves = followed.union(spread)
     average = moves.groupBy("target").agg(F.expr(f"sum(share) / {node_count} AS share"))
-    moves = materialize(moves.unionByName(average, allowMissingColumns=True).hint("rebalance"))
+    moves = as_table(moves.unionByName(average, allowMissingColumns=True), "ranks")
 
-    held = edges.sparkSession.range(1).selectExpr("NULL AS node", "1D AS score")
-    for iteration in range(1, iterations + 1):
+    # All score starts out evenly spread, so the extra node's edges are the first iteration.
+    held = moves.where("source IS NULL").selectExpr("target AS node", "share AS score")
+    for iteration in range(2, iterations + 1):
         held = (
             moves.join(held.hint(hint), F.expr("source <=> node"))
             .groupBy("target")

@@ -72,12 +72,14 @@ class Timeline:
         if self.span_micros is None:
             return replace(self, rows=self.rows.withColumns(latest(self._in_order(), 0)))
 
+        # Only one row per span passes through the window that reaches across a whole series.
         # Joining on a struct lets null keys match each other.
-        spans = self._in_spans().withColumn("_part", F.struct(*self.keys, "_span"))
+        part = F.struct(F.struct(*self.keys).alias("series"), "_span")
+        spans = self._in_spans().withColumn("_part", part)
         closing = spans.groupBy("_part").agg(
             *(F.max_by(c, F.when(F.isnotnull(c), F.col("time"))).alias(c) for c in columns)
         )
-        by_span = Window.partitionBy(*(f"_part.{key}" for key in self.keys)).orderBy("_part._span")
+        by_span = Window.partitionBy("_part.series").orderBy("_part._span")
         opening = closing.withColumns(latest(by_span, -1)).select(
             "_part", F.struct(*columns).alias("_opening")
         )

@@ -30,6 +30,22 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """A task count for stages that Spark cannot size by itself: enough to use every core.
+
+    A cluster may have yet to acquire its executors, so there it is never below the shuffle setting.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, set those of the options that the session leaves unset."""

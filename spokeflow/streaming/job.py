@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spokeflow.session import defaults
+from spokeflow.session import defaults, parallelism
 from spokeflow.sources.batches import BatchTable, KeyedTable
 
 # State is kept without a time limit, so it belongs on disk rather than on the executors' heap.
@@ -34,7 +34,9 @@ class StreamJob:
         writer.option("checkpointLocation", f"{self.path}/checkpoint")
         if trigger:
             writer.trigger(**trigger)
-        with defaults(self.rows.sparkSession, _STATE_STORE):
+        spark = self.rows.sparkSession
+        partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+        with defaults(spark, _STATE_STORE | partitions):
             return writer.start()
 
     def drain(self) -> DataFrame:
