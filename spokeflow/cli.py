@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import importlib
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -14,10 +15,9 @@ from spokeflow.plans.end_to_end import run_all
 from spokeflow.plans.enrichment import enrich
 from spokeflow.plans.forecasting import Recipe, forecast_from_export
 from spokeflow.plans.layout import MODEL, SERIES_CSV
-from spokeflow.plans.serving import MapTables, publish_series
+from spokeflow.plans.serving import MapTables
 from spokeflow.session import get_session
 from spokeflow.settings import CITY_TZ, TEST_FROM, ZONE_COUNT
-from spokeflow.sources.series_csv import read_series_csv
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -26,7 +26,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build stations, zones and the series export from the clean tables."""
+    """Build stations, zones, the series and its CSV export from the clean tables."""
     enrich(spark, args.data, args.zones, tz=args.tz, single_file=args.single_file)
 
 
@@ -40,9 +40,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     run_all(spark, args.raw, args.data, _recipe(args), args.zones, args.tz)
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the series export as the table that snapshot lookups read."""
-    publish_series(read_series_csv(spark, f"{args.data}/{SERIES_CSV}"), args.data)
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on the input tables in DATA, and store its result as Parquet."""
+    module, _, name = args.name.partition(".")
+    query = getattr(importlib.import_module(f"spokeflow.queries.{module}"), name)
+    query(spark, args.data).write.parquet(args.output)
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,7 +80,8 @@ def _parser() -> argparse.ArgumentParser:
         if reads_raw:
             sub.add_argument("raw", metavar="RAW", help="the folder of raw CSV feeds")
         sub.add_argument("data", metavar="DATA", help="the folder of stored tables")
-        sub.add_argument("--tz", default=CITY_TZ, help="the city's time zone")
+        if run not in (_learn, _query):
+            sub.add_argument("--tz", default=CITY_TZ, help="the city's time zone")
         sub.set_defaults(run=run)
         return sub
 
@@ -87,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
 
     cleaning, enriching, learning = command(_clean, True), command(_enrich), command(_learn)
     running = command(_run, True)
-    command(_publish)
+    querying = command(_query)
+    querying.add_argument("name", help="module and function, such as flows.zone_series")
+    querying.add_argument("output", help="a folder that does not exist yet")
     command(_lookup).add_argument("what", help="'stations', 'zones' or an ISO time with offset")
 
     switch(cleaning, "--allow-fractions", "accept ride times with fractions of a second")

@@ -8,7 +8,8 @@ from spokeflow.operators.flows import zone_hourly_flows
 from spokeflow.operators.series import zone_series
 from spokeflow.operators.stations import station_dimension
 from spokeflow.operators.zoning import assign_zones, fit_zones
-from spokeflow.plans.layout import SERIES_CSV, STATIONS, TRIPS, WEATHER, ZONES, read_stored
+from spokeflow.plans.layout import SERIES, SERIES_CSV, STATIONS, TRIPS, WEATHER, ZONES, read_stored
+from spokeflow.plans.serving import publish_series
 from spokeflow.settings import CITY_TZ, SEED, ZONE_COUNT
 from spokeflow.sources.scratch import materialize
 from spokeflow.sources.series_csv import export_series_csv
@@ -25,7 +26,7 @@ def enrich(
     tz: str = CITY_TZ,
     single_file: bool = False,
 ) -> int:
-    """Overwrite the stations, zones and series export of a data folder; gives the series' rows.
+    """Overwrite a data folder's stations, zones, series and its export; gives the series' rows.
 
     Each step reads what the one before has stored, so all outputs share one set of zones.
     """
@@ -34,7 +35,8 @@ def enrich(
     zones = store(fit_zones(found, zone_count, seed), data_root, ZONES)
     stations = store(assign_zones(found, zones), data_root, STATIONS)
 
-    series = zone_series(zone_hourly_flows(trips, stations), weather, zones)
+    publish_series(zone_series(zone_hourly_flows(trips, stations), weather, zones), data_root)
+    series = read_stored(spark, data_root, SERIES)
     row_count = export_series_csv(series, f"{data_root}/{SERIES_CSV}", single_file, tz)
     log.info("exported %d series rows", row_count)
     return row_count

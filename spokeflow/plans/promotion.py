@@ -1,7 +1,7 @@
 """Watching the forecaster in service, and replacing it only with a better one."""
 
 from dataclasses import astuple, dataclass, replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,34 +90,33 @@ class ModelRegistry:
         start, end = month_bounds(year, month)
         known, _ = time_split(rows, end)
         _, arrived = time_split(known, start)
-        champion = last and last.champion
-        if champion:
-            arrived = self._model(champion).predict(arrived)
-        row_count, latest, error = arrived.agg(
-            F.count("*"), F.unix_seconds(F.max("time")), rmse("prediction" if champion else "NULL")
-        ).first()
-
-        check = MonthlyCheck(year * 100 + month, row_count, "waiting", champion, error)
-        if champion:
-            expected = last.expected_rmse
+        row_count, latest = arrived.agg(F.count("*"), F.unix_seconds(F.max("time"))).first()
+        check = MonthlyCheck(year * 100 + month, row_count, "waiting")
+
+        if last is not None and last.champion is not None:
+            error = self._rmse(last.champion, arrived)
             check = replace(
-                check, action="kept", champion=champion, expected_rmse=min(error, expected)
+                check,
+                action="kept",
+                served_by=last.champion,
+                served_rmse=error,
+                champion=last.champion,
+                expected_rmse=min(error, last.expected_rmse),
             )
-            if error <= expected * (1 + self._tolerance):
+            if error <= last.expected_rmse * (1 + self._tolerance):
                 return check
-        holdout_from = max(latest - self._holdout.total_seconds() + 1, start.timestamp())
-        return self._challenge(check, known, F.unix_seconds("time") >= holdout_from)
 
-    def _challenge(self, check: MonthlyCheck, known: DataFrame, is_held_out) -> MonthlyCheck:
-        challenger = train_forecaster(known.where(~is_held_out), settings=self._settings)
+        holdout_from = max(start, datetime.fromtimestamp(latest + 1, UTC) - self._holdout)
+        return self._challenge(check, *time_split(known, holdout_from))
+
+    def _challenge(self, check: MonthlyCheck, train: DataFrame, holdout: DataFrame) -> MonthlyCheck:
+        challenger = train_forecaster(train, settings=self._settings)
         if challenger is None:
             return check
         save_forecaster(challenger, f"{self._path}/models/{check.month}")
 
-        def holdout_rmse(name: int) -> float:
-            return self._model(name).predict(known.where(is_held_out)).agg(rmse()).first()[0]
-
-        new, old = holdout_rmse(check.month), check.champion and holdout_rmse(check.champion)
+        new = self._rmse(check.month, holdout)
+        old = None if check.champion is None else self._rmse(check.champion, holdout)
         check = replace(check, champion_holdout_rmse=old, challenger_holdout_rmse=new)
         if old is not None and new >= old:
             # The data got harder rather than the model worse, so this error is the new normal.
@@ -125,9 +124,12 @@ class ModelRegistry:
         action = "first_model" if old is None else "promoted"
         return replace(check, action=action, champion=check.month, expected_rmse=new)
 
+    def _rmse(self, name: int, rows: DataFrame) -> float:
+        return self._model(name).predict(rows).agg(rmse()).first()[0]
+
     def _last_check(self) -> MonthlyCheck | None:
         row = self.checks.read(self.checks.batches[-1:]).first()
-        return row and MonthlyCheck(*row)
+        return None if row is None else MonthlyCheck(*row)
 
     def _model(self, name: int) -> TreeModel:
         if name not in self._models:

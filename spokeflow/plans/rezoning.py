@@ -1,6 +1,7 @@
 """Zones that follow the stations over time while keeping their ids."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokeflow.operators import flows, zoning
 from spokeflow.operators.rides import clean_trips
@@ -70,8 +71,12 @@ class StableZones:
         return zone_series(self.zone_flows.read(), weather, zones)
 
     def _rezone(self, delivery: int, previous: list[int], seen: DataFrame) -> None:
-        unseen = self.stations.read(previous).drop("zone_id").join(seen, "station_id", "left_anti")
-        stations = materialize(seen.unionByName(unseen))
+        rivals = seen.selectExpr("*", "1 AS recency").union(
+            self.stations.read(previous).selectExpr(*seen.columns, "0")
+        )
+        latest = F.expr("max_by(struct(station_name, station_lat, station_lng), recency) AS latest")
+        stations = rivals.groupBy("station_id").agg(latest).select("station_id", "latest.*")
+        stations = materialize(stations)
         zones = self.zones.read(previous)
         zones = zoning.follow_stations(stations, zones, self._zone_count, self._refit_gain)
         self.zones.append(delivery, zones)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import flows, quality, rebalancing, routes, series
 from spokeflow.plans.enrichment import enrich
-from spokeflow.plans.layout import SERIES_CSV, TRIPS, WEATHER
+from spokeflow.plans.layout import SERIES, TRIPS, WEATHER, read_stored
 from spokeflow.queries.rides import (
     KEPT_RIDES_SQL,
     clean_trips,
@@ -22,7 +22,6 @@ from spokeflow.queries.weather import CLEAN_WEATHER_SQL, clean_weather
 from spokeflow.session import concurrently
 from spokeflow.sources.dataset import load
 from spokeflow.sources.scratch import materialize, new_folder
-from spokeflow.sources.series_csv import read_series_csv
 from spokeflow.sources.tables import store, write_table
 
 
@@ -96,7 +95,7 @@ ZONE_SERIES_DENSE_SQL = f"""
 
 
 def enrich_zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean tables, run the enrichment job on them, and read its series export."""
+    """Store the clean tables, run the enrichment job on them, and read the series back."""
     root = new_folder(spark, "enrichment")
     concurrently(
         spark,
@@ -106,7 +105,7 @@ def enrich_zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     enrich(spark, root)
-    return read_series_csv(spark, f"{root}/{SERIES_CSV}")
+    return read_stored(spark, root, SERIES).drop("month")
 
 
 def zone_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

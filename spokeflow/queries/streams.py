@@ -10,12 +10,12 @@ from spokeflow.queries.forecasts import saved_model
 from spokeflow.queries.rides import KEPT_RIDES_SQL
 from spokeflow.queries.stations import assign_zones
 from spokeflow.queries.weather import CLEAN_WEATHER_SQL
-from spokeflow.sources import feeds
+from spokeflow.sources import feeds, folders
 from spokeflow.sources.dataset import load
 from spokeflow.sources.schemas import RIDE_COLUMNS, RIDE_TIMES, ROUTE, WEATHER_VALUES
-from spokeflow.sources.scratch import new_folder
+from spokeflow.sources.scratch import new_folder, split_into_folders
 from spokeflow.streaming import demand, forecasts, rides
-from spokeflow.streaming.replay import files_per_batch, replay, replay_in_order
+from spokeflow.streaming.replay import BATCHES, Inbox, replay
 
 
 def _ride_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -23,10 +23,12 @@ def _ride_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def stream_clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean ride table, appended to batch by batch as ride files are found."""
-    inbox = restore_feeds(spark, data_dir, TRIPS)
-    fields = feeds.watch_trip_files(spark, inbox, maxFilesPerTrigger=files_per_batch(spark, inbox))
-    return rides.clean_files(fields, new_folder(spark, "stream")).drain()
+    """The clean ride table, appended to as folders of ride files arrive."""
+    staged = f"{restore_feeds(spark, data_dir, TRIPS)}/{TRIPS}"
+    waiting = [f"{staged}/{name}" for name in folders.children(spark, staged) if "=" in name]
+    inbox = Inbox(spark)
+    job = rides.clean_files(feeds.watch_trip_files(spark, inbox.path), new_folder(spark, "stream"))
+    return inbox.feed(job, (waiting[first::BATCHES] for first in range(BATCHES)))
 
 
 STREAM_CLEAN_TRIP_FILES_SQL = CLEAN_TRIP_FILES_SQL
@@ -53,15 +55,11 @@ STREAM_DISTINCT_RIDES_SQL = "SELECT DISTINCT * EXCLUDE (delivery) FROM trips"
 
 def stream_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, how many rides came in time and how many after their hour had closed."""
-    trips, deliveries = replay_in_order(load(spark, data_dir, "trips"), F.col("delivery"))
-    splitter = rides.LateRideSplitter(trips, new_folder(spark, "stream"))
-    running = splitter.job.start()
-    try:
-        for _ in deliveries:
-            running.processAllAvailable()
-    finally:
-        running.stop()
-    return splitter.summary()
+    trips, inbox = load(spark, data_dir, "trips"), Inbox(spark)
+    arriving = spark.readStream.schema(trips.schema).parquet(inbox.path, recursiveFileLookup=True)
+    job = rides.LateRideSplitter(arriving, new_folder(spark, "stream")).job
+    deliveries = split_into_folders(trips, F.col("delivery"))
+    return inbox.feed(job, ([folder] for folder in deliveries.values()))
 
 
 STREAM_LATE_RIDES_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Level n has cells 2^n wide. Positions lie within [-1, 1], so the top level is a single cell.
-_FINEST_LEVEL, _TOP_LEVEL = -30, 3
+_FINEST_LEVEL, _TOP_LEVEL = -44, 3
 _SLACK = "1e-14"
 _SALTS = 8
 

@@ -40,8 +40,9 @@ class Timeline:
         step = "(double(unix_micros(max(time))) - unix_micros(min(time))) / count(*) AS step"
         sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS length"), F.expr(step))
         densest = sizes.where(f"length > {limit}").orderBy("step").first()
-        span = densest and max(1, math.ceil(limit * min(densest.step, MICROS_PER_HOUR)))
-        return cls(rows, tuple(keys), span)
+        if densest is None:
+            return cls(rows, tuple(keys), None)
+        return cls(rows, tuple(keys), max(1, math.ceil(limit * min(densest.step, MICROS_PER_HOUR))))
 
     def look_back(self, reach: int, columns: WindowColumns) -> Timeline:
         """Add window columns that depend on a row and at most `reach` rows before it."""

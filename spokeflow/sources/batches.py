@@ -14,6 +14,7 @@ from pyspark.sql.types import BooleanType, StructType
 from spokeflow.sources import folders
 from spokeflow.sources.schemas import INT, layout
 from spokeflow.sources.scratch import materialize_for_join
+from spokeflow.sources.tables import write_parquet
 
 
 class BatchTable:
@@ -28,7 +29,7 @@ class BatchTable:
         """Add a batch unless it is there already, replacing what a stopped attempt left."""
         if batch in self.batches:
             return
-        rows.selectExpr(*self.schema.names).write.parquet(self._folder(batch), mode="overwrite")
+        write_parquet(rows.selectExpr(*self.schema.names), self._folder(batch))
         folders.mark(self.spark, f"{self.path}/_finished/{len(self.batches):09d}_{batch}")
         self.batches.append(batch)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spokeflow.session import is_local
 from spokeflow.settings import BROADCAST_BYTES
 from spokeflow.sources import folders
+from spokeflow.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ROW_OVERHEAD_BYTES = 32
@@ -55,7 +56,7 @@ def materialize_for_join(rows: DataFrame) -> tuple[DataFrame, str]:
 def as_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage through Parquet, which also gives the planner the rows' true size."""
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -66,7 +67,7 @@ def split_into_folders(rows: DataFrame, part: Column) -> dict[int, str]:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "parts")
-    rows.withColumn("part", part).write.partitionBy("part").parquet(path)
+    write_parquet(rows.withColumn("part", part), path, ["part"])
     names = [name for name in folders.children(spark, path) if name.startswith("part=")]
     return dict(sorted((int(name.removeprefix("part=")), f"{path}/{name}") for name in names))
 

@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spokeflow.session import defaults
+
+# Spark's default encoding of instants has no statistics, so time filters could skip nothing.
+_PARQUET = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Overwrite a folder with the rows, partitioned as they are."""
+    with defaults(rows.sparkSession, _PARQUET):
+        rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
 
 def read_table(
     spark: SparkSession, root: str, name: str, schema: StructType | str | None = None
@@ -33,14 +44,13 @@ def write_table(
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write
-    writer.parquet(f"{root}/{name}", mode="overwrite", partitionBy=list(partition_by))
+    write_parquet(rows.observe(written, F.count("*").alias("rows")), f"{root}/{name}", partition_by)
     return written.get["rows"]
 
 
 def store(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Overwrite a table and return it as stored."""
-    rows.write.parquet(f"{root}/{name}", mode="overwrite")
+    write_parquet(rows, f"{root}/{name}")
     return read_table(rows.sparkSession, root, name, rows.schema)
 
 

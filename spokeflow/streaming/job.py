@@ -39,9 +39,13 @@ class StreamJob:
         with defaults(spark, _STATE_STORE | partitions):
             return writer.start()
 
-    def drain(self) -> DataFrame:
-        """Process all input that has arrived, stop, and return the stored result."""
+    def catch_up(self) -> None:
+        """Process all input that has arrived, and stop."""
         self.start(availableNow=True).awaitTermination()
+
+    def drain(self) -> DataFrame:
+        """Catch up, and return the stored result."""
+        self.catch_up()
         return self.result()
 
 

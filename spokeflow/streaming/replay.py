@@ -1,41 +1,40 @@
 """Feeding stored history to a streaming job, to fill its tables before it goes live."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.sources import folders
-from spokeflow.sources.scratch import new_folder, split_into_folders
+from spokeflow.sources.scratch import new_folder
+from spokeflow.sources.tables import write_parquet
+from spokeflow.streaming.job import StreamJob
 
-_BATCHES = 3
+BATCHES = 3
 
 
-def files_per_batch(spark: SparkSession, path: str, batches: int = _BATCHES) -> int:
-    """The `maxFilesPerTrigger` that takes the files under a folder in that many batches."""
-    files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    return max(1, math.ceil(len(files) / batches))
-
-
-def replay(table: DataFrame, batches: int = _BATCHES) -> DataFrame:
+def replay(table: DataFrame, batches: int = BATCHES) -> DataFrame:
     """All rows of a table as a stream of that many batches, in no particular order."""
     spark = table.sparkSession
     path = new_folder(spark, "replay")
-    table.withColumn("part", F.pmod(F.hash("*"), batches)).write.partitionBy("part").parquet(path)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(spark, path, batches))
+    write_parquet(table.withColumn("part", F.pmod(F.hash("*"), batches)), path, ["part"])
+    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    reader = spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
     return reader.schema(table.schema).parquet(path, recursiveFileLookup=True)
 
 
-def replay_in_order(table: DataFrame, part: Column) -> tuple[DataFrame, Iterator[int]]:
-    """An empty stream, and an iterator that lands the table's next part in it at each step."""
-    spark = table.sparkSession
-    inbox = new_folder(spark, "inbox")
-    folders.create(spark, inbox)
+class Inbox:
+    """A new, empty folder for a stream to watch, into which staged folders land in order."""
 
-    def land() -> Iterator[int]:
-        for key, folder in split_into_folders(table, part).items():
-            folders.move(spark, folder, f"{inbox}/{key}")
-            yield key
+    def __init__(self, spark: SparkSession):
+        self._spark, self.path = spark, new_folder(spark, "inbox")
+        folders.create(spark, self.path)
 
-    return spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True), land()
+    def feed(self, job: StreamJob, arrivals: Iterable[Sequence[str]]) -> DataFrame:
+        """Move each arrival's folders in and let the job catch up; gives its final result."""
+        for number, staged in enumerate(arrivals):
+            for place, folder in enumerate(staged):
+                folders.move(self._spark, folder, f"{self.path}/{number}-{place}")
+            job.catch_up()
+        return job.result()

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Many short queries spend more time in the optimising compiler than they win back.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Half-hour offsets and a half-hour clock change expose any reliance on this setting.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",

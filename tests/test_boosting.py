@@ -47,6 +47,11 @@ def test_stages_reduce_the_error_and_a_saved_model_predicts_the_same(spark, rows
     assert tuples(load_forecaster(spark, str(tmp_path)).predict(rows)) == tuples(long.predict(rows))
 
 
+def test_a_single_row_gives_a_constant_model(rows):
+    model = train_forecaster(rows.where("x = 2 AND y = 0"), INPUTS, Boosting(8, 3, 0.2))
+    assert set(tuples(model.predict(rows), "prediction")) == {(4.0,)}
+
+
 def test_a_test_label_changes_no_prediction_up_to_its_time(spark, tmp_path):
     labels = np.random.default_rng(0).integers(-9, 10, 24 * 16).tolist()
     changed_at = utc("2023-10-01 20:00")

@@ -1,15 +1,37 @@
 """Trained forecasts, judged on held-out data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from spokeflow.queries import forecasts
+from spokeflow.queries import files, flows, forecasts
 from spokeflow.queries.features import CAUSAL_TRAINING_ROWS_SQL, WEATHER_CODES_SQL
 from spokeflow.queries.rides import KEPT_RIDES_SQL
 from tests.support import rmse, sql_frame, to_pandas
 
 KEY = ["zone_id", "time"]
+TRAINING_QUERIES = [
+    forecasts.forecast_net_demand,
+    files.raw_files_to_forecast,
+    forecasts.forecast_causal,
+    forecasts.forecast_with_weather,
+    forecasts.forecast_backtest,
+    forecasts.forecast_tuning,
+    forecasts.forecast_intervals,
+    forecasts.retrain_and_promote,
+    forecasts.station_demand_forecast,
+]
+
+
+@pytest.fixture(scope="module")
+def trained(spark, city):
+    """Looks up the result of a training query. They run side by side, as each waits a lot."""
+    pool = ThreadPoolExecutor(3)
+    running = {query: pool.submit(query, spark.newSession(), city) for query in TRAINING_QUERIES}
+    yield lambda query: to_pandas(running[query].result())
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
@@ -30,21 +52,21 @@ def error_against_the_mean(found: pd.DataFrame, train: pd.DataFrame) -> float:
     return rmse(found["label"] - found["prediction"]) / rmse(found["label"] - train["label"].mean())
 
 
-def test_the_full_size_model_recovers_a_label_that_its_features_contain(spark, city, rows):
+def test_the_full_size_model_recovers_a_label_that_its_features_contain(trained, rows):
     train, test = splits(rows)
-    found = to_pandas(forecasts.forecast_net_demand(spark, city))
+    found = trained(forecasts.forecast_net_demand)
     assert_covers(found, test)
     assert error_against_the_mean(found, train) < 0.4
 
 
-def test_causal_forecast_beats_the_mean(spark, city, rows):
+def test_causal_forecast_beats_the_mean(trained, rows):
     train, test = splits(rows)
-    found = to_pandas(forecasts.forecast_causal(spark, city))
+    found = trained(forecasts.forecast_causal)
     assert_covers(found, test)
     assert error_against_the_mean(found, train) < 0.85
 
 
-def test_weather_forecast_uses_only_rows_with_weather(spark, city):
+def test_weather_forecast_uses_only_rows_with_weather(trained, city):
     train, test = splits(
         sql_frame(
             city,
@@ -54,14 +76,14 @@ def test_weather_forecast_uses_only_rows_with_weather(spark, city):
                 WHERE isfinite(temp + visibility + wind_speed)""",
         )
     )
-    found = to_pandas(forecasts.forecast_with_weather(spark, city))
+    found = trained(forecasts.forecast_with_weather)
     assert_covers(found, test, "weather_main_index")
     assert error_against_the_mean(found, train) < 0.85
 
 
-def test_backtest_trains_on_everything_before_each_month(spark, city, rows):
+def test_backtest_trains_on_everything_before_each_month(trained, rows):
     month = rows["time"].dt.strftime("%Y-%m")
-    found = to_pandas(forecasts.forecast_backtest(spark, city))
+    found = trained(forecasts.forecast_backtest)
     assert list(found["test_month"]) == sorted(set(month[month >= "2023-10"]))
     for trial in found.itertuples():
         train, test = rows[month < trial.test_month], rows[month == trial.test_month]
@@ -71,10 +93,10 @@ def test_backtest_trains_on_everything_before_each_month(spark, city, rows):
         assert trial.model_rmse < 0.85 * trial.mean_rmse
 
 
-def test_tuning_picks_the_lowest_validation_error(spark, city, rows):
+def test_tuning_picks_the_lowest_validation_error(trained, rows):
     train, _ = splits(rows)
     fit, validation = (part for _, part in train.groupby(train["time"] >= forecasts.VALIDATE_FROM))
-    found = to_pandas(forecasts.forecast_tuning(spark, city)).sort_values("rmse")
+    found = trained(forecasts.forecast_tuning).sort_values("rmse")
     mean_rmse = rmse(validation["label"] - fit["label"].mean())
 
     assert list(found["chosen"]) == [True] + [False] * 5
@@ -83,9 +105,9 @@ def test_tuning_picks_the_lowest_validation_error(spark, city, rows):
     assert found["rmse"].min() < 0.85 * mean_rmse
 
 
-def test_intervals_hold_four_labels_in_five_and_beat_a_fixed_range(spark, city, rows):
+def test_intervals_hold_four_labels_in_five_and_beat_a_fixed_range(trained, rows):
     train, test = splits(rows)
-    found = to_pandas(forecasts.forecast_intervals(spark, city))
+    found = trained(forecasts.forecast_intervals)
     label = found["label"]
 
     def penalty(low, high):
@@ -112,7 +134,7 @@ def test_zone_linear_models_solve_the_ridge_problem(spark, request, tables):
         np.testing.assert_allclose(found.loc[zone_id], [len(zone), *weights, error], atol=1e-7)
 
 
-def test_station_forecast_beats_last_week(spark, city):
+def test_station_forecast_beats_last_week(trained, city):
     daily = sql_frame(
         city,
         f"""SELECT start_station_id, started_at::DATE, count(*) FROM ({KEPT_RIDES_SQL})
@@ -121,7 +143,7 @@ def test_station_forecast_beats_last_week(spark, city):
     counts = {(station, day): n for station, day, n in daily.itertuples(index=False)}
     days = pd.date_range("2023-10-01", "2023-12-31").date
     known = {station for station, day in counts if day < days[0]}
-    found = to_pandas(forecasts.station_demand_forecast(spark, city))
+    found = trained(forecasts.station_demand_forecast)
     keys = list(zip(found["station_id"], found["day"]))
 
     assert sorted(keys) == sorted((station, day) for station in known for day in days)
@@ -129,3 +151,32 @@ def test_station_forecast_beats_last_week(spark, city):
     assert found["prediction"].between(0, 1e9).all()
     last_week = [counts.get((station, day - pd.Timedelta(days=7)), 0) for station, day in keys]
     assert rmse(found["demand"] - found["prediction"]) < 0.88 * rmse(found["demand"] - last_week)
+
+
+def test_the_city_forecast_from_raw_files_has_the_true_totals(trained, city):
+    from_files = f"""
+        CREATE TABLE lines AS {files.READ_TRIP_FILES_SQL};
+        CREATE TABLE readings AS {files.READ_WEATHER_FILES_SQL};
+        CREATE OR REPLACE VIEW weather_obs AS FROM readings;
+        CREATE OR REPLACE VIEW trips AS SELECT * REPLACE (
+            timezone('America/New_York', started_at) AS started_at,
+            timezone('America/New_York', ended_at) AS ended_at) FROM lines;"""
+    expected = sql_frame(
+        city,
+        f"""{from_files}
+            SELECT time, sum(demand)::BIGINT, sum(supply)::BIGINT, sum(demand - supply)::BIGINT
+            FROM ({flows.ZONE_SERIES_SQL}) WHERE time >= '2023-10-01' GROUP BY 1 ORDER BY 1""",
+    )
+    found = trained(files.raw_files_to_forecast).sort_values("time")
+    assert found.drop(columns="prediction").values.tolist() == expected.values.tolist()
+    assert np.isfinite(found["prediction"]).all()
+
+
+def test_every_month_is_served_by_the_champion_of_the_month_before(trained, rows):
+    log = trained(forecasts.retrain_and_promote).set_index("month").sort_index()
+    months = rows["time"].dt.strftime("%Y%m").astype(int)
+    promoted = log[log["action"] == "promoted"]
+
+    assert log["row_count"].to_dict() == months.value_counts().to_dict()
+    np.testing.assert_array_equal(log["served_by"], log["champion"].shift())
+    assert (promoted["challenger_holdout_rmse"] < promoted["champion_holdout_rmse"]).all()

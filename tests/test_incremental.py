@@ -9,11 +9,13 @@ from spokeflow.plans.deliveries import CurrentRides, StationFlowCounts, StationH
 from spokeflow.plans.monthly import FeatureStore, MonthlyFlows
 from spokeflow.plans.promotion import ModelRegistry
 from spokeflow.plans.rezoning import StableZones
+from spokeflow.queries.flows import ZONE_SERIES_SQL
+from spokeflow.queries.maintenance import rezone_with_stable_ids
 from spokeflow.sources.batches import KeyedTable
 from spokeflow.sources.schemas import DELIVERED_RIDES, LONG, SERIES, TEXT, layout
 from spokeflow.sources.scratch import materialize
 from spokeflow.sources.tables import small_table
-from tests.support import frame, ride, tuples, utc, zone_rows
+from tests.support import assert_same_rows, frame, ride, run_sql, tuples, utc, zone_rows
 
 
 @pytest.fixture
@@ -157,6 +159,13 @@ def test_zones_keep_their_ids_and_a_moved_station_takes_its_past_along(
     assert tuples(zones.zone_flows.read()) == tuples(rebuilt)
 
 
+def test_rezoning_never_loses_or_doubles_a_ride(spark, awkward):
+    found = flows.total_flows(rezone_with_stable_ids(spark, awkward), "time")
+    totals = f"""SELECT time, sum(demand)::BIGINT AS demand, sum(supply)::BIGINT AS supply
+                 FROM ({ZONE_SERIES_SQL}) GROUP BY time"""
+    assert_same_rows(found.toArrow(), run_sql(awkward, totals))
+
+
 def test_a_model_is_replaced_only_when_it_worsens_and_is_beaten(spark, tmp_path, stop_before):
     def month(number: int, days: int, swing: int):
         noise = np.random.default_rng(number).integers(-1, 2, days * 24)

@@ -16,7 +16,7 @@ from spokeflow.plans import end_to_end
 from spokeflow.plans.cleaning import clean
 from spokeflow.plans.forecasting import Recipe
 from spokeflow.plans.layout import read_stored
-from spokeflow.plans.serving import MapTables
+from spokeflow.plans.serving import MapTables, publish_series
 from spokeflow.queries import flows
 from spokeflow.sources.archive import restore_files
 from spokeflow.sources.dataset import load
@@ -95,7 +95,6 @@ def test_the_command_line_goes_from_raw_files_to_lookups(spark, raw, tmp_path, c
     printed("clean", raw[0], root)
     printed("enrich", root, "--single-file")
     printed("learn", root, "--trees", "3", "--depth", "2")
-    printed("publish", root)
 
     assert len(list(tmp_path.glob("series_csv/*.csv"))) == 1
     assert load_forecaster(spark, f"{root}/model").nodes.select("tree_no").distinct().count() == 3
@@ -110,6 +109,18 @@ def test_the_command_line_goes_from_raw_files_to_lookups(spark, raw, tmp_path, c
     )
 
 
+def test_the_command_line_stores_a_ready_made_query(spark, awkward, tmp_path):
+    cli.main(["query", awkward, "rides.delivery_quality", f"{tmp_path}/out"])
+    assert read_table(spark, str(tmp_path), "out").count() == 3
+
+
+def test_published_times_have_statistics_to_skip_by(spark, awkward, tmp_path):
+    publish_series(load(spark, awkward, "zone_hours"), str(tmp_path))
+    (march,) = tmp_path.glob("series/month=202303/*.parquet")
+    time = pq.read_metadata(march).row_group(0).column(3)
+    assert (time.path_in_schema, time.statistics.min) == ("time", utc("2023-03-11"))
+
+
 def test_a_request_that_names_no_instant_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="ISO 8601"):
         MapTables(spark, str(tmp_path)).snapshot("2023-09-29T12:00:00")

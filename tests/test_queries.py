@@ -19,6 +19,7 @@ def _find_queries() -> dict[str, tuple]:
             signature = inspect.signature(function)
             if (
                 function.__module__ == module.__name__
+                and not name.startswith("_")
                 and list(signature.parameters) == ["spark", "data_dir"]
                 and signature.return_annotation.__name__ == "DataFrame"
             ):
