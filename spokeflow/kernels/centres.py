@@ -1,10 +1,21 @@
-"""Starting centres for k-means, chosen from a few weighted candidates."""
+"""The array work of k-means: nearest centres for a batch, and seeds from a few candidates."""
 
 import numpy as np
 
 _ATTEMPTS = 8
 _TRIALS_PER_SEED = 8
 _POLISH_STEPS = 8
+_ROWS_PER_STEP = 512
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's squared distance to its nearest centre, and the first such centre's number."""
+    distance, number = np.empty(len(points)), np.empty(len(points), dtype=np.int32)
+    for start in range(0, len(points), _ROWS_PER_STEP):
+        rows = slice(start, start + _ROWS_PER_STEP)
+        squared = _squared(points[rows], centres)
+        distance[rows], number[rows] = squared.min(axis=1), squared.argmin(axis=1)
+    return distance, number
 
 
 def choose_seeds(candidates: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -18,7 +29,7 @@ def choose_seeds(candidates: np.ndarray, weights: np.ndarray, count: int, seed:
     attempts = (
         _polish(points, weights, _draw(points, weights, count, random)) for _ in range(_ATTEMPTS)
     )
-    return min(attempts, key=lambda seeds: weights @ _squared(points, seeds).min(axis=1)) * scale
+    return min(attempts, key=lambda seeds: weights @ nearest(points, seeds)[0]) * scale
 
 
 def _squared(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -27,20 +38,20 @@ def _squared(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _draw(points, weights, count: int, random: np.random.Generator) -> np.ndarray:
     chosen, odds = [], weights
-    nearest = np.full(len(points), np.inf)
+    closest = np.full(len(points), np.inf)
     while len(chosen) < count and odds.sum() > 0:
         trials = random.choice(len(points), _TRIALS_PER_SEED, p=odds / odds.sum())
-        outcomes = np.minimum(nearest[:, None], _squared(points, points[trials]))
+        outcomes = np.minimum(closest[:, None], _squared(points, points[trials]))
         best = np.argmin(weights @ outcomes)
         chosen.append(trials[best])
-        nearest = outcomes[:, best]
-        odds = weights * nearest
+        closest = outcomes[:, best]
+        odds = weights * closest
     return points[chosen]
 
 
 def _polish(points, weights, seeds: np.ndarray) -> np.ndarray:
     for _ in range(_POLISH_STEPS):
-        owner = _squared(points, seeds).argmin(axis=1)
+        _, owner = nearest(points, seeds)
         mass = np.bincount(owner, weights, len(seeds))
         moments = np.zeros_like(seeds)
         np.add.at(moments, owner, points * weights[:, None])

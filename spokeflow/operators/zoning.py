@@ -1,10 +1,12 @@
 """Zones: clusters of stations around a centre, by squared distance in raw degrees."""
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from spokeflow.operators.stations import POSITION
 from spokeflow.scaling import kmeans
@@ -48,9 +50,12 @@ def assign_zones(stations: DataFrame, zones: DataFrame) -> DataFrame:
     ids, centres = listed
     if not ids:
         return stations.withColumn("zone_id", F.lit(None).cast("bigint")).limit(0)
-    nearest = kmeans.nearest_centre(POSITION, centres)["centre"]
-    id_list = F.expr(f"array({', '.join(f'{zone_id}L' for zone_id in ids)})")
-    return stations.withColumn("zone_id", id_list[nearest])
+    table = json.dumps([dict(zip(ZONES.names, zone)) for zone in zip(ids, *centres.T.tolist())])
+    preferences = F.transform(
+        F.from_json(F.lit(table), ArrayType(ZONES)),
+        lambda zone: _preference(*(zone[name] for name in ZONES.names)),
+    )
+    return stations.withColumn("zone_id", F.array_min(preferences)["zone_id"])
 
 
 def station_zone_links(stations: DataFrame, zones: DataFrame) -> DataFrame:
@@ -90,6 +95,12 @@ def follow_stations(
     return small_table(zones.sparkSession, zip(range(count), *fit.centres.T.tolist()), ZONES)
 
 
+def _preference(zone_id: Column, lat: Column, lng: Column) -> Column:
+    """A value that is smallest for the zone to which a station belongs."""
+    north, east = F.col("station_lat") - lat, F.col("station_lng") - lng
+    return F.struct((north * north + east * east).alias("distance"), zone_id.alias("zone_id"))
+
+
 def _list_if_few(zones: DataFrame) -> tuple[list[int], np.ndarray] | None:
     """Ids and centres in id order, or None if there are too many to put in an expression."""
     limit = INLINE_CENTRES.of(zones.sparkSession)
@@ -116,8 +127,7 @@ def _assign_by_search(stations: DataFrame, zones: DataFrame) -> DataFrame:
         count=1,
         dimensions=2,
     )
-    north, east = F.expr("station_lat - zone_lat"), F.expr("station_lng - zone_lng")
-    nearest = F.min_by("zone_id", F.struct(north * north + east * east, "zone_id"))
+    nearest = F.min(_preference(*map(F.col, ZONES.names)))["zone_id"]
     return join_lookup(stations, pairs.groupBy(*POSITION).agg(nearest.alias("zone_id")), POSITION)
 
 

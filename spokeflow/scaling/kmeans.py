@@ -5,15 +5,15 @@ partitioned. Here every random choice is a hash of the point, and each pass over
 one aggregation that returns a row per centre.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.kernels.seeding import choose_seeds
+from spokeflow.kernels.centres import choose_seeds, nearest
 from spokeflow.sources.scratch import materialize
 
 # Seed candidates drawn per centre: first uniformly, then twice by squared distance.
@@ -37,22 +37,23 @@ class Clustering:
 
 def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     """The squared `distance` and the `centre` number of the nearest centre; the first on a tie."""
-    distance = " + ".join(
-        f"({name} - c[{axis}]) * ({name} - c[{axis}])" for axis, name in enumerate(columns)
-    )
-    listed = f"from_json('{json.dumps(centres.tolist())}', 'array<array<double>>')"
-    scored = f"(c, i) -> named_struct('distance', {distance}, 'centre', i)"
-    return F.expr(f"array_min(transform({listed}, {scored}))")
+
+    @F.pandas_udf("distance double, centre int")
+    def find(points: pd.DataFrame) -> pd.DataFrame:
+        distance, number = nearest(points.to_numpy(np.float64), centres)
+        return pd.DataFrame({"distance": distance, "centre": number})
+
+    return find(F.expr(f"struct({', '.join(columns)})"))
 
 
 def measure(
     points: DataFrame, columns: Sequence[str], centre_sets: Sequence[np.ndarray]
 ) -> list[Clustering]:
     """Assign the points to each of several sets of centres, in a single pass."""
-    nearest = F.array(*(nearest_centre(columns, centres) for centres in centre_sets))
+    per_set = F.array(*(nearest_centre(columns, centres) for centres in centre_sets))
     mean = f"array({', '.join(f'avg({name})' for name in columns)})"
     totals = (
-        points.select("*", F.posexplode(nearest).alias("_set", "_nearest"))
+        points.select("*", F.posexplode(per_set).alias("_set", "_nearest"))
         .groupBy("_set", "_nearest.centre")
         .agg(F.count("*"), F.sum("_nearest.distance"), F.expr(mean))
     )
