@@ -7,6 +7,9 @@ _TRIALS_PER_SEED = 8
 _POLISH_STEPS = 8
 _ROWS_PER_STEP = 512
 
+# Odds must add up to a finite number even when a wild coordinate's square does not.
+_FARTHEST = 1e250
+
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's squared distance to its nearest centre, and the first such centre's number."""
@@ -22,23 +25,20 @@ def choose_seeds(candidates: np.ndarray, weights: np.ndarray, count: int, seed:
     """The cheapest of several greedy k-means++ draws; all candidates if there are too few."""
     if len(candidates) <= count:
         return candidates
-    # Dividing by a power of two is exact, and keeps squares of wild coordinates finite.
-    scale = 2.0 ** (np.frexp(np.abs(candidates).max())[1] - 1)
-    points = candidates / scale
     random = np.random.default_rng(seed)
-    attempts = (
-        _polish(points, weights, _draw(points, weights, count, random)) for _ in range(_ATTEMPTS)
-    )
-    return min(attempts, key=lambda seeds: weights @ nearest(points, seeds)[0]) * scale
+    draws = (_draw(candidates, weights, count, random) for _ in range(_ATTEMPTS))
+    attempts = (_polish(candidates, weights, seeds) for seeds in draws)
+    return min(attempts, key=lambda seeds: weights @ nearest(candidates, seeds)[0])
 
 
 def _squared(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum(np.subtract.outer(*axis) ** 2 for axis in zip(points.T, centres.T))
+    with np.errstate(over="ignore"):
+        return sum(np.subtract.outer(*axis) ** 2 for axis in zip(points.T, centres.T))
 
 
 def _draw(points, weights, count: int, random: np.random.Generator) -> np.ndarray:
     chosen, odds = [], weights
-    closest = np.full(len(points), np.inf)
+    closest = np.full(len(points), _FARTHEST)
     while len(chosen) < count and odds.sum() > 0:
         trials = random.choice(len(points), _TRIALS_PER_SEED, p=odds / odds.sum())
         outcomes = np.minimum(closest[:, None], _squared(points, points[trials]))

@@ -67,13 +67,13 @@ def refine_zones(
     stations: DataFrame, zones: DataFrame, iterations: int = _ITERATIONS
 ) -> DataFrame:
     """Move existing centres to fit the stations, keeping their ids; adds `stations`, a count."""
-    points = materialize(stations.select(*POSITION))
     listed = _list_if_few(zones)
     if listed is None:
-        return _refine_by_search(points, zones, iterations)
+        return _refine_by_search(materialize(stations.select(*POSITION)), zones, iterations)
     ids, centres = listed
     rows = []
     if ids:
+        points = kmeans.weighted_points(stations, POSITION)
         (fit,) = kmeans.refine(points, POSITION, [centres], iterations)
         rows = zip(ids, *fit.centres.T.tolist(), fit.sizes.tolist())
     return small_table(zones.sparkSession, rows, layout(ZONES, stations=LONG))
@@ -82,7 +82,7 @@ def refine_zones(
 def follow_stations(
     stations: DataFrame, zones: DataFrame, count: int, least_gain: float, seed: int = SEED
 ) -> DataFrame:
-    """Adjust zones from `fit_zones` or an earlier call to the stored stations of today.
+    """Adjust zones from `fit_zones` or an earlier call to the stations of today.
 
     Zones keep their ids, and move only while that saves more than the share `least_gain` of
     their cost. If there were too few stations for `count` zones, the next ids are now filled.
@@ -90,8 +90,9 @@ def follow_stations(
     known = [row[1:] for row in zones.selectExpr(*ZONES.names).orderBy("zone_id").take(count)]
     if not known:
         return fit_zones(stations, count, seed)
-    centres = kmeans.extend(stations, POSITION, np.array(known), count - len(known), seed)
-    (fit,) = kmeans.refine(stations, POSITION, [centres], _ITERATIONS, least_gain)
+    points = kmeans.weighted_points(stations, POSITION)
+    centres = kmeans.extend(points, POSITION, np.array(known), count - len(known), seed)
+    (fit,) = kmeans.refine(points, POSITION, [centres], _ITERATIONS, least_gain)
     return small_table(zones.sparkSession, zip(range(count), *fit.centres.T.tolist()), ZONES)
 
 

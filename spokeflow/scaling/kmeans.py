@@ -35,6 +35,12 @@ class Clustering:
         return float(self.sizes @ np.square(self.means - self.centres).sum(axis=1))
 
 
+def weighted_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored distinct points of the rows, in a fixed order, each with its `weight` in rows."""
+    points = rows.groupBy(*columns).agg(F.count("*").alias("weight"))
+    return materialize(points.sortWithinPartitions(F.array(*columns)))
+
+
 def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     """The squared `distance` and the `centre` number of the nearest centre; the first on a tie."""
 
@@ -49,13 +55,13 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
 def measure(
     points: DataFrame, columns: Sequence[str], centre_sets: Sequence[np.ndarray]
 ) -> list[Clustering]:
-    """Assign the points to each of several sets of centres, in a single pass."""
+    """Assign weighted points to each of several sets of centres, in a single pass."""
     per_set = F.array(*(nearest_centre(columns, centres) for centres in centre_sets))
-    mean = f"array({', '.join(f'avg({name})' for name in columns)})"
+    mean = f"array({', '.join(f'sum(weight * {name}) / sum(weight)' for name in columns)})"
     totals = (
         points.select("*", F.posexplode(per_set).alias("_set", "_nearest"))
         .groupBy("_set", "_nearest.centre")
-        .agg(F.count("*"), F.sum("_nearest.distance"), F.expr(mean))
+        .agg(F.sum("weight"), F.expr("sum(weight * _nearest.distance)"), F.expr(mean))
     )
     sizes = [np.zeros(len(centres), dtype=np.int64) for centres in centre_sets]
     means = [centres.copy() for centres in centre_sets]
@@ -76,7 +82,7 @@ def refine(
     iterations: int = 20,
     tolerance: float = 0.0,
 ) -> list[Clustering]:
-    """Lloyd's iterations on stored points, until a move gains at most `tolerance` of the cost."""
+    """Lloyd's iterations on weighted points, until a move gains at most `tolerance` of the cost."""
     fits = measure(points, columns, centre_sets)
     for _ in range(iterations):
         moving = [at for at, fit in enumerate(fits) if fit.gain > tolerance * fit.cost]
@@ -99,9 +105,7 @@ def cluster(
 
     Seeding follows k-means|| (Bahmani et al., 2012). Few distinct points give fewer centres.
     """
-    position = F.expr(f"array({', '.join(columns)})")
-    points = rows.selectExpr(*columns).hint("rebalance", *columns).sortWithinPartitions(position)
-    points = materialize(points)
+    points = weighted_points(rows, columns)
     candidates = np.empty((0, len(columns)))
     for per_centre in _CANDIDATE_DRAWS:
         candidates = extend(points, columns, candidates, per_centre * max(counts), seed)
@@ -119,8 +123,8 @@ def extend(
     if extra <= 0:
         return centres
     luck = f"xxhash64({seed}, {len(centres)}, {', '.join(columns)})"
-    weight = nearest_centre(columns, centres)["distance"] if len(centres) else F.lit(1.0)
-    priority = weight / F.expr(f"-ln((shiftrightunsigned({luck}, 12) + 0.5D) / pow(2, 52))")
-    ranked = points.selectExpr(*columns).withColumn("_priority", priority)
+    distance = nearest_centre(columns, centres)["distance"] if len(centres) else F.lit(1.0)
+    chance = F.expr(f"weight / -ln((shiftrightunsigned({luck}, 12) + 0.5D) / pow(2, 52))")
+    ranked = points.select(*columns, (distance * chance).alias("_priority"))
     drawn = {row[:-1] for row in ranked.orderBy(F.desc("_priority")).take(extra) if row[-1] > 0}
     return np.vstack([centres, *sorted(drawn)])

@@ -64,7 +64,7 @@ def test_more_zones_cost_less(spark, city, points):
 
 def test_fit_ignores_row_order_and_finds_far_outliers(spark):
     town = np.random.default_rng(1).normal([40.7, -74], 0.02, (3_000, 2))
-    outliers = [[0, 0], [42.5, -74], [1e6, 5]]
+    outliers = [[0, 0], [42.5, -74], [1e6, 5], [1e200, 5]]
     stations = stations_at(spark, [*town, *outliers])
 
     zones = tuples(zoning.fit_zones(stations, count=8))
@@ -73,6 +73,11 @@ def test_fit_ignores_row_order_and_finds_far_outliers(spark):
     assert all(tuple(outlier) in [zone[1:] for zone in zones] for outlier in outliers)
 
 
+def test_piles_of_stations_do_not_crowd_each_other_out_of_the_seeds(spark):
+    piles = spark.range(60_000).selectExpr("double(id % 60) AS station_lat", "0D AS station_lng")
+    assert zoning.fit_zones(piles).count() == 50
+
+
 def test_few_positions_give_few_zones_exactly_on_them(spark):
     stations = stations_at(spark, [[40.7, -74.1]] * 49 + [[40.1, -73.3]] * 3)
     assert tuples(zoning.fit_zones(stations)) == [(0, 40.1, -73.3), (1, 40.7, -74.1)]
