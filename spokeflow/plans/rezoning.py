@@ -49,7 +49,7 @@ class StableZones:
         return self.zone_flows.batches
 
     def apply(self, delivery: int, rides: DataFrame) -> None:
-        """Take in a delivery's stations and rides. Deliveries must come in order."""
+        """Take in a delivery, or several under one number. Numbers must ascend."""
         if delivery in self.applied():
             return
         previous = self.applied()[-1:]
