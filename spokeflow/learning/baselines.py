@@ -84,12 +84,12 @@ def zone_linear_models(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
     One aggregation gives each zone's means and co-moments in both splits. The 3 x 3 normal
     equations and the test error then follow from those in closed form.
     """
-    terms = {"a": "lag_1", "b": "lag_24", "c": "lag_168", "y": "label"}
+    terms = {"hour": "lag_1", "day": "lag_24", "week": "lag_168", "y": "label"}
     pairs = list(combinations_with_replacement(terms, 2))
     statistics = [
         "count(*) AS n",
-        *(f"avg({column}) AS {term}" for term, column in terms.items()),
-        *(f"covar_pop({terms[p]}, {terms[q]}) * count(*) AS {p}{q}" for p, q in pairs),
+        *(f"avg({column}) AS mean_{term}" for term, column in terms.items()),
+        *(f"covar_pop({terms[p]}, {terms[q]}) * count(*) AS {p}_{q}" for p, q in pairs),
     ]
     by_split = rows.groupBy("zone_id", "split").agg(F.expr(f"struct({', '.join(statistics)}) AS s"))
     zones = by_split.groupBy("zone_id").agg(
@@ -97,22 +97,32 @@ def zone_linear_models(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
         F.expr("first(s) FILTER (WHERE split = 'test') AS test"),
     )
 
+    def without(term: str, later: Sequence[str]) -> dict[str, str]:
+        return {
+            f"{p}_{q}": f"{p}_{q} - {term}_{p} * {term}_{q} / {term}_{term}"
+            for p, q in combinations_with_replacement(later, 2)
+        }
+
     # Gaussian elimination needs no pivoting here: the penalty makes the matrix positive definite.
+    explained = "weight_1 * mean_hour + weight_24 * mean_day + weight_168 * mean_week"
+    steps = [
+        {f"{lag}_{lag}": f"{lag}_{lag} + {penalty}D" for lag in ("hour", "day", "week")},
+        without("hour", later=["day", "week", "y"]),
+        without("day", later=["week", "y"]),
+        {"weight_168": "week_y / week_week"},
+        {"weight_24": "(day_y - day_week * weight_168) / day_day"},
+        {"weight_1": "(hour_y - hour_day * weight_24 - hour_week * weight_168) / hour_hour"},
+        {"intercept": f"mean_y - ({explained})"},
+    ]
     solved = zones.where("train IS NOT NULL").select("zone_id", "test", "train.*")
-    for step in (
-        {f"{term}{term}": f"{term}{term} + {penalty}D" for term in "abc"},
-        {f"{p}{q}": f"{p}{q} - a{p} * a{q} / aa" for p, q in ("bb", "bc", "by", "cc", "cy")},
-        {"weight_168": "(cy - bc * `by` / bb) / (cc - bc * bc / bb)"},
-        {"weight_24": "(`by` - bc * weight_168) / bb"},
-        {"weight_1": "(ay - ab * weight_24 - ac * weight_168) / aa"},
-        {"intercept": "y - weight_1 * a - weight_24 * b - weight_168 * c"},
-    ):
+    for step in steps:
         solved = solved.withColumns({name: F.expr(value) for name, value in step.items()})
 
-    factor = {"a": "weight_1", "b": "weight_24", "c": "weight_168", "y": "-1"}
-    bias = " + ".join(["intercept", *(f"{factor[term]} * test.{term}" for term in terms)])
+    # The error is a linear form of the terms, so its mean and scatter follow from theirs.
+    factor = {"hour": "weight_1", "day": "weight_24", "week": "weight_168", "y": "-1"}
+    bias = " + ".join(["intercept", *(f"{factor[term]} * test.mean_{term}" for term in terms)])
     scatter = " + ".join(
-        f"{1 if p == q else 2} * {factor[p]} * {factor[q]} * test.{p}{q}" for p, q in pairs
+        f"{1 if p == q else 2} * {factor[p]} * {factor[q]} * test.{p}_{q}" for p, q in pairs
     )
     return solved.selectExpr(
         "zone_id",

@@ -111,12 +111,11 @@ def feature_importance(train: DataFrame, test: DataFrame, model: TreeModel) -> D
     if None in means.values():
         return small_table(spark, [], schema)
 
-    variants = ", ".join(["NULL", *map(repr, means)])
-    blanked = test.selectExpr("*", f"explode(array({variants})) AS blanked").selectExpr(
-        "label",
-        "blanked",
-        *(f"if(blanked = '{name}', {mean}D, {name}) AS {name}" for name, mean in means.items()),
+    # Each test row is scored once as it is, under a null, and once per blanked feature.
+    blanked = F.col("blanked")
+    variants = test.withColumn("blanked", F.explode(F.lit([None, *means]))).withColumns(
+        {name: F.when(blanked == name, mean).otherwise(F.col(name)) for name, mean in means.items()}
     )
-    errors = dict(model.predict(blanked).groupBy("blanked").agg(rmse()).collect())
+    errors = dict(model.predict(variants).groupBy("blanked").agg(rmse()).collect())
     report = ((name, mean, errors[None], errors[name]) for name, mean in means.items() if errors)
     return small_table(spark, report, schema)

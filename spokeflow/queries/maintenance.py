@@ -20,6 +20,7 @@ def upsert_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per ride, after merging the deliveries one at a time."""
     current = CurrentRides(spark, new_folder(spark, "rides"))
     catch_up(current, load(spark, data_dir, "trips"))
+    current.rides.compact()
     return current.rides.read()
 
 
@@ -35,6 +36,7 @@ def incremental_station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-hour counts kept right as deliveries add late rides and correct earlier ones."""
     flows = StationFlowCounts(spark, new_folder(spark, "flows"))
     catch_up(flows, load(spark, data_dir, "trips"))
+    flows.counts.compact()
     return flows.counts.read()
 
 
@@ -45,6 +47,7 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A versioned record of each station's name across the deliveries."""
     history = StationHistory(spark, new_folder(spark, "history"))
     catch_up(history, load(spark, data_dir, "trips"))
+    history.versions.compact()
     return history.versions.read()
 
 

@@ -2,7 +2,7 @@
 
 Each batch is written to a folder of its own and counts only once its marker file exists. A
 stopped write therefore leaves the table as it was, and a repeated batch is skipped. A table
-has one writer at a time.
+has one writer at a time; any other reader sees it as it was when opened.
 """
 
 from collections.abc import Callable, Sequence
@@ -46,8 +46,8 @@ class KeyedTable:
     """A table with one current row per key, changed by upserts and deletes.
 
     A batch stores only the rows that it changes, so its cost follows the change and not the
-    table. Every `snapshot_every` batches the current rows are written out whole, and reads
-    start from the newest snapshot.
+    table. Every `snapshot_every` batches it is compacted, and reads start from the newest such
+    snapshot.
     """
 
     def __init__(
@@ -74,7 +74,13 @@ class KeyedTable:
         marked = rows.selectExpr("*", f"{version} AS _version", f"{delete_when} AS _deleted")
         self._changes.append(batch, marked)
         if len(self.batches) - max(self._snapshots.batches, default=0) >= self._snapshot_every:
-            self._snapshots.append(len(self.batches), self._current(self._versions(None)))
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the current rows out whole, so that reading them is a plain scan."""
+        version = len(self.batches)
+        current = self.read().selectExpr("*", f"{version} AS _version", "false AS _deleted")
+        self._snapshots.append(version, current)
 
     def add(self, batch: int, amounts: DataFrame) -> None:
         """Add signed amounts to a table of counts, removing the keys whose counts all reach 0."""
@@ -100,16 +106,15 @@ class KeyedTable:
         `narrow` picks rows by their keys alone. It runs ahead of the shuffle that resolves
         versions, so looking up a few keys does not move the whole table.
         """
-        versions = self._versions(before)
-        return self._current(narrow(versions) if narrow else versions).drop("_version", "_deleted")
-
-    def _versions(self, before: int | None) -> DataFrame:
         version = len(self.batches) if before is None else self.batches.index(before)
         base = max((taken for taken in self._snapshots.batches if taken <= version), default=0)
-        later = self._changes.read(self.batches[base:version])
-        return later.unionByName(self._snapshots.read([base])) if base else later
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        ranked = versions.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where("_age = 1 AND NOT _deleted").drop("_age")
+        rows = self._changes.read(self.batches[base:version])
+        if base:
+            rows = rows.unionByName(self._snapshots.read([base]))
+        if narrow:
+            rows = narrow(rows)
+        if version > base:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first))
+            rows = rows.where("_age = 1 AND NOT _deleted")
+        return rows.drop("_version", "_deleted", "_age")

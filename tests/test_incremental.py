@@ -15,7 +15,7 @@ from spokeflow.sources.batches import KeyedTable
 from spokeflow.sources.schemas import DELIVERED_RIDES, LONG, SERIES, TEXT, layout
 from spokeflow.sources.scratch import materialize
 from spokeflow.sources.tables import small_table
-from tests.support import assert_same_rows, frame, ride, run_sql, tuples, utc, zone_rows
+from tests.support import assert_same_rows, frame, plan_of, ride, run_sql, tuples, utc, zone_rows
 
 
 @pytest.fixture
@@ -42,6 +42,10 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
     assert tuples(opened().read(before=1)) == [("a", 1), ("b", 1)]
     assert not any("changes/batch=0" in path for path in opened().read().inputFiles())
 
+    opened().compact()
+    assert tuples(opened().read()) == [("a", 8), ("b", 5), ("c", 2)]
+    assert "Exchange" not in plan_of(opened().read())
+
 
 def test_rides_merge_alike_in_any_order_and_survive_a_stop(spark, tmp_path, delivered, stop_before):
     august = [ride(), ride(ride_id="R2"), ride(ride_id=None), ride(ride_id=None)]
