@@ -1,13 +1,48 @@
 """Joining a large, skewed table to a lookup whose size is measured rather than assumed."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokeflow.sources.scratch import materialize_for_join
 
-_SALTS = 64
+
+@dataclass(frozen=True)
+class Lookup:
+    """Stored rows that are known to be within the broadcast limit (`small`) or beyond it."""
+
+    rows: DataFrame
+    small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Compute and measure the rows once, for any number of joins."""
+        stored, hint = materialize_for_join(rows)
+        return cls(stored, hint == "broadcast")
+
+    def renamed(self, *names: str) -> "Lookup":
+        """The same rows under other column names."""
+        return Lookup(self.rows.toDF(*names), self.small)
+
+    def join(
+        self,
+        facts: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        condition: Column | None = None,
+    ) -> DataFrame:
+        """An inner, left, semi or anti equi-join of the facts, with an optional further condition.
+
+        A small lookup is broadcast. With a larger one the facts' keys are counted first, and
+        only those that are hot are spread over several tasks.
+        """
+        if self.small:
+            return _equi_join(facts, self.rows.hint("broadcast"), on, how, condition)
+        spread = Spread.of(facts.groupBy(*on).count(), on)
+        return spread.join(facts, self.rows, how, condition)
 
 
 def join_lookup(
@@ -17,20 +52,76 @@ def join_lookup(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join, with an optional further condition, that splits hot keys.
-
-    A lookup within the broadcast limit is broadcast. A larger one is repeated under each salt,
-    and the facts spread over the salts by the partition that they come from.
-    """
-    lookup, hint = materialize_for_join(lookup)
-    keys = list(on)
-    if hint != "broadcast":
-        facts = facts.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-        keys.append("_salt")
-
-    twins = {key: f"_lookup_{key}" for key in keys}
+    """`Lookup.join` for a lookup that is used once."""
+    return Lookup.of(lookup).join(facts, on, how, condition)
+
+
+@dataclass(frozen=True)
+class Spread:
+    """How many ways each hot key is split, by the key's hash. Every other key stays whole."""
+
+    on: Sequence[str]
+    ways: dict[int, int]
+
+    @classmethod
+    def of(cls, counts: DataFrame, on: Sequence[str]) -> "Spread":
+        """From the `count` of facts per key. A key is hot if it would fill over half of a task.
+
+        There are thus at most two hot keys per shuffle partition, however large the table is.
+        """
+        slots = 2 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        seen = Observation()
+        largest = (
+            counts.observe(seen, F.sum("count").alias("rows"))
+            .select(F.xxhash64(*on), "count")
+            .orderBy(F.desc("count"))
+            .take(slots)
+        )
+        if not largest:
+            return cls(on, {})
+        share = ceil(seen.get["rows"] / slots)
+        return cls(on, {key: ceil(rows / share) for key, rows in largest if rows > share})
+
+    def join(
+        self,
+        facts: DataFrame,
+        lookup: DataFrame,
+        how: str = "inner",
+        condition: Column | None = None,
+    ) -> DataFrame:
+        """A shuffle join in which a hot key's lookup rows are copied once for each of its ways.
+
+        A fact picks its way by its content and its partition, so a repeated task picks the same.
+        """
+        if not self.ways:
+            return _equi_join(facts, lookup.hint("merge"), self.on, how, condition)
+        content = [F.col(f"`{name}`") for name, kind in facts.dtypes if _is_hashable(kind)]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), self._ways_of(self.on))
+        like_facts = [F.col(key).try_cast(facts.schema[key].dataType) for key in self.on]
+        copies = F.explode(F.sequence(F.lit(0), self._ways_of(like_facts) - 1))
+        return _equi_join(
+            facts.withColumn("_salt", salt.cast("int")),
+            lookup.withColumn("_salt", copies).hint("merge"),
+            [*self.on, "_salt"],
+            how,
+            condition,
+        ).drop("_salt")
+
+    def _ways_of(self, key: Sequence[Column | str]) -> Column:
+        ways = F.expr(f"map({', '.join(f'{hot}L, {n}' for hot, n in self.ways.items())})")
+        hashed = F.xxhash64(*key)
+        return F.when(hashed.isin(*self.ways), ways[hashed]).otherwise(1)
+
+
+def _is_hashable(kind: str) -> bool:
+    return "map<" not in kind and "variant" not in kind
+
+
+def _equi_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    twins = {key: f"_lookup_{key}" for key in on}
     match = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
-    lookup = lookup.withColumnsRenamed(twins).hint(hint)
+    lookup = lookup.withColumnsRenamed(twins)
     joined = facts.join(lookup, match if condition is None else match & condition, how)
-    return joined.drop("_salt", *twins.values())
+    return joined.drop(*twins.values())

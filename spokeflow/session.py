@@ -33,7 +33,7 @@ def get_session(
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +47,8 @@ def materialize_for_join(rows: DataFrame) -> tuple[DataFrame, str]:
 
     The hint is 'broadcast' within the broadcast limit, and 'merge' beyond it.
     """
-    text = [f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    varying = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    text = [f"nvl(octet_length(`{name}`), 0)" for name in varying]
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L", *text])
     seen = Observation()
     stored = materialize(rows.observe(seen, F.expr(f"nvl(sum({row_bytes}), 0) AS bytes")))
@@ -60,6 +63,42 @@ def as_table(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """Scratch tables that one job writes, and removes again once it has no more use for them."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._purpose = purpose
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like `as_table`, but readable only until it is released."""
+        path = new_folder(self._spark, self._purpose)
+        write_parquet(rows, path)
+        stored = self._spark.read.schema(rows.schema).parquet(path)
+        self._tables.append((stored, path))
+        return stored
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Release every table of this workspace but the given ones."""
+        held, self._tables = self._tables, []
+        for stored, path in held:
+            if any(stored is table for table in needed):
+                self._tables.append((stored, path))
+            else:
+                folders.remove(self._spark, path)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """A workspace whose tables are all released at the end of the block."""
+    space = Workspace(spark, purpose)
+    try:
+        yield space
+    finally:
+        space.keep_only()
+
+
 def split_into_folders(rows: DataFrame, part: Column) -> dict[int, str]:
     """Write one Parquet folder per value of an integer expression; the result is ascending.
 
