@@ -1,12 +1,10 @@
 """Graph iterations over edge tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spokeflow.scaling.joins import join_lookup
-from spokeflow.sources.scratch import as_table, materialize, materialize_for_join
-
-_ITERATIONS_PER_CHECKPOINT = 5
+from spokeflow.scaling.joins import Lookup, Spread, join_lookup
+from spokeflow.sources.scratch import Workspace
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,12 +13,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves are left out. Alternating large-star and small-star steps (Kiveris et al.,
     2014) shorten chains geometrically, so a long chain takes few iterations.
     """
+    space = Workspace(links.sparkSession, "components")
     edges = links.where("node != other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS root"
     )
-    edges = as_table(edges.distinct(), "components")
+    edges = space.table(edges.distinct())
     while not _are_stars(edges):
-        edges = as_table(_small_star(materialize(_large_star(edges))), "components")
+        edges = space.table(_small_star(space.table(_large_star(edges))))
+        space.keep_only(edges)
     return edges
 
 
@@ -28,7 +28,7 @@ def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a root has no other edge."""
     roles = edges.selectExpr("stack(2, node, true, root, false) AS (member, points)")
     tangled = roles.groupBy("member").agg(F.expr("count(*) > 1 AND any(points) AS tangled"))
-    return tangled.where("tangled").isEmpty()
+    return tangled.where("tangled").count() == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -51,37 +51,35 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `score` of each `node` of weighted edges (`source`, `target`, `weight`).
 
-    The part of the score that is spread evenly over all nodes is held by one extra node, null,
-    whose edges are the average of everyone's. An iteration is then one join and one sum, with
-    no total to gather in between.
+    Whatever does not follow an edge is spread evenly over all nodes. That part is one number,
+    which is summed while an iteration is stored and enters the next one as a constant. Nodes
+    with very many edges are split over tasks when the scores are too large to broadcast.
     """
-    edges = materialize(edges)
+    space = Workspace(edges.sparkSession, "ranks")
+    edges = space.table(edges)
     ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (source, weight)")
-    # The scores have one row per node too, so this one measurement serves every join.
-    nodes, hint = materialize_for_join(ends.groupBy("source").agg(F.expr("sum(weight) AS outflow")))
-    node_count = max(nodes.count(), 1)
-
-    followed = edges.join(nodes.hint(hint), "source").selectExpr(
-        "source", "target", f"{damping}D * weight / outflow AS share"
-    )
-    spread = nodes.selectExpr("source", "NULL AS target", f"if(outflow > 0, 1 - {damping}D, 1D)")
-    moves = followed.union(spread)
-    average = moves.groupBy("target").agg(F.expr(f"sum(share) / {node_count} AS share"))
-    moves = as_table(moves.unionByName(average, allowMissingColumns=True), "ranks")
-
-    # All score starts out evenly spread, so the extra node's edges are the first iteration.
-    held = moves.where("source IS NULL").selectExpr("target AS node", "share AS score")
-    for iteration in range(2, iterations + 1):
-        held = (
-            moves.join(held.hint(hint), F.expr("source <=> node"))
-            .groupBy("target")
-            .agg(F.expr("sum(share * score)"))
-            .toDF("node", "score")
-        )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-            held = materialize(held)
-
-    even_part = held.where("node IS NULL").select(F.sum("score") / node_count).scalar()
-    return nodes.join(held, F.expr("source = node"), "left").select(
-        F.col("source").alias("node"), (F.expr("nvl(score, 0)") + even_part).alias("score")
+    nodes = Lookup.of(ends.groupBy("source").agg(F.expr("sum(weight) AS outflow")))
+    node_count = max(nodes.rows.count(), 1)
+    share = f"{damping}D * weight / outflow AS share"
+    moves = space.table(nodes.join(edges, ["source"]).selectExpr("source", "target", share))
+    hubs = None if nodes.small else Spread.of(moves.groupBy("source").count(), ["source"])
+
+    # The scores have at most one row per node, so one measurement serves every join.
+    def with_scores(rows: DataFrame, received: DataFrame) -> DataFrame:
+        if hubs is None:
+            return rows.join(F.broadcast(received), "source", "left")
+        return hubs.join(rows, received, "left")
+
+    received, even_part = nodes.rows.selectExpr("source", "0D AS received"), 1 / node_count
+    for _ in range(iterations):
+        passed = F.expr(f"sum(share * (nvl(received, 0) + {even_part!r}D)) AS received")
+        sums = with_scores(moves, received).groupBy(F.col("target").alias("source")).agg(passed)
+        seen = Observation()
+        received = space.table(sums.observe(seen, F.expr("nvl(sum(received), 0) AS followed")))
+        even_part = (1 - seen.get["followed"]) / node_count
+        space.keep_only(moves, received)
+
+    space.keep_only(received)
+    return with_scores(nodes.rows, received).selectExpr(
+        "source AS node", f"nvl(received, 0) + {even_part!r}D AS score"
     )
