@@ -9,6 +9,7 @@ from spokeflow.llm.jaccard.join import drop_near_duplicates
 from spokeflow.llm.packing import pack
 from spokeflow.llm.quality_rules import apply_rules
 from spokeflow.llm.queries import quality_model, training_pieces
+from spokeflow.llm.texts import column
 from spokeflow.sources.scratch import Workspace
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -64,5 +65,5 @@ def run_stages(
 
 def _boxed(docs: DataFrame, without: str | None = None) -> DataFrame:
     """The text beside a struct `row` of the columns, where no name can clash with a result's."""
-    columns = [F.col(f"`{name}`") for name in docs.columns if name != without]
+    columns = [column(name) for name in docs.columns if name != without]
     return docs.select(F.struct(*columns).alias("row"), "text")

@@ -18,12 +18,17 @@ from spokeflow.llm.arrays import offsets_of, ranges, row_sums
 _SLICE_BYTES = 2 << 20
 
 
-def whole_text(column: str = "text") -> Column:
+def column(name: str) -> Column:
+    """The column of exactly this name, even one with dots in it."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def whole_text(name: str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str | int = "text") -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about 2 MB of text. No text is cut, however long it is."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(), dtype=np.int64)
@@ -41,19 +46,19 @@ def annotate(
     Other columns pass through, except those that a new column of the same name replaces.
     """
     added = StructType.fromDDL(columns)
-    replaced = {"text", *added.names}
-    passed = [field for field in documents.schema if field.name.lower() not in replaced]
-    names = [field.name for field in (*passed, *added)]
-    kinds = to_arrow_schema(added)
+    passed = [name for name in documents.columns if name.lower() not in ("text", *added.names)]
+    # The columns that pass through go by their places, so their names can be anything.
+    places = [column(name).alias(f"_{place}") for place, name in enumerate(passed)]
+    rows = documents.select(*places, whole_text().alias("text"))
+    schema, kinds = StructType([*rows.schema[:-1], *added]), to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = describe(batch.column("text"))
+            found = describe(batch["text"])
             new = [pa.array(found[field.name]).cast(field.type) for field in kinds]
-            yield pa.record_batch([*batch.columns[:-1], *new], names)
+            yield pa.record_batch([*batch.columns[:-1], *new], schema.names)
 
-    rows = documents.select(*(f"`{field.name}`" for field in passed), whole_text().alias("text"))
-    return rows.mapInArrow(run, StructType([*passed, *added]))
+    return rows.mapInArrow(run, schema).toDF(*passed, *added.names)
 
 
 @dataclass(frozen=True)
