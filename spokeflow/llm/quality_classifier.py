@@ -41,7 +41,7 @@ class Subwords:
         points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
         lengths = pc.utf8_length(padded).to_numpy()
         starts = offsets_of(lengths)[:-1]
-        hashes = np.zeros(len(points) + 1, np.uint64)
+        hashes = np.ones(len(points) + 1, np.uint64)
         for size in range(1, max(self.gram_lengths, default=0) + 1):
             hashes = (hashes[:-1] + points[size - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
             if size in self.gram_lengths:
