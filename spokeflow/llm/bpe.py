@@ -10,11 +10,12 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, repeat
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
@@ -22,8 +23,8 @@ from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 from spokeflow.llm.arrays import as_binary, as_lists, bytes_of, offsets_of, row_numbers, values_of
 from spokeflow.llm.texts import annotate
 
-_REMEMBERED_CHUNKS = 600_000
-_REMEMBERED_TOKENS = 4_000_000
+_MEMO_BYTES = 32 << 20
+_TOKENS_PER_DECODE = 500_000
 _CHUNKS_PER_STRING = 64
 # The last two UTF-8 bytes of every white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [0xC285, 0xC2A0, 0x9A80, *range(0x8080, 0x808B), 0x80A8, 0x80A9, 0x80AF, 0x819F]
@@ -116,6 +117,12 @@ class Codec:
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids. A null or unknown id stands for U+FFFD."""
+        offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+        cuts = np.flatnonzero(np.diff(offsets[1:] // _TOKENS_PER_DECODE)) + 1
+        stretches = pairwise([0, *cuts, len(id_lists)])
+        return pa.concat_arrays([self._join_bytes(id_lists[a:b]) for a, b in stretches])
+
+    def _join_bytes(self, id_lists: pa.Array) -> pa.Array:
         unknown = len(self._token_bytes) - 1
         ids = id_lists.flatten().fill_null(unknown).to_numpy()
         ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
@@ -151,21 +158,22 @@ class Codec:
         return np.diff(offsets_of(~continuation)[offsets]), continuation[offsets[:-1]]
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
+        self._chunks = pa.array([], pa.binary())
         self._chunk_ids = pa.array([], pa.list_(pa.int32()))
 
     def _remember(self, chunks: pa.Array) -> np.ndarray:
         """The place in the memo of each of these distinct chunks, encoding those that are new."""
-        too_many_tokens = len(self._chunk_ids.values) > _REMEMBERED_TOKENS
-        if too_many_tokens or len(self._places) > _REMEMBERED_CHUNKS:
+        if self._chunks.nbytes + self._chunk_ids.nbytes > _MEMO_BYTES:
             self._forget()
-        keys = chunks.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int64, len(keys))
+        # The smaller side is the one that gets hashed.
+        matches = pc.index_in(self._chunks, chunks)
+        places = np.full(len(chunks), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         if len(new):
-            places[new] = np.arange(len(new)) + len(self._chunk_ids)
-            self._places.update(zip(keys[new], places[new].tolist()))
+            places[new] = np.arange(len(new)) + len(self._chunks)
             self._chunk_ids = pa.concat_arrays([self._chunk_ids, self._merge(chunks.take(new))])
+            self._chunks = pa.concat_arrays([self._chunks, chunks.take(new)])
         return places
 
     def _merge(self, chunks: pa.Array) -> pa.Array:

@@ -133,7 +133,7 @@ def _sha256_of_ids(column: str) -> Column:
     @F.arrow_udf("string")
     def digests(id_lists: pa.Array) -> pa.Array:
         ids, offsets = values_of(id_lists)
-        rows = np.split(ids.astype("<u4"), offsets[1:])[:-1]
+        rows = np.split(ids.astype("<i4", copy=False), offsets[1:])[:-1]
         return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
 
     return digests(column)

@@ -57,7 +57,7 @@ def test_every_character_is_classed_alike(codec, expected_ids):
 
 
 def test_a_full_memo_starts_afresh(vocabulary, expected_ids, monkeypatch):
-    monkeypatch.setattr(bpe, "_REMEMBERED_CHUNKS", 50)
+    monkeypatch.setattr(bpe, "_MEMO_BYTES", 2_000)
     codec = bpe.Codec(vocabulary)
     for text in (prose(60, seed, vocabulary=200) for seed in range(5)):
         assert encoded(codec, [text]) == [expected_ids(text)]
