@@ -1,8 +1,10 @@
 """Creating a Spark session, and running independent actions side by side in one."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,9 @@ _RECOMMENDED = {
 }
 _CONCURRENT_ACTIONS = 8
 
+_borrowing = Lock()
+_borrowers: Counter[tuple[str, str]] = Counter()
+
 
 def get_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -49,15 +54,25 @@ def parallelism(spark: SparkSession) -> int:
 
 @contextmanager
 def defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, set those of the options that the session leaves unset."""
-    unset = [key for key in options if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, options[key])
+    """For the length of a block, set those of the options that the session leaves unset.
+
+    Blocks in several threads may overlap; an option is unset again when the last of them ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _borrowing:
+        ours = [k for k in options if _borrowers[session, k] or spark.conf.get(k, None) is None]
+        for key in ours:
+            _borrowers[session, key] += 1
+            spark.conf.set(key, options[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _borrowing:
+            for key in ours:
+                _borrowers[session, key] -= 1
+                if not _borrowers[session, key]:
+                    del _borrowers[session, key]
+                    spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
