@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.operators.rides import ride_ends
-from spokeflow.scaling.joins import join_lookup
+from spokeflow.scaling.joins import Lookup
 
 
 def station_events(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -27,9 +27,16 @@ def negated(flows: DataFrame) -> DataFrame:
     return flows.withColumns({"demand": F.expr("-demand"), "supply": F.expr("-supply")})
 
 
+def zone_lookup(stations: DataFrame | Lookup) -> Lookup:
+    """The stations' zones, measured for joining. A job that joins often passes this on instead."""
+    if isinstance(stations, Lookup):
+        return stations
+    return Lookup.of(stations.select("station_id", "zone_id"))
+
+
 def attach_zone(flows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the `zone_id` of each row's station; null and unknown stations drop out."""
-    return join_lookup(flows, stations.select("station_id", "zone_id"), ["station_id"])
+    return zone_lookup(stations).join(flows, ["station_id"])
 
 
 def station_hourly_flows(trips: DataFrame) -> DataFrame:
@@ -37,38 +44,45 @@ def station_hourly_flows(trips: DataFrame) -> DataFrame:
     return total_flows(station_events(trips), "station_id", "time")
 
 
-def zone_hourly_flows(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Departures and arrivals per zone and hour, in one scan and one shuffle of partial sums."""
-    return total_flows(attach_zone(station_events(trips), stations), "zone_id", "time")
+def zone_hourly_flows(trips: DataFrame, stations: DataFrame | Lookup) -> DataFrame:
+    """Departures and arrivals per zone and hour, in one scan. Only partial sums are shuffled."""
+    return _zone_totals(station_events(trips), stations, "demand", "supply")
 
 
 def station_hourly_demand(trips: DataFrame) -> DataFrame:
     """Departures per station and hour, reading nothing about where rides end."""
-    return _count(_departures(trips), "station_id", "demand")
+    return _hourly_totals(_departures(trips), "station_id", "demand")
 
 
 def station_hourly_supply(trips: DataFrame) -> DataFrame:
     """Arrivals per station and hour, reading nothing about where rides start."""
-    return _count(_arrivals(trips), "station_id", "supply")
+    return _hourly_totals(_arrivals(trips), "station_id", "supply")
 
 
 def zone_hourly_demand(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Departures per zone and hour."""
-    return _count(attach_zone(_departures(trips), stations), "zone_id", "demand")
+    return _zone_totals(_departures(trips), stations, "demand")
 
 
 def zone_hourly_supply(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Arrivals per zone and hour."""
-    return _count(attach_zone(_arrivals(trips), stations), "zone_id", "supply")
+    return _zone_totals(_arrivals(trips), stations, "supply")
 
 
 def _departures(trips: DataFrame) -> DataFrame:
-    return trips.selectExpr("start_station_id AS station_id", "started_at_full AS time")
+    ends = trips.selectExpr("start_station_id station_id", "started_at_full time", "1L AS demand")
+    return ends.where("station_id IS NOT NULL")
 
 
 def _arrivals(trips: DataFrame) -> DataFrame:
-    return trips.selectExpr("end_station_id AS station_id", "ended_at_full AS time")
+    ends = trips.selectExpr("end_station_id station_id", "ended_at_full time", "1L AS supply")
+    return ends.where("station_id IS NOT NULL")
+
+
+def _hourly_totals(events: DataFrame, place: str, *amounts: str) -> DataFrame:
+    return events.groupBy(place, "time").agg(*(F.sum(name).alias(name) for name in amounts))
 
 
-def _count(events: DataFrame, place: str, name: str) -> DataFrame:
-    return events.where(F.isnotnull(place)).groupBy(place, "time").agg(F.count("*").alias(name))
+def _zone_totals(events: DataFrame, stations: DataFrame | Lookup, *amounts: str) -> DataFrame:
+    zoned = zone_lookup(stations).join_amounts(events, ["station_id"], amounts)
+    return _hourly_totals(zoned, "zone_id", *amounts)

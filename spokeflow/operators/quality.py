@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.operators import rides
-from spokeflow.scaling.joins import join_lookup
+from spokeflow.scaling.joins import Lookup
 from spokeflow.settings import CITY_TZ
 from spokeflow.sources import feeds
 from spokeflow.sources.archive import data_lines
@@ -91,10 +91,11 @@ def flow_reconciliation(
                     WHEN station_id IS NULL THEN 'no_station'
                     WHEN known IS NULL THEN 'unknown_station' END"""
     outcome = "coalesce(fault, if(has_weather, 'counted', 'no_weather'))"
+    known = Lookup.of(stations.selectExpr("station_id", "true AS known"))
     return (
-        join_lookup(ends, stations.selectExpr("station_id", "true known"), ["station_id"], "left")
+        known.join_amounts(ends.selectExpr("*", "1L AS count"), ["station_id"], ["count"], "left")
         .groupBy("delivery", "side", "time", F.expr(fault).alias("fault"))
-        .count()
+        .agg(F.sum("count").alias("count"))
         .join(weather.selectExpr("time", "true AS has_weather"), "time", "left")
         .groupBy("delivery", "side", F.expr(outcome).alias("outcome"))
         .agg(F.sum("count").alias("rides"))

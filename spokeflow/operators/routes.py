@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.operators.flows import zone_lookup
 from spokeflow.scaling.graphs import page_rank
-from spokeflow.scaling.joins import join_lookup
 from spokeflow.sources.schemas import ROUTE
-from spokeflow.sources.scratch import materialize
+from spokeflow.sources.scratch import as_table
 
 
 def route_counts(trips: DataFrame) -> DataFrame:
@@ -38,11 +38,17 @@ def station_rank(trips: DataFrame, iterations: int = 20, damping: float = 0.85)
 
 def zone_od_matrix(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Rides and mean duration between each pair of zones, and their share of the origin's."""
-    membership = materialize(stations.select("station_id", "zone_id"))
+    membership = zone_lookup(stations)
+    totals = F.expr("sum(rides) AS rides"), F.expr("sum(duration) AS duration")
+    routes = trips.selectExpr(*ROUTE, "1L AS rides", "duration")
+    if not membership.small:
+        # Both joins will shuffle, so they get routes rather than rides.
+        routes = as_table(routes.groupBy(*ROUTE).agg(*totals), "routes")
     for station, zone in zip(ROUTE, ("from_zone_id", "to_zone_id")):
-        trips = join_lookup(trips, membership.toDF(station, zone), [station])
+        routes = membership.renamed(station, zone).join(routes, [station])
     return (
-        trips.groupBy("from_zone_id", "to_zone_id")
-        .agg(F.expr("count(*) AS rides"), F.expr("avg(duration) AS mean_duration"))
+        routes.groupBy("from_zone_id", "to_zone_id")
+        .agg(*totals)
+        .selectExpr("* EXCEPT (duration)", "duration / rides AS mean_duration")
         .selectExpr("*", "rides / sum(rides) OVER (PARTITION BY from_zone_id) AS share")
     )

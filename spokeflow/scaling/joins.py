@@ -44,6 +44,20 @@ class Lookup:
         spread = Spread.of(facts.groupBy(*on).count(), on)
         return spread.join(facts, self.rows, how, condition)
 
+    def join_amounts(
+        self, facts: DataFrame, on: Sequence[str], amounts: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """`join` for facts whose amounts are to be summed, and that a key has few kinds of.
+
+        Where that takes a shuffle, facts that agree in all other columns are summed before it,
+        and no key is hot any more.
+        """
+        if self.small:
+            return self.join(facts, on, how)
+        kinds = facts.groupBy(*facts.drop(*amounts).columns)
+        sums = kinds.agg(*(F.sum(name).alias(name) for name in amounts))
+        return Spread(on, {}).join(sums, self.rows, how)
+
 
 def join_lookup(
     facts: DataFrame,

@@ -1,15 +1,18 @@
 """The physical plans keep the properties that large inputs depend on."""
 
 import re
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.queries import features, flows, forecasts, maps, rides, series, weather
-from spokeflow.scaling.joins import join_lookup
+from spokeflow.queries import features, flows, forecasts, maps, rides, series, steps, weather
+from spokeflow.scaling.joins import Spread, join_lookup
 from spokeflow.scaling.timeline import Timeline
-from spokeflow.sources.scratch import shared_folder
+from spokeflow.session import defaults
+from spokeflow.sources.folders import children
+from spokeflow.sources.scratch import shared_folder, workspace
 from tests.support import beyond_limits, plan_of
 
 
@@ -51,16 +54,51 @@ def test_no_nested_loops_and_no_python(spark, city, query):
     assert not re.search("NestedLoop|Cartesian|Python|Pandas", plan_of(query(spark, city)))
 
 
-def test_a_lookup_beyond_the_limit_spreads_a_hot_key(spark):
+@pytest.mark.parametrize("partitions, payload", [(32, "0"), (1, "id")])
+def test_a_lookup_beyond_the_limit_spreads_a_hot_key(spark, partitions, payload):
     session = beyond_limits(spark)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    facts = session.range(0, 6_400, numPartitions=32).selectExpr("0L AS key")
-    joined = join_lookup(facts, session.range(3).toDF("key"), ["key"])
+    facts = session.range(0, 6_400, numPartitions=partitions).selectExpr("0L AS key", payload)
+    joined = join_lookup(facts, session.range(3).selectExpr("int(id) AS key"), ["key"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert "Broadcast" not in plan_of(joined)
     assert sum(sizes) == 6_400 and max(sizes) <= 6_400 / 3
 
 
+def test_only_hot_keys_are_copied(spark):
+    facts = spark.range(6_400).selectExpr("if(id < 3200, 0, id) AS key")
+    assert list(Spread.of(facts.groupBy("key").count(), ["key"]).ways.values()) == [8]
+    assert not Spread.of(facts.where("key > 0").groupBy("key").count(), ["key"]).ways
+
+
+@pytest.mark.parametrize(
+    "query", [flows.zone_hourly_flows, steps.zone_hourly_demand, steps.zone_hourly_supply]
+)
+def test_rides_are_summed_before_they_meet_a_large_lookup(spark, awkward, query):
+    _, below_the_join = plan_of(query(beyond_limits(spark), awkward)).split("SortMergeJoin")
+    assert re.search(r"HashAggregate\(keys=\[station_id#\d+, time#\d+\]", below_the_join)
+
+
+def test_overlapping_blocks_keep_a_default_until_the_last_one_ends(spark):
+    session, key = spark.newSession(), "spark.sql.parquet.outputTimestampType"
+    with ExitStack() as longer:
+        with defaults(session, {key: "TIMESTAMP_MICROS"}):
+            longer.enter_context(defaults(session, {key: "TIMESTAMP_MICROS"}))
+        assert session.conf.get(key) == "TIMESTAMP_MICROS"
+    assert session.conf.get(key, None) is None
+
+
+def test_a_workspace_removes_the_tables_that_it_no_longer_needs(spark):
+    def tables() -> int:
+        return sum(name.startswith("trial-") for name in children(spark, shared_folder(spark)))
+
+    with workspace(spark, "trial") as space:
+        last = space.table(space.table(spark.range(5)))
+        space.keep_only(last)
+        assert (tables(), last.count()) == (1, 5)
+    assert tables() == 0
+
+
 @pytest.mark.parametrize("seconds_apart", [1, 3_600])
 def test_no_window_holds_much_of_a_long_series(spark, seconds_apart):
     rows = beyond_limits(spark).range(3_000)
