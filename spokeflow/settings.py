@@ -28,3 +28,4 @@ CACHE_BYTES = Limit("spark.spokeflow.cacheBytes", 32 << 20)
 INLINE_CENTRES = Limit("spark.spokeflow.inlineCentres", 2_000)
 SERIES_ROWS = Limit("spark.spokeflow.seriesRowsPerWindow", 20_000)
 MODEL_NODES = Limit("spark.spokeflow.broadcastTreeNodes", 500_000)
+SORTED_ROWS = Limit("spark.spokeflow.sortedRowsPerWindow", 100_000)

@@ -147,6 +147,7 @@ def beyond_limits(spark):
         settings.INLINE_CENTRES: 1,
         settings.SERIES_ROWS: 30,
         settings.MODEL_NODES: 400,
+        settings.SORTED_ROWS: 20,
     }.items():
         session.conf.set(limit.key, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
