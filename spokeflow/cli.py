@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from spokeflow.learning.boosting import FULL_SIZE, Boosting
 from spokeflow.operators.features import FEATURES, WEATHER_FEATURES
 from spokeflow.plans.cleaning import clean
-from spokeflow.plans.end_to_end import run_all
+from spokeflow.plans.end_to_end import Preparation, run_all
 from spokeflow.plans.enrichment import enrich
 from spokeflow.plans.forecasting import Recipe, forecast_from_export
 from spokeflow.plans.layout import MODEL, SERIES_CSV
@@ -37,7 +37,10 @@ def _learn(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, enrich and learn, skipping the stages that DATA shows as finished."""
-    run_all(spark, args.raw, args.data, _recipe(args), args.zones, args.tz)
+    choices = Preparation(
+        args.tz, args.allow_fractions, args.legacy_weather_time, args.zones, args.single_file
+    )
+    run_all(spark, args.raw, args.data, None if args.no_learning else _recipe(args), choices)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,7 +61,7 @@ def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _recipe(args: argparse.Namespace) -> Recipe:
     return Recipe(
-        Boosting(args.trees, args.depth, args.learning_rate, stage_step=args.stage_step),
+        Boosting(args.trees, args.depth, args.learning_rate),
         inputs=FEATURES + WEATHER_FEATURES if args.with_weather else FEATURES,
         causal=not args.same_hour_features,
         test_from=args.test_from,
@@ -95,16 +98,17 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("output", help="a folder that does not exist yet")
     command(_lookup).add_argument("what", help="'stations', 'zones' or an ISO time with offset")
 
-    switch(cleaning, "--allow-fractions", "accept ride times with fractions of a second")
-    switch(cleaning, "--legacy-weather-time", "shift weather times as older tables have them")
-    switch(enriching, "--single-file", "export the series as one CSV file")
+    switch(running, "--no-learning", "stop once the series is stored")
+    for sub in (cleaning, running):
+        switch(sub, "--allow-fractions", "accept ride times with fractions of a second")
+        switch(sub, "--legacy-weather-time", "shift weather times as older tables have them")
     for sub in (enriching, running):
+        switch(sub, "--single-file", "export the series as one CSV file")
         sub.add_argument("--zones", type=int, default=ZONE_COUNT, help="how many zones to learn")
     for sub in (learning, running):
         sub.add_argument("--trees", type=int, default=FULL_SIZE.trees)
         sub.add_argument("--depth", type=int, default=FULL_SIZE.max_depth)
         sub.add_argument("--learning-rate", type=float, default=FULL_SIZE.learning_rate)
-        sub.add_argument("--stage-step", type=float, default=FULL_SIZE.stage_step)
         sub.add_argument("--test-from", type=_instant, default=TEST_FROM, help="a UTC date or time")
         switch(sub, "--with-weather", "add four weather features")
         switch(sub, "--same-hour-features", "let rolling features include the predicted hour")

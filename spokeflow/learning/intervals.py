@@ -17,13 +17,15 @@ def forecast_intervals(
 
     One model predicts the label and a second how far the first tends to miss. The latest fifth
     of the stored training rows, which neither has seen, sets how many such misses wide the
-    range must be.
+    range must be. With too few distinct times to set any aside, the rows learned from set it.
     """
     micros = F.unix_micros("time")
     boundary = train.agg(F.percentile_approx(micros, _FIT_SHARE)).first()[0]
     if boundary is None:
         return test.withColumns(dict.fromkeys(("low", "high"), F.lit(0.0))).limit(0)
-    fit, calibration = train.where(micros <= boundary), train.where(micros >= boundary)
+    fit, calibration = train.where(micros <= boundary), train.where(micros > boundary)
+    if calibration.isEmpty():
+        calibration = fit
 
     centre = train_forecaster(fit, settings=settings)
     misses = materialize(centre.predict(fit, "centre"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -13,25 +14,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.kernels import forest
-from spokeflow.operators.features import FEATURES
+from spokeflow.operators.features import FEATURES, encode_weather, training_rows
 from spokeflow.settings import MODEL_NODES
+from spokeflow.sources import folders
+from spokeflow.sources.runs import current_run, new_run
 from spokeflow.sources.schemas import DOUBLE, TREE_NODES
 from spokeflow.sources.scratch import materialize
 from spokeflow.sources.tables import read_table, small_table, store
 
-_INPUTS = "features array<string>"
+_INPUTS = "features array<string>, causal boolean, has_weather_codes boolean"
 
 
+@dataclass(frozen=True, eq=False)
 class TreeModel:
     """A sum of regression trees.
 
     The root of a tree is node 1. A row goes from node n to 2n if its `feature` is below
     `threshold`, and otherwise to 2n + 1, until a node without a feature adds its `leaf_value`.
     A walk that meets a missing or broken node adds 0.
+
+    `causal` and `weather_codes` say how the features were made from a series.
     """
 
-    def __init__(self, nodes: DataFrame, features: Sequence[str] = FEATURES):
-        self.nodes, self.features = nodes, tuple(features)
+    nodes: DataFrame
+    features: Sequence[str] = FEATURES
+    causal: bool = True
+    weather_codes: DataFrame | None = None
 
     @cached_property
     def parts(self) -> list[Broadcast]:
@@ -59,6 +67,12 @@ class TreeModel:
             scored = materialize(scored).withColumn(name, total)
         return scored
 
+    def predict_series(self, series: DataFrame) -> DataFrame:
+        """Predict each complete row of a raw zone series, with features made as in training."""
+        if self.weather_codes is not None:
+            series = encode_weather(series, self.weather_codes)
+        return self.predict(training_rows(series, self.features, self.causal))
+
 
 def broadcast_trees(spark: SparkSession, nodes: pd.DataFrame, features: Sequence[str]) -> Broadcast:
     """Share a bounded number of nodes with the executors, prepared for scoring."""
@@ -75,13 +89,30 @@ def leaf_sum(trees: Broadcast, features: Sequence[str]) -> Column:
     return score(F.expr(f"struct({', '.join(features)})"))
 
 
+def write_model(model: TreeModel, run: str) -> None:
+    """Store the nodes, the inputs and any category codes in the folder of a run."""
+    store(model.nodes, run, "nodes")
+    if model.weather_codes is not None:
+        store(model.weather_codes, run, "weather_codes")
+    inputs = [model.features, model.causal, model.weather_codes is not None]
+    store(small_table(model.nodes.sparkSession, [inputs], _INPUTS), run, "inputs")
+
+
+def read_model(spark: SparkSession, run: str) -> TreeModel:
+    """The model that `write_model` stored."""
+    if not folders.exists(spark, f"{run}/inputs"):
+        raise FileNotFoundError(f"the run in {run} learned no model")
+    features, causal, has_codes = read_table(spark, run, "inputs", _INPUTS).first()
+    codes = read_table(spark, run, "weather_codes") if has_codes else None
+    return TreeModel(read_table(spark, run, "nodes", TREE_NODES), tuple(features), causal, codes)
+
+
 def save_forecaster(model: TreeModel, path: str) -> None:
-    """Overwrite a model folder with the node table and the list of inputs."""
-    store(model.nodes, path, "nodes")
-    store(small_table(model.nodes.sparkSession, [[model.features]], _INPUTS), path, "inputs")
+    """Make this the model of a folder. Until it is stored whole, the one before stays there."""
+    with new_run(model.nodes.sparkSession, path) as run:
+        write_model(model, run)
 
 
 def load_forecaster(spark: SparkSession, path: str) -> TreeModel:
-    """The model that `save_forecaster` wrote."""
-    features = read_table(spark, path, "inputs", _INPUTS).first().features
-    return TreeModel(read_table(spark, path, "nodes", TREE_NODES), features)
+    """The model of a folder's last finished run; FileNotFoundError if that has none."""
+    return read_model(spark, current_run(spark, path))

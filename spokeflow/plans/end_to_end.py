@@ -1,6 +1,8 @@
 """Cleaning, enrichment and learning as one run that carries on after a stop."""
 
+import hashlib
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,49 +13,67 @@ from spokeflow.plans.cleaning import clean
 from spokeflow.plans.enrichment import enrich
 from spokeflow.plans.forecasting import Recipe, forecast_from_export
 from spokeflow.plans.layout import MODEL, PREDICTIONS, SERIES_CSV
-from spokeflow.settings import CITY_TZ, ZONE_COUNT
+from spokeflow.settings import CITY_TZ, SEED, ZONE_COUNT
 from spokeflow.sources import folders
+from spokeflow.sources.runs import current_run
 from spokeflow.sources.series_csv import read_series_csv
 from spokeflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """The choices of `clean` and `enrich`."""
+
+    tz: str = CITY_TZ
+    allow_fractions: bool = False
+    legacy_weather_time: bool = False
+    zone_count: int = ZONE_COUNT
+    single_file: bool = False
+
+
 def run_all(
     spark: SparkSession,
     raw_root: str,
     data_root: str,
-    recipe: Recipe = Recipe(),
-    zone_count: int = ZONE_COUNT,
-    tz: str = CITY_TZ,
+    recipe: Recipe | None = Recipe(),
+    choices: Preparation = Preparation(),
 ) -> list[str]:
     """Run the stages that are not yet finished in `data_root`, and return their names.
 
-    A stage is marked only after all its tables are written, and an unmarked stage overwrites
-    whatever it finds. A data folder belongs to one run: new raw files need a new folder.
+    Without a recipe the run ends with the series. A stage is finished if its latest attempt
+    wrote all its tables, under the same choices and from the same attempts of the stages before
+    it. Any other stage overwrites what it finds. New raw files need a new folder for either.
     """
+    tz, export, model = choices.tz, f"{data_root}/{SERIES_CSV}", f"{data_root}/{MODEL}"
+    cleaning = raw_root, data_root, tz, choices.allow_fractions, choices.legacy_weather_time
     stages = {
-        "clean": lambda: clean(spark, raw_root, data_root, tz),
-        "enrich": lambda: enrich(spark, data_root, zone_count, tz=tz),
-        "learn": lambda: forecast_from_export(
-            spark, f"{data_root}/{SERIES_CSV}", f"{data_root}/{MODEL}", recipe
-        ),
+        "clean": (clean, cleaning),
+        "enrich": (enrich, (data_root, choices.zone_count, SEED, tz, choices.single_file)),
     }
-    ran = []
-    for name, run in stages.items():
-        marker = f"{data_root}/_finished/{name}"
-        if folders.exists(spark, marker) and not ran:
+    if recipe is not None:
+        stages["learn"] = forecast_from_export, (export, model, recipe)
+
+    ran, lineage = [], ""
+    for name, (job, arguments) in stages.items():
+        attempt = len(folders.children(spark, f"{data_root}/_begun/{name}"))
+        stamp = hashlib.sha256(repr((lineage, arguments)).encode()).hexdigest()[:16]
+        if folders.exists(spark, f"{data_root}/_finished/{name}/{attempt}-{stamp}"):
             log.info("stage %s is already finished", name)
-            continue
-        run()
-        folders.mark(spark, marker)
-        ran.append(name)
+        else:
+            attempt += 1
+            folders.mark(spark, f"{data_root}/_begun/{name}/{attempt}")
+            job(spark, *arguments)
+            folders.mark(spark, f"{data_root}/_finished/{name}/{attempt}-{stamp}")
+            ran.append(name)
+        lineage = f"{attempt}-{stamp}"
     return ran
 
 
 def city_forecast(spark: SparkSession, data_root: str) -> DataFrame:
     """A finished run's demand, supply, label and prediction per test time, over all zones."""
     actual = total_flows(read_series_csv(spark, f"{data_root}/{SERIES_CSV}"), "time")
-    predictions = read_table(spark, f"{data_root}/{MODEL}", PREDICTIONS)
+    predictions = read_table(spark, current_run(spark, f"{data_root}/{MODEL}"), PREDICTIONS)
     predicted = predictions.groupBy("time").agg(F.sum("prediction").alias("prediction"))
     return net_demand(actual).join(predicted, "time")

@@ -14,7 +14,6 @@ SERIES_CSV = "series_csv"
 METRICS = "metrics"
 PREDICTIONS = "predictions"
 SPLIT_RANGES = "split_ranges"
-WEATHER_CODES = "weather_codes"
 MODEL = "model"
 
 _SCHEMAS = {

@@ -2,16 +2,20 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from spokeflow.learning.boosting import FULL_SIZE, Boosting, assemble_features, train_forecaster
+from spokeflow.learning.boosting import Boosting, assemble_features, train_forecaster
 from spokeflow.learning.metrics import regression_metrics
 from spokeflow.learning.trees import load_forecaster, save_forecaster
-from spokeflow.plans.forecasting import Recipe, forecast
+from spokeflow.operators.features import FEATURES, WEATHER_FEATURES
+from spokeflow.plans.forecasting import Recipe, forecast, publish_model
+from spokeflow.scaling.ranks import middle_values
 from spokeflow.sources.schemas import SERIES
 from spokeflow.sources.tables import small_table
-from tests.support import frame, rmse, to_pandas, tuples, utc, zone_rows
+from tests.brute_force import walk_trees
+from tests.support import beyond_limits, frame, rmse, to_pandas, tuples, utc, zone_rows
 
 INPUTS = ["x", "y"]
 
@@ -22,9 +26,30 @@ def rows(spark):
     return small_table(spark, grid, "x int, y double, label double")
 
 
-def test_the_full_size_model_has_400_trees_however_they_are_staged():
-    assert [tree for stage in FULL_SIZE.stages() for tree in stage] == list(range(400))
-    assert Boosting(trees=3, stage_step=0).stages() == [range(0, 1), range(1, 2), range(2, 3)]
+def test_each_tree_fits_the_residuals_of_all_before_it(rows):
+    settings = Boosting(trees=6, max_depth=2, row_sampling=1)
+    nodes = to_pandas(train_forecaster(rows, INPUTS, settings).nodes)
+    known = to_pandas(rows)
+    residuals = known["label"]
+    for tree_no, tree in nodes.groupby("tree_no"):
+        added = walk_trees(tree, known)
+        leaf_means = residuals.groupby(added).transform("mean")
+        np.testing.assert_allclose(added, leaf_means * (0.05 if tree_no else 1), atol=1e-9)
+        residuals = residuals - added
+    assert tree_no == 5
+
+
+def test_the_model_is_the_same_on_two_cores_as_on_eight(spark, monkeypatch):
+    def nodes_on(cores: int) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        noisy = session.range(0, 70_000, numPartitions=cores).selectExpr(
+            "id % 97 AS x", "sin(id) AS y", "id % 97 * sin(id) + hash(id) / 1e8 AS label"
+        )
+        return tuples(train_forecaster(noisy, INPUTS, Boosting(trees=3, max_depth=3)).nodes)
+
+    assert nodes_on(2) == nodes_on(8)
 
 
 def test_a_node_table_predicts_like_the_tree_it_came_from(spark, rows):
@@ -37,8 +62,8 @@ def test_a_node_table_predicts_like_the_tree_it_came_from(spark, rows):
     np.testing.assert_allclose(both["ours"], both["prediction"], atol=1e-9)
 
 
-def test_stages_reduce_the_error_and_a_saved_model_predicts_the_same(spark, rows, tmp_path):
-    short, long = (train_forecaster(rows, INPUTS, Boosting(n, 2, 0.2)) for n in (4, 28))
+def test_more_trees_reduce_the_error_and_a_saved_model_predicts_the_same(spark, rows, tmp_path):
+    short, long = (train_forecaster(rows, INPUTS, Boosting(n, 2, 0.2)) for n in (1, 28))
     errors = [to_pandas(model.predict(rows)).eval("label - prediction") for model in (short, long)]
     assert rmse(errors[1]) < 0.5 * rmse(errors[0])
     assert long.nodes.agg(F.count_distinct("tree_no"), F.max("node_no")).first() == (28, 7)
@@ -66,6 +91,44 @@ def test_a_test_label_changes_no_prediction_up_to_its_time(spark, tmp_path):
     assert len(found) == 21 and found == predictions(altered[::-1])
 
 
+@pytest.mark.parametrize("job", [forecast, publish_model])
+def test_a_stopped_run_keeps_the_old_model_and_an_empty_one_leaves_none(
+    spark, tmp_path, stop_before, job
+):
+    series, path = frame(spark, zone_rows(range(400), start="2023-09-17"), SERIES), str(tmp_path)
+    job(series, path, Recipe(Boosting(trees=1, max_depth=1)))
+    with stop_before("_finished"):
+        job(series, path, Recipe(Boosting(trees=2, max_depth=1)))
+    assert load_forecaster(spark, path).nodes.count() == 3
+
+    job(series.limit(100), path, Recipe(Boosting(trees=1, max_depth=1)))
+    with pytest.raises(FileNotFoundError, match="no model"):
+        load_forecaster(spark, path)
+
+
+def test_a_reloaded_weather_model_scores_a_raw_series_with_its_own_codes(spark, tmp_path):
+    skies = np.random.default_rng(3).choice(["Clear", "Rain", "Snow"], 400)
+    measures = dict.fromkeys(["temp", "visibility", "wind_speed"], [1.0] * 400)
+    labels = [{"Clear": 9, "Rain": -4, "Snow": 0}[sky] for sky in skies]
+    rows = zone_rows(labels, start="2023-09-17", weather_main=skies, **measures)
+    recipe = Recipe(Boosting(1, 2, feature_sampling=1), FEATURES + WEATHER_FEATURES)
+    forecast(frame(spark, rows, SERIES), str(tmp_path), recipe)
+
+    # Coded by itself, this series would give rain the code that the model knows as clear.
+    rainy = frame(spark, [{**row, "weather_main": "Rain"} for row in rows], SERIES)
+    scored = load_forecaster(spark, str(tmp_path)).predict_series(rainy)
+    assert tuples(scored, "prediction") == [(-4.0,)] * (400 - 168)
+
+
+@pytest.mark.parametrize("error", ["id / 3e7", "5 + id / 1e13", "if(id < 5000, id, 1e6 + id)"])
+def test_the_median_of_crowded_errors_is_exact_and_sorts_few_of_them(spark, error):
+    errors = beyond_limits(spark).range(10_000).selectExpr(f"double({error}) AS error")
+    metrics = regression_metrics(errors.selectExpr("0 AS label", "error AS prediction"))
+    assert metrics.first().median_ae == np.median(to_pandas(errors)["error"])
+    tallies = errors.selectExpr("0 AS key", "error", "1 AS n")
+    assert middle_values(tallies, ["key"], "error", "n").count() <= 40
+
+
 def test_metrics_by_hand(spark):
     groups = {
         "spread": [(1, 0.0), (2, 0.0), (3, 0.0), (10, 0.0)],
