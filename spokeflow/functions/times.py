@@ -89,6 +89,11 @@ def month_number(date: Column | str) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
+def utc_month(instant: Column | str) -> Column:
+    """The UTC month of an instant as the number yyyymm."""
+    return month_number(local_date(instant, "UTC"))
+
+
 def iso_text(instant: Column | str, tz: str) -> Column:
     """Local time with milliseconds and offset, like `2023-08-01T05:00:00.000-04:00`."""
     local_millis = F.unix_millis(_shifted(instant, tz))

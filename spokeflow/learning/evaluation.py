@@ -12,7 +12,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import local_date, month_bounds, month_number
+from spokeflow.functions.times import month_bounds, utc_month
 from spokeflow.learning.boosting import COMPACT, Boosting, train_forecaster
 from spokeflow.learning.metrics import rmse
 from spokeflow.learning.trees import TreeModel
@@ -45,7 +45,7 @@ def run_trial(train: DataFrame, test: DataFrame, settings: Boosting) -> Trial |
 
 def months_of(rows: DataFrame) -> list[tuple[int, int]]:
     """The UTC years and months that have rows, ascending."""
-    months = rows.select(month_number(local_date("time", "UTC"))).distinct().collect()
+    months = rows.select(utc_month("time")).distinct().collect()
     return sorted(divmod(month, 100) for (month,) in months)
 
 

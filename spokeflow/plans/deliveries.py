@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokeflow.functions.times import utc_month
 from spokeflow.operators.flows import negated, station_events
 from spokeflow.operators.rides import clean_trips, ride_ends
 from spokeflow.session import concurrently
@@ -104,7 +105,9 @@ class StationFlowCounts:
 
     def __init__(self, spark: SparkSession, path: str, tz: str = CITY_TZ):
         self.rides = KeyedTable(spark, f"{path}/rides", self._COUNTED, ["ride_id"])
-        self.counts = KeyedTable(spark, f"{path}/counts", STATION_FLOWS, ["station_id", "time"])
+        self.counts = KeyedTable(
+            spark, f"{path}/counts", STATION_FLOWS, ["station_id", "time"], utc_month("time")
+        )
         self._tz = tz
 
     def applied(self) -> list[int]:
@@ -119,7 +122,7 @@ class StationFlowCounts:
 
     def _count(self, delivery: int) -> None:
         new = self.rides.changes(delivery)
-        old = self.rides.read(lambda rows: rows.join(new, "ride_id", "left_semi"), before=delivery)
+        old = self.rides.find(new, before=delivery)
         added, taken_back = (station_events(clean_trips(rides, self._tz)) for rides in (new, old))
         self.counts.add(delivery, added.unionByName(negated(taken_back)))
 

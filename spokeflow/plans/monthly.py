@@ -1,20 +1,22 @@
 """Tables kept one UTC month at a time: station flows that can be backfilled, and features."""
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import local_date, month_bounds, month_number, month_text
+from spokeflow.functions.times import local_date, month_bounds, month_text, utc_month
 from spokeflow.operators.features import HISTORY_ROWS, history_features, net_demand
 from spokeflow.operators.flows import station_hourly_flows
 from spokeflow.operators.rides import clean_trips
 from spokeflow.session import concurrently
 from spokeflow.settings import CITY_TZ
+from spokeflow.sources import folders
 from spokeflow.sources.batches import BatchTable
 from spokeflow.sources.schemas import DOUBLE, INSTANT, LONG, STATION_FLOWS, TEXT, layout
-from spokeflow.sources.scratch import materialize, split
-from spokeflow.sources.tables import read_table, store, write_table
+from spokeflow.sources.scratch import split
+from spokeflow.sources.tables import read_table, write_parquet, write_table
 
 # A ride lasts a day at most, and no wall clock is more than a day from UTC.
 _RIDE_MARGIN = timedelta(days=2)
@@ -25,6 +27,7 @@ class MonthlyFlows:
 
     def __init__(self, spark: SparkSession, root: str, name: str, tz: str = CITY_TZ):
         self._spark, self._root, self._name, self._tz = spark, root, name, tz
+        self._path = f"{root}/{name}"
 
     def build(self, rides: DataFrame) -> None:
         """Overwrite all months."""
@@ -33,7 +36,10 @@ class MonthlyFlows:
         write_table(by_month, self._root, self._name, partition_by=["month"])
 
     def backfill(self, rides: DataFrame, year: int, month: int) -> None:
-        """Rebuild one month from the rides near it, without touching the other months' files."""
+        """Rebuild one month from the rides near it, without touching the other months' files.
+
+        The month is written beside the table and then swapped in, so a stop never loses it.
+        """
         start, end = month_bounds(year, month)
         earliest, latest = (
             F.lit(f"{edge:%Y-%m-%d}").cast("timestamp_ntz")
@@ -41,14 +47,31 @@ class MonthlyFlows:
         )
         nearby = rides.where(F.col("started_at").between(earliest, latest))
         flows = station_hourly_flows(clean_trips(nearby, self._tz))
-        # Computed in full first, so that the old month is gone only while rows are copied.
-        rebuilt = materialize(flows.where((F.col("time") >= start) & (F.col("time") < end)))
-        store(rebuilt, self._root, f"{self._name}/month={start:%Y-%m}")
+        rebuilt = flows.where((F.col("time") >= start) & (F.col("time") < end))
+
+        self._swap_in()
+        staged = f"{self._path}/_staged/month={start:%Y-%m}"
+        write_parquet(rebuilt, staged)
+        folders.mark(self._spark, f"{staged}/_ready")
+        self._swap_in()
 
     def read(self) -> DataFrame:
-        """The whole table."""
+        """The whole table. A swap that a stop has left half done is finished first."""
+        self._swap_in()
         return read_table(self._spark, self._root, self._name, layout(STATION_FLOWS, month=TEXT))
 
+    def _swap_in(self) -> None:
+        """Put each completely staged month in place, and keep the old one under `_replaced`."""
+        for month in folders.children(self._spark, f"{self._path}/_staged"):
+            staged, live = f"{self._path}/_staged/{month}", f"{self._path}/{month}"
+            if not folders.exists(self._spark, f"{staged}/_ready"):
+                continue
+            if folders.exists(self._spark, live):
+                kept = f"{self._path}/_replaced/{uuid.uuid4().hex}"
+                folders.create(self._spark, kept)
+                folders.move(self._spark, live, f"{kept}/{month}")
+            folders.move(self._spark, staged, live)
+
 
 class FeatureStore:
     """Lag and rolling features, extended month by month without rereading the past.
@@ -76,12 +99,13 @@ class FeatureStore:
     def catch_up(self, series: DataFrame) -> None:
         """Add each month of the series that the store lacks, in ascending order."""
         rows = series.where("time IS NOT NULL").select("zone_id", "time", "demand", "supply")
-        for month, month_rows in split(rows, month_number(local_date("time", "UTC"))).items():
+        missing = rows.where(~utc_month("time").isin(self._finished()))
+        for month, month_rows in split(missing, utc_month("time")).items():
             self.add_month(month, month_rows)
 
     def add_month(self, month: int, series: DataFrame) -> None:
         """Add the series rows of the month yyyymm, unless the store has that month."""
-        finished = set(self.features.batches) & set(self._tails.batches)
+        finished = self._finished()
         if month in finished:
             return
         begun = set(self.features.batches) | set(self._tails.batches)
@@ -101,3 +125,6 @@ class FeatureStore:
                 lambda: self._tails.append(month, tails),
             ],
         )
+
+    def _finished(self) -> set[int]:
+        return set(self.features.batches) & set(self._tails.batches)

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.functions.times import utc_month
 from spokeflow.operators import flows, zoning
 from spokeflow.operators.rides import clean_trips
 from spokeflow.operators.series import zone_series
 from spokeflow.operators.stations import station_dimension
-from spokeflow.scaling.joins import join_lookup
+from spokeflow.scaling.joins import Lookup
 from spokeflow.session import concurrently
 from spokeflow.settings import CITY_TZ, ZONE_COUNT
 from spokeflow.sources import schemas
 from spokeflow.sources.batches import BatchTable, KeyedTable
 from spokeflow.sources.scratch import materialize
 
+_STATION_GROUPS = 16
+
 
 class StableZones:
     """Stations, zones and zone-hour flows, kept in step delivery by delivery.
@@ -39,9 +42,11 @@ class StableZones:
         self._zone_count, self._refit_gain, self._tz = zone_count, refit_gain, tz
         self.zones = BatchTable(spark, f"{path}/zones", schemas.ZONES)
         self.stations = BatchTable(spark, f"{path}/stations", schemas.STATIONS)
-        self.station_flows = BatchTable(spark, f"{path}/station_flows", schemas.STATION_FLOWS)
+        # Kept in groups of stations, so that a few movers' past is read without the others'.
+        group = F.pmod(F.xxhash64("station_id"), _STATION_GROUPS)
+        self.station_flows = BatchTable(spark, f"{path}/station_flows", schemas.STATION_FLOWS, group)
         self.zone_flows = KeyedTable(
-            spark, f"{path}/zone_flows", schemas.ZONE_FLOWS, ["zone_id", "time"]
+            spark, f"{path}/zone_flows", schemas.ZONE_FLOWS, ["zone_id", "time"], utc_month("time")
         )
 
     def applied(self) -> list[int]:
@@ -49,7 +54,7 @@ class StableZones:
         return self.zone_flows.batches
 
     def apply(self, delivery: int, rides: DataFrame) -> None:
-        """Take in a delivery, or several under one number. Numbers must ascend."""
+        """Take in a delivery. Deliveries must come in order."""
         if delivery in self.applied():
             return
         previous = self.applied()[-1:]
@@ -86,9 +91,10 @@ class StableZones:
         now = self.stations.read([delivery])
         before = self.stations.read(previous).selectExpr("station_id", "zone_id AS left_zone_id")
         movers = now.select("station_id", "zone_id").join(before, "station_id", "left")
-        movers = movers.where("zone_id IS DISTINCT FROM left_zone_id")
+        movers = Lookup.of(movers.where("zone_id IS DISTINCT FROM left_zone_id"))
 
-        moved = join_lookup(self.station_flows.read(self.applied()), movers, ["station_id"])
+        past = self.station_flows.read(self.applied(), self.station_flows.parts_of(movers.rows))
+        moved = movers.join_amounts(past, ["station_id"], ["demand", "supply"])
         restated = moved.selectExpr(
             "time",
             "stack(2, zone_id, demand, supply, left_zone_id, -demand, -supply)"

@@ -1,7 +1,6 @@
 """Stored tables that are kept current as data arrives. Each query replays all arrivals."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokeflow.operators.rides import is_late
 from spokeflow.plans.deliveries import CurrentRides, StationFlowCounts, StationHistory, catch_up
@@ -13,7 +12,7 @@ from spokeflow.queries.rides import RIDE_ENDS_SQL
 from spokeflow.queries.weather import clean_weather
 from spokeflow.sources.dataset import load
 from spokeflow.sources.schemas import RIDE_COLUMNS
-from spokeflow.sources.scratch import new_folder, split
+from spokeflow.sources.scratch import new_folder
 
 
 def upsert_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +67,9 @@ STATION_HISTORY_SQL = f"""
 
 
 def rezone_with_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone series after the zones have followed the stations, a quarter at a time."""
-    quarter = F.expr("delivery div 100 * 10 + (delivery % 100 + 2) div 3")
+    """The zone series after the zones have followed the stations, one delivery at a time."""
     zones = StableZones(spark, new_folder(spark, "zones"))
-    for number, rides in split(load(spark, data_dir, "trips"), quarter).items():
-        zones.apply(number, rides)
+    catch_up(zones, load(spark, data_dir, "trips"))
     return zones.series(clean_weather(spark, data_dir))
 
 

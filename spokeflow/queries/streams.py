@@ -1,5 +1,7 @@
 """The streaming jobs, run to the end over the input tables replayed as streams."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from spokeflow.queries.stations import assign_zones
 from spokeflow.queries.weather import CLEAN_WEATHER_SQL
 from spokeflow.sources import feeds, folders
 from spokeflow.sources.dataset import load
-from spokeflow.sources.schemas import RIDE_COLUMNS, RIDE_TIMES, ROUTE, WEATHER_VALUES
+from spokeflow.sources.schemas import RIDE_TIMES, ROUTE, WEATHER_VALUES
 from spokeflow.sources.scratch import new_folder, split_into_folders
 from spokeflow.streaming import demand, forecasts, rides
+from spokeflow.streaming.job import StreamJob
 from spokeflow.streaming.replay import BATCHES, Inbox, replay
 
 
@@ -22,6 +25,17 @@ def _ride_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return replay(load(spark, data_dir, "trips").select(*columns))
 
 
+def _by_delivery(
+    spark: SparkSession, data_dir: str, job_of: Callable[[DataFrame, str], StreamJob]
+) -> DataFrame:
+    """Let the deliveries arrive one by one, restarting the job for each; gives its result."""
+    trips, inbox = load(spark, data_dir, "trips"), Inbox(spark)
+    arriving = spark.readStream.schema(trips.schema).parquet(inbox.path, recursiveFileLookup=True)
+    deliveries = split_into_folders(trips, F.col("delivery"))
+    job = job_of(arriving, new_folder(spark, "stream"))
+    return inbox.feed(job, ([folder] for folder in deliveries.values()))
+
+
 def stream_clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ride table, appended to as folders of ride files arrive."""
     staged = f"{restore_feeds(spark, data_dir, TRIPS)}/{TRIPS}"
@@ -46,8 +60,7 @@ STREAM_ZONE_FLOWS_SQL = ZONE_HOURLY_FLOWS_SQL
 
 def stream_distinct_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the ride stream once, without its copies and resends."""
-    trips = _ride_stream(spark, data_dir, *RIDE_COLUMNS)
-    return rides.distinct_rides(trips, new_folder(spark, "stream")).drain()
+    return _by_delivery(spark, data_dir, rides.distinct_rides)
 
 
 STREAM_DISTINCT_RIDES_SQL = "SELECT DISTINCT * EXCLUDE (delivery) FROM trips"
@@ -55,11 +68,7 @@ STREAM_DISTINCT_RIDES_SQL = "SELECT DISTINCT * EXCLUDE (delivery) FROM trips"
 
 def stream_late_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, how many rides came in time and how many after their hour had closed."""
-    trips, inbox = load(spark, data_dir, "trips"), Inbox(spark)
-    arriving = spark.readStream.schema(trips.schema).parquet(inbox.path, recursiveFileLookup=True)
-    job = rides.LateRideSplitter(arriving, new_folder(spark, "stream")).job
-    deliveries = split_into_folders(trips, F.col("delivery"))
-    return inbox.feed(job, ([folder] for folder in deliveries.values()))
+    return _by_delivery(spark, data_dir, lambda *given: rides.LateRideSplitter(*given).job)
 
 
 STREAM_LATE_RIDES_SQL = f"""

@@ -5,9 +5,9 @@ stopped write therefore leaves the table as it was, and a repeated batch is skip
 has one writer at a time; any other reader sees it as it was when opened.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -18,10 +18,16 @@ from spokeflow.sources.tables import write_parquet
 
 
 class BatchTable:
-    """An append-only table whose batches are numbered by the caller, such as by delivery."""
+    """An append-only table whose batches are numbered by the caller, such as by delivery.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    With `part`, an integer expression such as a row's month, each batch has a folder per value,
+    and a reader that names some parts opens no file of the others.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None
+    ):
+        self.spark, self.path, self.schema, self.part = spark, path, schema, part
         markers = folders.children(spark, f"{path}/_finished")
         self.batches = [int(marker.partition("_")[2]) for marker in markers]
 
@@ -29,14 +35,30 @@ class BatchTable:
         """Add a batch unless it is there already, replacing what a stopped attempt left."""
         if batch in self.batches:
             return
-        write_parquet(rows.selectExpr(*self.schema.names), self._folder(batch))
+        rows = rows.selectExpr(*self.schema.names)
+        if self.part is None:
+            write_parquet(rows, self._folder(batch))
+        else:
+            write_parquet(rows.withColumn("part", self.part), self._folder(batch), ["part"])
         folders.mark(self.spark, f"{self.path}/_finished/{len(self.batches):09d}_{batch}")
         self.batches.append(batch)
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of all finished batches, or of the given ones."""
-        chosen = self.batches if batches is None else batches
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, chosen))
+    def read(
+        self, batches: Sequence[int] | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of all finished batches or of the given ones, in all parts or the given ones."""
+        paths = [self._folder(batch) for batch in (self.batches if batches is None else batches)]
+        if parts is not None:
+            wanted = {f"part={part}" for part in parts}
+            present = ((path, folders.children(self.spark, path)) for path in paths)
+            paths = [f"{path}/{name}" for path, names in present for name in wanted & set(names)]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def parts_of(self, rows: DataFrame) -> list[int] | None:
+        """The parts that these rows would fall in; None if the table has no parts."""
+        if self.part is None:
+            return None
+        return rows.agg(F.collect_set(self.part)).first()[0]
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -47,7 +69,7 @@ class KeyedTable:
 
     A batch stores only the rows that it changes, so its cost follows the change and not the
     table. Every `snapshot_every` batches it is compacted, and reads start from the newest such
-    snapshot.
+    snapshot. `part` is as in `BatchTable`, and must follow from the keys.
     """
 
     def __init__(
@@ -56,12 +78,13 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        part: Column | None = None,
         snapshot_every: int = 24,
     ):
         stored = layout(schema, _version=INT, _deleted=BooleanType())
         self.keys, self._snapshot_every = list(keys), snapshot_every
-        self._changes = BatchTable(spark, f"{path}/changes", stored)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
+        self._changes = BatchTable(spark, f"{path}/changes", stored, part)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored, part)
 
     @property
     def batches(self) -> list[int]:
@@ -84,12 +107,16 @@ class KeyedTable:
 
     def add(self, batch: int, amounts: DataFrame) -> None:
         """Add signed amounts to a table of counts, removing the keys whose counts all reach 0."""
+        if batch in self.batches:
+            return
         counts = [name for name in amounts.columns if name not in self.keys]
         sums = [F.sum(name).alias(name) for name in counts]
         all_zero = " AND ".join(f"{name} = 0" for name in counts)
         change = amounts.groupBy(*self.keys).agg(*sums).where(f"NOT ({all_zero})")
         change, hint = materialize_for_join(change)
-        stored = self.read(lambda rows: rows.join(change.hint(hint), self.keys, "left_semi"))
+        stored = self.read(
+            lambda rows: rows.join(change.hint(hint), self.keys, "left_semi"), near=change
+        )
         self.upsert(batch, stored.unionByName(change).groupBy(*self.keys).agg(*sums), all_zero)
 
     def changes(self, *batches: int) -> DataFrame:
@@ -100,20 +127,47 @@ class KeyedTable:
         self,
         narrow: Callable[[DataFrame], DataFrame] | None = None,
         before: int | None = None,
+        near: DataFrame | None = None,
     ) -> DataFrame:
         """The current rows, or those that were current before a finished batch.
 
         `narrow` picks rows by their keys alone. It runs ahead of the shuffle that resolves
-        versions, so looking up a few keys does not move the whole table.
+        versions, so looking up a few keys does not move the whole table. With `near`, only the
+        parts that those rows fall in are read.
+        """
+        base, versions = self._versions(before)
+        rows = self._stored(base, versions, None if near is None else self._changes.parts_of(near))
+        return self._current(narrow(rows) if narrow else rows, has_changes=bool(versions))
+
+    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The current rows with the keys of `wanted`, of which few are expected to be stored.
+
+        The key columns serve as an index: they alone are searched, and whole rows are then read
+        only from the batches that hold a key's current version.
         """
+        base, versions = self._versions(before)
+        index = self._stored(base, versions).select(*self.keys, "_version")
+        found = index.join(wanted, self.keys, "left_semi").groupBy(*self.keys)
+        found, hint = materialize_for_join(found.agg(F.max("_version").alias("_version")))
+        holders = found.agg(F.collect_set("_version")).first()[0]
+        rows = self._stored(base if base in holders else 0, sorted(set(holders) - {base}))
+        rows = rows.join(found.hint(hint), found.columns, "left_semi").select(*rows.columns)
+        return self._current(rows.where("NOT _deleted"), has_changes=False)
+
+    def _versions(self, before: int | None) -> tuple[int, range]:
+        """The version of the snapshot to start from, or 0, and those of the changes after it."""
         version = len(self.batches) if before is None else self.batches.index(before)
         base = max((taken for taken in self._snapshots.batches if taken <= version), default=0)
-        rows = self._changes.read(self.batches[base:version])
-        if base:
-            rows = rows.unionByName(self._snapshots.read([base]))
-        if narrow:
-            rows = narrow(rows)
-        if version > base:
+        return base, range(base + 1, version + 1)
+
+    def _stored(
+        self, base: int, versions: Sequence[int], parts: Collection[int] | None = None
+    ) -> DataFrame:
+        rows = self._changes.read([self.batches[version - 1] for version in versions], parts)
+        return rows.unionByName(self._snapshots.read([base], parts)) if base else rows
+
+    def _current(self, rows: DataFrame, has_changes: bool) -> DataFrame:
+        if has_changes:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first))
             rows = rows.where("_age = 1 AND NOT _deleted")

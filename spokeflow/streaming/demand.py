@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import period_number
+from spokeflow.functions.times import period_number, utc_month
 from spokeflow.operators import weather
-from spokeflow.operators.flows import zone_hourly_flows
+from spokeflow.operators.flows import zone_hourly_flows, zone_lookup
 from spokeflow.operators.rides import clean_trips
 from spokeflow.settings import CITY_TZ
 from spokeflow.sources.batches import KeyedTable
-from spokeflow.sources.schemas import INSTANT, LONG, TEXT, layout
+from spokeflow.sources.schemas import INSTANT, LONG, TEXT, ZONE_FLOWS, layout
 from spokeflow.sources.scratch import materialize
 from spokeflow.streaming.job import StreamJob, batch_job, upsert_job
 
@@ -22,9 +22,17 @@ def _departures(rides: DataFrame, tz: str) -> DataFrame:
 
 
 def zone_flows(rides: DataFrame, stations: DataFrame, path: str, tz: str = CITY_TZ) -> StreamJob:
-    """Hourly demand and supply per zone, for a fixed table of stations and their zones."""
-    flows = zone_hourly_flows(clean_trips(rides, tz), stations)
-    return upsert_job(flows, path, ["zone_id", "time"])
+    """Hourly demand and supply per zone, for a fixed table of stations and their zones.
+
+    Each batch's sums are added to the months that it touches, so the table is the only state.
+    """
+    zones, keys = zone_lookup(stations), ["zone_id", "time"]
+    table = KeyedTable(rides.sparkSession, f"{path}/table", ZONE_FLOWS, keys, utc_month("time"))
+
+    def add(trips: DataFrame, batch: int) -> None:
+        table.add(batch, zone_hourly_flows(trips, zones))
+
+    return batch_job(clean_trips(rides, tz), path, add, table.read)
 
 
 def sliding_demand(rides: DataFrame, path: str, hours: int = 3, tz: str = CITY_TZ) -> StreamJob:
@@ -72,14 +80,16 @@ def busy_periods(
 
     Even a lone departure is stored as a period, because a late ride may build on it. A batch is
     first reduced to one piece per station and slot of the gap's length, which bounds a station's
-    rows by the calendar. The pieces then merge with the stored periods around them.
+    rows by the calendar. Stored periods end with their month, so the pieces merge only with those
+    of their own months, and the result joins up what a month's end has parted.
     """
-    keys = ["station_id", "first_departure"]
-    table = KeyedTable(rides.sparkSession, f"{path}/table", _PERIODS, keys)
+    keys, month = ["station_id", "first_departure"], utc_month("first_departure")
+    table = KeyedTable(rides.sparkSession, f"{path}/table", _PERIODS, keys, month)
     gap_seconds = gap_minutes * 60
 
     def merge(departures: DataFrame, batch: int) -> None:
-        pieces = departures.groupBy("station_id", period_number("started_at", gap_seconds)).agg(
+        slot = utc_month("started_at"), period_number("started_at", gap_seconds)
+        pieces = departures.groupBy("station_id", *slot).agg(
             F.expr("min(started_at) AS first_departure"),
             F.expr("max(started_at) AS last_departure"),
             F.expr("count(*) AS departures"),
@@ -90,27 +100,34 @@ def busy_periods(
             F.expr(f"max(last_departure) + INTERVAL {gap_seconds} SECONDS AS until"),
         )
         nearby = table.read(
-            lambda rows: rows.join(extent, "station_id").where("first_departure <= until")
+            lambda rows: rows.join(extent, "station_id").where("first_departure <= until"),
+            near=pieces,
         )
-        nearby = nearby.where("last_departure >= since").drop("since", "until")
-        table.upsert(batch, _changed_periods(nearby, pieces, gap_seconds), delete_when="absorbed")
+        stored = nearby.where("last_departure >= since").selectExpr(*_PERIODS.names, "false is_new")
+        both = stored.union(pieces.selectExpr("*", "true")).withColumn("month", month)
+        merged = _merge_periods(both, ["station_id", "month"], gap_seconds)
+        changed = merged.where("changed AND NOT (absorbed AND is_new)")
+        table.upsert(batch, changed, delete_when="absorbed")
 
     def result() -> DataFrame:
-        return table.read().where(f"departures >= {min_departures}")
+        stored = table.read().withColumn("is_new", F.lit(False))
+        whole = _merge_periods(stored, ["station_id"], gap_seconds).where("NOT absorbed")
+        return whole.where(f"departures >= {min_departures}").select(*_PERIODS.names)
 
     return batch_job(_departures(rides, tz), path, merge, result)
 
 
-def _changed_periods(stored: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """The periods that hold a new piece, and as `absorbed` the stored ones that they swallow."""
-    in_order = Window.partitionBy("station_id").orderBy("first_departure", "is_new")
+def _merge_periods(periods: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Extend each period over those that follow within the gap, which become `absorbed`.
+
+    `changed` says whether any of the periods that merged `is_new`.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first_departure", "is_new")
     reached = F.max("last_departure").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_departure") - F.unix_micros(reached)
-    period = Window.partitionBy("station_id", "period")
+    period = Window.partitionBy(*keys, "period")
     return (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(pieces.withColumn("is_new", F.lit(True)))
-        .withColumn("absorbed", F.coalesce(pause <= gap_seconds * 1_000_000, F.lit(False)))
+        periods.withColumn("absorbed", F.coalesce(pause <= gap_seconds * 1_000_000, F.lit(False)))
         .withColumn("period", F.count_if(~F.col("absorbed")).over(in_order))
         .withColumns(
             {
@@ -119,5 +136,4 @@ def _changed_periods(stored: DataFrame, pieces: DataFrame, gap_seconds: int) ->
                 "changed": F.max("is_new").over(period),
             }
         )
-        .where("changed AND NOT (absorbed AND is_new)")
     )

@@ -66,7 +66,7 @@ def upsert_job(aggregate: DataFrame, path: str, keys: list[str]) -> StreamJob:
 
 
 def append_job(aggregate: DataFrame, path: str) -> StreamJob:
-    """A job that appends the rows that a streaming aggregate emits in each batch."""
+    """A job that appends the rows that a stateful stream emits in each batch."""
     table = BatchTable(aggregate.sparkSession, f"{path}/table", aggregate.schema)
     return _aggregate_job(aggregate, path, table, table.append)
 

@@ -1,5 +1,9 @@
 """Streams of ride records: cleaning, dropping copies, and setting late rides apart."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from spokeflow.settings import CITY_TZ
 from spokeflow.sources import feeds
 from spokeflow.sources.batches import BatchTable
 from spokeflow.sources.schemas import CLEAN_RIDES, INT, LONG, RIDE_COLUMNS, layout
+from spokeflow.sources.scratch import workspace
 from spokeflow.sources.tables import read_table, small_table
 from spokeflow.streaming.job import StreamJob, append_job, batch_job
 
@@ -27,16 +32,20 @@ def clean_files(fields: DataFrame, path: str, tz: str = CITY_TZ) -> StreamJob:
 def distinct_rides(rides: DataFrame, path: str) -> StreamJob:
     """Append each distinct ride record once, however much later its copies come.
 
-    A record is new while the first and the last batch that brought it are the same. Unlike
-    `dropDuplicates`, that aggregate merges a flood of copies before the shuffle.
+    The stream's state holds a 256-bit digest of each record seen. Copies that arrive together
+    are thinned out before the shuffle, so a flood of one record does not land on one task.
     """
-    first_seen = (
-        rides.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*RIDE_COLUMNS)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-    )
-    return append_job(first_seen.drop("is_new"), path)
+    # With their lengths in front, values cannot run into each other or pass for a null.
+    fields = (f"nvl(octet_length(string({c})) || ':' || string({c}), '-')" for c in RIDE_COLUMNS)
+    digest = f"unhex(sha2(concat({', '.join(fields)}), 256)) AS digest"
+    records = rides.selectExpr(*RIDE_COLUMNS, digest)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    first_seen = records.mapInArrow(thin_out, records.schema).dropDuplicates(["digest"])
+    return append_job(first_seen.drop("digest"), path)
 
 
 class LateRideSplitter:
@@ -72,8 +81,11 @@ class LateRideSplitter:
         )
 
     def _split(self, trips: DataFrame, batch: int) -> None:
-        if batch in self._progress.batches:
-            return
+        if batch not in self._progress.batches:
+            with workspace(trips.sparkSession, "arrivals") as space:
+                self._split_stored(space.table(trips), batch)
+
+    def _split_stored(self, trips: DataFrame, batch: int) -> None:
         latest_hours = trips.groupBy("delivery").agg(F.unix_seconds(F.max("ended_at_full")))
         closed, progress, rules = self._closed, [], ["false"]
         for delivery, latest_hour in sorted(latest_hours.collect()):

@@ -8,6 +8,7 @@ import pytest
 
 from spokeflow.session import get_session
 from spokeflow.sources import folders
+from spokeflow.sources.batches import BatchTable
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 
@@ -71,3 +72,17 @@ def stop_before(monkeypatch):
             yield
 
     return stopping
+
+
+@pytest.fixture
+def files_read(monkeypatch) -> list[str]:
+    """A growing list of the files behind every read of a table that is kept in batches."""
+    files, read = [], BatchTable.read
+
+    def read_and_note(*arguments):
+        rows = read(*arguments)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(BatchTable, "read", read_and_note)
+    return files

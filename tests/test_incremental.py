@@ -1,5 +1,7 @@
 """Tables that are kept current: repeats, restarts, corrections and order."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -11,11 +13,22 @@ from spokeflow.plans.promotion import ModelRegistry
 from spokeflow.plans.rezoning import StableZones
 from spokeflow.queries.flows import ZONE_SERIES_SQL
 from spokeflow.queries.maintenance import rezone_with_stable_ids
+from spokeflow.sources import folders
 from spokeflow.sources.batches import KeyedTable
 from spokeflow.sources.schemas import DELIVERED_RIDES, LONG, SERIES, TEXT, layout
-from spokeflow.sources.scratch import materialize
+from spokeflow.sources.scratch import materialize, shared_folder
 from spokeflow.sources.tables import small_table
-from tests.support import assert_same_rows, frame, plan_of, ride, run_sql, tuples, utc, zone_rows
+from tests.support import (
+    assert_same_rows,
+    frame,
+    plan_of,
+    ride,
+    run_sql,
+    tuples,
+    utc,
+    write_dataset,
+    zone_rows,
+)
 
 
 @pytest.fixture
@@ -42,6 +55,10 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
     assert tuples(opened().read(before=1)) == [("a", 1), ("b", 1)]
     assert not any("changes/batch=0" in path for path in opened().read().inputFiles())
 
+    asked = small_table(spark, [("a",), ("c",), ("z",)], "key string")
+    assert tuples(opened().find(asked)) == [("a", 8), ("c", 2)]
+    assert tuples(opened().find(asked, before=2)) == [("c", 2)]
+
     opened().compact()
     assert tuples(opened().read()) == [("a", 8), ("b", 5), ("c", 2)]
     assert "Exchange" not in plan_of(opened().read())
@@ -85,6 +102,23 @@ def test_a_correction_takes_back_its_counts_once(spark, tmp_path, delivered, sto
     assert tuples(resumed.counts.read()) == [("A", noon, 1, 0), ("D", noon, 0, 1)]
 
 
+def test_a_delivery_reads_only_its_months_counts_and_its_rides_batches(
+    spark, tmp_path, delivered, files_read
+):
+    counts = StationFlowCounts(spark, str(tmp_path))
+    earlier = [ride(f"2023-0{month}-10 08:00", ride_id=f"R{month}") for month in (5, 6, 7)]
+    catch_up(counts, delivered(*earlier))
+    correction = delivered(ride("2023-06-10 09:00", ride_id="R6", delivery=202308))
+    assert ["batch=202306" in path for path in counts.rides.find(correction).inputFiles()] == [True]
+
+    files_read.clear()
+    counts.apply(202308, correction)
+    opened = [path for path in files_read if "/counts/" in path]
+    assert opened and all("part=202306" in path for path in opened)
+    assert ("A", utc("2023-06-10 13:00")) in tuples(counts.counts.read(), "station_id", "time")
+    assert counts.counts.read().count() == 6
+
+
 def test_returning_to_an_old_name_is_a_new_version(spark, tmp_path, delivered):
     names = {202301: ["Old"], 202302: ["New", "New", "Old"], 202304: ["New"], 202305: ["Old", "Z"]}
     everything = delivered(
@@ -124,6 +158,34 @@ def test_a_backfill_touches_only_its_month(spark, tmp_path, delivered):
     assert before and file_states(tmp_path, "flows/month=2023-07/*") == before
 
 
+def test_a_stopped_backfill_leaves_the_old_month_or_the_new(
+    spark, tmp_path, delivered, stop_before, monkeypatch
+):
+    table = MonthlyFlows(spark, str(tmp_path), "flows")
+    table.build(delivered(ride()))
+    with stop_before("_ready"):
+        table.backfill(delivered(ride(goal="C")), 2023, 8)
+    assert tuples(table.read(), "station_id") == [("A",), ("B",)]
+
+    def move_then_stop(spark, source, target, move=folders.move):
+        move(spark, source, target)
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+        patch.setattr(folders, "move", move_then_stop)
+        table.backfill(delivered(ride(goal="C")), 2023, 8)
+    assert tuples(table.read(), "station_id") == [("A",), ("C",)]
+
+
+def test_catching_up_with_nothing_new_copies_no_rows(spark, tmp_path):
+    series = frame(spark, zone_rows(range(50), start="2023-06-30"), SERIES)
+    FeatureStore(spark, str(tmp_path)).catch_up(series)
+    scratch = Path(shared_folder(spark))
+    before = file_states(scratch, "parts-*/*/*.parquet")
+    FeatureStore(spark, str(tmp_path)).catch_up(series)
+    assert before and file_states(scratch, "parts-*/*/*.parquet") == before
+
+
 def test_features_resume_and_reach_across_a_silent_month(spark, tmp_path, stop_before):
     rows = zone_rows(range(200), start="2023-06-20") + zone_rows(range(5), start="2023-08-05")
     series = frame(spark, rows + zone_rows([1, 2], zone_id=2, start="2023-07-09"), SERIES)
@@ -163,6 +225,16 @@ def test_zones_keep_their_ids_and_a_moved_station_takes_its_past_along(
     assert tuples(zones.zone_flows.read()) == tuples(rebuilt)
 
 
+def test_a_station_that_moves_twice_in_a_quarter_ends_at_its_last_place(spark, tmp_path):
+    trips = [
+        ride(f"2023-0{month}-02 08:00", goal=None, start_lat=lat, start_lng="0")
+        for month, lat in [(1, "10"), (2, "30"), (3, "20")]
+    ]
+    weather = [{"dt": int(utc("2023-01-02 13:00").timestamp())}]
+    series = rezone_with_stable_ids(spark, write_dataset(tmp_path, trips=trips, weather_obs=weather))
+    assert tuples(series.where("demand > 0"), "zone_lat", "demand") == [(20, 1)]
+
+
 def test_rezoning_never_loses_or_doubles_a_ride(spark, awkward):
     found = flows.total_flows(rezone_with_stable_ids(spark, awkward), "time")
     totals = f"""SELECT time, sum(demand)::BIGINT AS demand, sum(supply)::BIGINT AS supply
@@ -182,7 +254,7 @@ def test_a_model_is_replaced_only_when_it_worsens_and_is_beaten(spark, tmp_path,
     rows = materialize(features.training_rows(frame(spark, series, SERIES)))
 
     def opened():
-        stumps = Boosting(trees=2, max_depth=1, learning_rate=0.5, feature_sampling=1, stage_step=1)
+        stumps = Boosting(trees=2, max_depth=1, learning_rate=0.5, feature_sampling=1)
         return ModelRegistry(spark, str(tmp_path), stumps)
 
     with stop_before("_finished/.*202304"):

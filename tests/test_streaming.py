@@ -98,6 +98,20 @@ def test_a_late_ride_joins_two_busy_periods(inbox):
     assert periods_after("07:45") == [("A", utc("2023-08-01 11:45"), utc("2023-08-01 12:45"), 6)]
 
 
+def test_a_batch_reads_only_its_own_months_and_periods_cross_their_ends(inbox, files_read):
+    def job_after(*starts: str):
+        inbox.land("trips", frame(inbox.spark, list(map(ride, starts)), DELIVERED_RIDES).toArrow())
+        files_read.clear()
+        job = demand.busy_periods(inbox.stream("trips"), inbox.path)
+        job.catch_up()
+        return job
+
+    job_after("2023-06-10 08:00", "2023-07-31 19:50", "2023-07-31 20:20")
+    job = job_after("2023-07-31 20:05")
+    assert files_read and all("part=202308" in path for path in files_read)
+    assert tuples(job.result()) == [("A", utc("2023-07-31 23:50"), utc("2023-08-01 00:20"), 3)]
+
+
 def test_finished_files_are_not_read_again(inbox):
     def rides_after(file_name: str, ride_id: str):
         path = inbox.folder / "raw" / file_name
