@@ -21,7 +21,7 @@ from spokeflow.queries.stations import (
 from spokeflow.queries.weather import CLEAN_WEATHER_SQL, clean_weather
 from spokeflow.session import concurrently
 from spokeflow.sources.dataset import load
-from spokeflow.sources.scratch import materialize, new_folder
+from spokeflow.sources.scratch import as_table, materialize, new_folder
 from spokeflow.sources.tables import store, write_table
 
 
@@ -146,8 +146,8 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "clean_weather": weather,
             "stations": station_dimension(spark, data_dir),
             "zones": zones,
-            # Flows only fill the grid's rows in, so counting the series need not compute them.
-            "series": series.zone_time_grid(zones, weather),
+            # Stored first: for a bare count, Spark would leave the join with the flows out.
+            "series": as_table(zone_series(spark, data_dir), "series"),
         }
     )
 
