@@ -3,6 +3,7 @@
 from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,10 +30,44 @@ def test_moves_cost_no_more_than_the_best_pairing_of_single_bikes(surplus, defic
     assert (moves * cost).sum() == min(sum(per_bike[p] for p in enumerate(to)) for to in pairings)
 
 
+def can_be_made_cheaper(moves, surplus, deficit, cost, tolerance: float = 0) -> bool:
+    """Whether bikes can be rerouted round a cycle at a gain; a plan without one is optimal."""
+    givers, takers = slice(0, len(surplus)), slice(len(surplus), -2)
+    source, sink = -2, -1
+    steps = np.full((len(surplus) + len(deficit) + 2,) * 2, np.inf)
+    steps[givers, takers] = cost + tolerance
+    steps[takers, givers] = np.where(moves > 0, tolerance - cost, np.inf).T
+    for edges, is_open in [
+        ((source, givers), moves.sum(axis=1) < surplus),
+        ((givers, source), moves.sum(axis=1) > 0),
+        ((takers, sink), moves.sum(axis=0) < deficit),
+        ((sink, takers), moves.sum(axis=0) > 0),
+    ]:
+        steps[edges] = np.where(is_open, 0, np.inf)
+    for via in range(len(steps)):
+        steps = np.minimum(steps, steps[:, via, None] + steps[via])
+    return bool((steps.diagonal() < 0).any())
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_large_plans_cannot_be_made_cheaper(seed):
+    pick = np.random.default_rng(seed)
+    surplus, deficit = pick.integers(1, 40, 25), pick.integers(1, 40, 20 + seed)
+    cost = pick.integers(0, 500, (len(surplus), len(deficit))).astype(float)
+    moves = cheapest_moves(surplus, deficit, cost)
+    assert moves.sum() == min(surplus.sum(), deficit.sum())
+    assert not can_be_made_cheaper(moves, surplus, deficit, cost)
+    assert can_be_made_cheaper(moves, surplus, deficit, 500 - cost)
+
+
 @pytest.mark.parametrize("tables", ["city", "awkward"])
-def test_each_day_moves_all_it_can_over_the_least_distance(spark, request, tables):
+def test_each_days_stored_moves_take_all_they_can_over_the_least_distance(
+    spark, request, tmp_path, monkeypatch, tables
+):
     data_dir = request.getfixturevalue(tables)
+    monkeypatch.setattr(flows, "new_folder", lambda *_: str(tmp_path))
     found = to_pandas(flows.rebalancing_plan(spark, data_dir)).set_index("day")
+    stored = pd.read_parquet(tmp_path / "moves")
     balances = sql_frame(
         data_dir,
         f"""SELECT timezone('America/New_York', time)::DATE AS day, zone_id, zone_lat, zone_lng,
@@ -45,6 +80,12 @@ def test_each_day_moves_all_it_can_over_the_least_distance(spark, request, table
         surplus, deficit = gives["balance"].to_numpy(), -takes["balance"].to_numpy()
         origins, goals = (side[["zone_lat", "zone_lng"]].to_numpy().T for side in (gives, takes))
         km = brute_force.metres_between(*origins[:, :, None], *goals[:, None]) / 1_000
-        least = (cheapest_moves(surplus, deficit, np.rint(km * 1e6)) * km).sum()
+        moves = np.zeros(km.shape, int)
+        for _, origin, goal, bikes, _ in stored[stored["day"] == day].itertuples(index=False):
+            moves[np.ix_(gives["zone_id"] == origin, takes["zone_id"] == goal)] += bikes
+
         totals = [surplus.sum(), deficit.sum()]
-        assert list(found.loc[day]) == pytest.approx([*totals, min(totals), least])
+        assert moves.sum() == min(totals)
+        assert (moves.sum(axis=1) <= surplus).all() and (moves.sum(axis=0) <= deficit).all()
+        assert not can_be_made_cheaper(moves, surplus, deficit, km, tolerance=1e-5)
+        assert list(found.loc[day]) == pytest.approx([*totals, min(totals), (moves * km).sum()])

@@ -5,6 +5,7 @@ import pytest
 
 from spokeflow.operators import zoning
 from spokeflow.queries import stations as queries
+from spokeflow.queries import steps
 from spokeflow.queries.rides import RIDE_ENDS_SQL
 from spokeflow.sources.schemas import ZONES
 from spokeflow.sources.tables import small_table
@@ -37,6 +38,12 @@ def test_refined_zones_equal_twenty_plain_iterations(spark, city, points, refine
     assert list(zones["stations"]) == list(np.bincount(owners, minlength=len(refined)))
 
 
+def test_the_centroids_are_those_of_the_fitted_zones(spark, city, points):
+    centroids = steps.zone_centroids(spark, city)
+    assert tuples(centroids) == sorted(set(tuples(queries.fit_zones(spark, city), *ZONES.names)))
+    assert_settled(points, to_pandas(centroids)[CENTRE].to_numpy())
+
+
 def test_fitted_zones_are_settled_and_as_good_as_planned_ones(spark, city, points, refined):
     fitted = to_pandas(queries.fit_zones(spark, city))
     zones = fitted.drop_duplicates("zone_id").sort_values("zone_id")
