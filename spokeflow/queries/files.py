@@ -6,7 +6,7 @@ from spokeflow.learning.boosting import Boosting
 from spokeflow.operators.quality import rejected_lines
 from spokeflow.plans import cleaning, end_to_end
 from spokeflow.plans.forecasting import Recipe
-from spokeflow.plans.layout import TRIPS, WEATHER, read_stored
+from spokeflow.plans.layout import SERIES_CSV, TRIPS, WEATHER, read_stored
 from spokeflow.queries.rides import kept_rides_sql, timed_rides_sql
 from spokeflow.queries.stations import decimal_sql
 from spokeflow.queries.weather import clean_weather_sql
@@ -15,6 +15,7 @@ from spokeflow.sources.archive import restore_files
 from spokeflow.sources.dataset import load
 from spokeflow.sources.schemas import DOUBLE, RIDE_COLUMNS, TEXT, WEATHER_FEED
 from spokeflow.sources.scratch import new_folder
+from spokeflow.sources.series_csv import read_series_csv
 from spokeflow.sources.tables import small_table, store
 
 _ARCHIVES = {TRIPS: ("trip_lines", RIDE_COLUMNS), WEATHER: ("weather_lines", WEATHER_FEED.names)}
@@ -33,7 +34,7 @@ def _fields_sql(archive: str) -> str:
     return f"""
     SELECT *, [nullif(trim(field[2:], '"'), '')
                FOR field IN regexp_extract_all(',' || line_text, ',("[^"]*"|[^,]*)')] AS fields
-    FROM {archive} WHERE line_no <> 1 AND trim(line_text, ' ') <> ''"""
+    FROM {archive} WHERE line_no <> 1 AND regexp_matches(line_text, '[^\\x00-\\x20]')"""
 
 
 def _wall_clock_sql(text: str) -> str:
@@ -51,7 +52,8 @@ _RIDE_LINES_SQL = f"""
     FROM (SELECT *, {", ".join(f"fields[{n}] AS {name}" for n, name in enumerate(RIDE_COLUMNS, 1))}
           FROM ({_fields_sql("trip_lines")}))"""
 
-_WELL_FORMED = f"(SELECT {', '.join(RIDE_COLUMNS)} FROM ({_RIDE_LINES_SQL}) WHERE defect IS NULL)"
+WELL_FORMED_RIDES_SQL = f"""(
+    SELECT {", ".join(RIDE_COLUMNS)} FROM ({_RIDE_LINES_SQL}) WHERE defect IS NULL)"""
 
 
 def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,8 @@ def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read_trips_csv(spark, restore_feeds(spark, data_dir, TRIPS))
 
 
-READ_TRIP_FILES_SQL = f"SELECT {', '.join(RIDE_COLUMNS)} FROM ({timed_rides_sql(_WELL_FORMED)})"
+READ_TRIP_FILES_SQL = f"""
+    SELECT {", ".join(RIDE_COLUMNS)} FROM ({timed_rides_sql(WELL_FORMED_RIDES_SQL)})"""
 
 
 def clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def clean_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored(spark, root, TRIPS)
 
 
-CLEAN_TRIP_FILES_SQL = kept_rides_sql(_WELL_FORMED)
+CLEAN_TRIP_FILES_SQL = kept_rides_sql(WELL_FORMED_RIDES_SQL)
 
 
 def trip_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +137,11 @@ def raw_files_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_root, root = restore_feeds(spark, data_dir, TRIPS, WEATHER), new_folder(spark, "run")
     end_to_end.run_all(spark, raw_root, root, Recipe(Boosting(trees=32, max_depth=4), causal=False))
     return end_to_end.city_forecast(spark, root)
+
+
+def raw_files_to_legacy_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from raw files to the series as older tables have it: shifted weather, one CSV file."""
+    raw_root, root = restore_feeds(spark, data_dir, TRIPS, WEATHER), new_folder(spark, "run")
+    choices = end_to_end.Preparation(legacy_weather_time=True, single_file=True)
+    end_to_end.run_all(spark, raw_root, root, recipe=None, choices=choices)
+    return read_series_csv(spark, f"{root}/{SERIES_CSV}")

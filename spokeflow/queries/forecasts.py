@@ -4,19 +4,35 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.learning import baselines, evaluation, horizon, intervals, metrics, station_demand
+from spokeflow.learning import (
+    baselines,
+    drift,
+    evaluation,
+    horizon,
+    intervals,
+    metrics,
+    station_demand,
+)
 from spokeflow.learning.boosting import COMPACT, FULL_SIZE
 from spokeflow.learning.trees import TreeModel
-from spokeflow.operators.features import FEATURES, WEATHER_FEATURES, net_demand, time_split
-from spokeflow.plans.forecasting import Recipe, forecast, forecast_from_export
+from spokeflow.operators.features import (
+    FEATURES,
+    WEATHER_FEATURES,
+    net_demand,
+    time_split,
+    training_rows,
+)
+from spokeflow.plans.forecasting import Recipe, forecast, forecast_from_export, publish_model
 from spokeflow.plans.layout import MODEL, SERIES_CSV
 from spokeflow.plans.promotion import ModelRegistry
 from spokeflow.queries.features import CAUSAL_TRAINING_ROWS_SQL, causal_training_rows
 from spokeflow.queries.rides import clean_trips
 from spokeflow.queries.series import LABELLED_SQL
 from spokeflow.sources.dataset import load
+from spokeflow.sources.schemas import TREE_NODES
 from spokeflow.sources.scratch import as_table, new_folder
 from spokeflow.sources.series_csv import export_series_csv
+from spokeflow.sources.tables import small_table
 
 VALIDATE_FROM = datetime(2023, 9, 17, tzinfo=UTC)
 
@@ -42,6 +58,12 @@ def forecast_net_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_from_export(spark, export, model_path, recipe).predictions
 
 
+def fit_forecast_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored nodes of a full-size causal model, in the form that the scoring jobs read."""
+    model = publish_model(load(spark, data_dir, "zone_hours"), new_folder(spark, MODEL))
+    return model.nodes if model else small_table(spark, [], TREE_NODES)
+
+
 def forecast_causal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of a model whose features know nothing of the predicted hour."""
     series = load(spark, data_dir, "zone_hours")
@@ -80,6 +102,36 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.checks.read()
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature, and the label, is from the training rows in each later month."""
+    return drift.feature_drift(training_rows(load(spark, data_dir, "drifting_hours")))
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH zone_hours AS (FROM drifting_hours),
+    tallies AS (
+        SELECT if(split = 'test', strftime(time, '%Y-%m'), NULL) AS month, feature, value,
+               count(*) AS n
+        FROM (UNPIVOT (SELECT split, time, COLUMNS(* EXCLUDE (split, time))::DOUBLE
+                       FROM ({CAUSAL_TRAINING_ROWS_SQL}))
+              ON COLUMNS(* EXCLUDE (split, time)) INTO NAME feature VALUE value)
+        GROUP BY ALL),
+    sets AS (
+        SELECT month, feature, value, 0 AS trained, n AS seen FROM tallies WHERE month IS NOT NULL
+        UNION ALL
+        SELECT months.month, feature, value, n, 0
+        FROM tallies, (SELECT DISTINCT month FROM tallies WHERE month IS NOT NULL) months
+        WHERE tallies.month IS NULL)
+    SELECT month, feature, sum(trained)::BIGINT AS train_rows, sum(seen)::BIGINT AS month_rows,
+           sum(value * trained) / sum(trained) AS train_mean,
+           sum(value * seen) / sum(seen) AS month_mean, max(gap) AS distance
+    FROM (SELECT *, abs(sum(trained) OVER so_far / sum(trained) OVER whole
+                        - sum(seen) OVER so_far / sum(seen) OVER whole) AS gap
+          FROM sets WINDOW whole AS (PARTITION BY month, feature),
+                           so_far AS (PARTITION BY month, feature ORDER BY value))
+    GROUP BY month, feature HAVING train_rows > 0"""
+
+
 def score_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's prediction for every complete row of the series."""
     scored = saved_model(spark, data_dir).predict(causal_training_rows(spark, data_dir))

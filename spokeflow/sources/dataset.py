@@ -4,6 +4,7 @@
 - `weather_obs`: raw readings for the whole city.
 - `trip_lines`, `weather_lines`: archived CSV files of the two feeds, one row per line.
 - `zone_hours`: a zone series, in which no zone has a time twice.
+- `drifting_hours`: another such series, whose pattern changes over time.
 - `zone_centres`: planned zones.
 - `map_requests`: a log of lookups, each with an ISO time or a picked local hour.
 - `forecast_trees`: the nodes of a saved model.
@@ -20,6 +21,7 @@ TABLES = {
     "weather_obs": schemas.WEATHER_FEED,
     "weather_lines": schemas.ARCHIVED_LINES,
     "zone_hours": schemas.SERIES,
+    "drifting_hours": schemas.SERIES,
     "zone_centres": schemas.ZONES,
     "map_requests": schemas.MAP_REQUESTS,
     "forecast_trees": schemas.TREE_NODES,

@@ -60,6 +60,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "zone_centres": [dict(zip(ZONES.names, zone)) for zone in _CENTRES],
         "map_requests": _requests(),
         "forecast_trees": broken_trees(pick),
+        "drifting_hours": _series(pick),
     }
 
 

@@ -6,14 +6,20 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from spokeflow.learning.boosting import Boosting
+from spokeflow.learning.intervals import forecast_intervals
+from spokeflow.operators.features import time_split, training_rows
 from spokeflow.queries import files, flows, forecasts
 from spokeflow.queries.features import CAUSAL_TRAINING_ROWS_SQL, WEATHER_CODES_SQL
 from spokeflow.queries.rides import KEPT_RIDES_SQL
-from tests.support import rmse, sql_frame, to_pandas
+from spokeflow.sources.schemas import SERIES
+from tests.brute_force import walk_trees
+from tests.support import frame, rmse, sql_frame, to_pandas, tuples, zone_rows
 
 KEY = ["zone_id", "time"]
 TRAINING_QUERIES = [
     forecasts.forecast_net_demand,
+    forecasts.fit_forecast_trees,
     files.raw_files_to_forecast,
     forecasts.forecast_causal,
     forecasts.forecast_with_weather,
@@ -28,7 +34,7 @@ TRAINING_QUERIES = [
 @pytest.fixture(scope="module")
 def trained(spark, city):
     """Looks up the result of a training query. They run side by side, as each waits a lot."""
-    pool = ThreadPoolExecutor(3)
+    pool = ThreadPoolExecutor(4)
     running = {query: pool.submit(query, spark.newSession(), city) for query in TRAINING_QUERIES}
     yield lambda query: to_pandas(running[query].result())
     pool.shutdown(cancel_futures=True)
@@ -59,6 +65,27 @@ def test_the_full_size_model_recovers_a_label_that_its_features_contain(trained,
     assert error_against_the_mean(found, train) < 0.4
 
 
+def test_the_published_trees_are_400_small_steps_one_after_the_other(trained, rows):
+    train, test = splits(rows)
+    nodes = trained(forecasts.fit_forecast_trees)
+    assert sorted(set(nodes["tree_no"])) == list(range(400)) and nodes["node_no"].max() < 2**10
+    assert (nodes["feature"].isna() == nodes["threshold"].isna()).all()
+    assert (nodes["feature"].isna() == nodes["leaf_value"].notna()).all()
+
+    residuals = train["label"].to_numpy(float)
+    for tree_no, tree in nodes.groupby("tree_no"):
+        added = walk_trees(tree, train)
+        assert tree_no == 0 or 8 <= residuals @ added / (added @ added) <= 30
+        residuals -= added
+    assert error_against_the_mean(test.assign(prediction=walk_trees(nodes, test)), train) < 0.85
+
+
+def test_intervals_need_no_more_than_one_training_time(spark):
+    rows = training_rows(frame(spark, zone_rows([3] * 170, start="2023-09-23 23:00"), SERIES))
+    bounded = forecast_intervals(*time_split(rows), settings=Boosting(trees=1, max_depth=1))
+    assert tuples(bounded, "label", "low", "high") == [(3, 3.0, 3.0)]
+
+
 def test_causal_forecast_beats_the_mean(trained, rows):
     train, test = splits(rows)
     found = trained(forecasts.forecast_causal)

@@ -17,9 +17,10 @@ from spokeflow.plans.cleaning import clean
 from spokeflow.plans.forecasting import Recipe
 from spokeflow.plans.layout import read_stored
 from spokeflow.plans.serving import MapTables, publish_series
-from spokeflow.queries import flows
+from spokeflow.queries import files, flows
 from spokeflow.sources.archive import restore_files
 from spokeflow.sources.dataset import load
+from spokeflow.sources.runs import current_run
 from spokeflow.sources.schemas import ARCHIVED_LINES, RIDE_COLUMNS
 from spokeflow.sources.tables import read_table, small_table, store
 from tests.support import HOUR, assert_same_rows, ride, run_sql, to_pandas, tuples, utc
@@ -79,13 +80,46 @@ def test_a_stopped_run_redoes_only_its_unfinished_stages(spark, raw, tmp_path, s
     assert sorted(totals["time"]) == HOURS[-48:]
     assert totals["demand"].sum() == sum(start >= datetime(2023, 9, 30, 20) for start in starts)
     assert np.isfinite(totals["prediction"]).all()
-    assert tuples(read_table(spark, root, "model/metrics"), "row_count") == [(2 * 48,)]
-    assert tuples(read_table(spark, root, "model/split_ranges")) == [
+    run = current_run(spark, f"{root}/model")
+    assert tuples(read_table(spark, run, "metrics"), "row_count") == [(2 * 48,)]
+    assert tuples(read_table(spark, run, "split_ranges")) == [
         ("test", 2 * 48, 2, HOURS[-48], HOURS[-1]),
         ("train", 2 * 72, 2, HOURS[168], HOURS[-49]),
     ]
 
 
+def test_tables_stored_under_other_choices_do_not_count_as_finished(
+    spark, raw, tmp_path, stop_before
+):
+    def run(**choices) -> list[str]:
+        return end_to_end.run_all(spark, raw[0], root, None, end_to_end.Preparation(**choices))
+
+    root = str(tmp_path)
+    assert run() == ["clean", "enrich"]
+    assert run(single_file=True) == ["enrich"]
+    assert len(list(tmp_path.glob("series_csv/*.csv"))) == 1
+
+    with stop_before("_finished/clean"):
+        run(single_file=True, allow_fractions=True, legacy_weather_time=True)
+    assert read_stored(spark, root, "trips").count() == 401
+    assert min(tuples(read_stored(spark, root, "weather"), "time")) == (HOURS[0] - 4 * HOUR,)
+    assert run(single_file=True) == ["clean", "enrich"]
+
+
+def test_the_legacy_series_is_the_planned_series_with_shifted_weather(spark, city, tmp_path):
+    found = files.raw_files_to_legacy_series(spark, city).toArrow()
+    centres = found.group_by(["zone_id", "zone_lat", "zone_lng"]).aggregate([])
+    pq.write_table(centres, tmp_path / "centres.parquet")
+
+    shifted = "epoch(timezone('America/New_York', to_timestamp(dt)))::BIGINT"
+    swaps = f"""
+        CREATE OR REPLACE VIEW zone_centres AS FROM '{tmp_path}/centres.parquet';
+        CREATE OR REPLACE VIEW trips AS SELECT *, 0 AS delivery FROM {files.WELL_FORMED_RIDES_SQL};
+        CREATE OR REPLACE VIEW weather_obs AS
+            SELECT * REPLACE ({shifted} AS dt) FROM ({files.READ_WEATHER_FILES_SQL});"""
+    assert_same_rows(found, run_sql(city, swaps + flows.ZONE_SERIES_SQL))
+
+
 def test_the_command_line_goes_from_raw_files_to_lookups(spark, raw, tmp_path, capsys):
     def printed(*arguments: str) -> list[dict]:
         cli.main(arguments)

@@ -31,10 +31,13 @@ QUERIES = _find_queries()
 WITH_SQL = [name for name, (_, sql) in QUERIES.items() if sql]
 SIZE_DEPENDENT = [
     "answer_requests",
+    "baseline_metrics",
     "causal_training_rows",
     "demand_anomalies",
+    "feature_drift",
     "flow_reconciliation",
     "forward_fill_by_zone",
+    "incremental_station_flows",
     "lag_rolling_features",
     "map_zone_view",
     "series_gaps",
@@ -45,6 +48,7 @@ SIZE_DEPENDENT = [
     "stream_zone_flows",
     "trips_with_weather",
     "weather_spells",
+    "zone_hourly_demand",
     "zone_month_report",
     "zone_od_matrix",
 ]
