@@ -25,9 +25,9 @@ def feature_drift(
     reduced to counts of distinct values, and only those are put in order.
     """
     month = F.when(F.col("time") >= cutoff, month_text(local_date("time", "UTC")))
-    values = rows.select(month.alias("month"), *(F.col(c).cast("double") for c in columns))
-    tallies = values.unpivot("month", list(columns), "feature", "value")
-    tallies = as_table(tallies.groupBy(*_SET, "value").count(), "drift")
+    values = rows.select(month.alias("_month"), *(F.col(c).cast("double") for c in columns))
+    values = values.unpivot("_month", list(columns), "feature", "value").toDF(*_SET, "value")
+    tallies = as_table(values.groupBy(*_SET, "value").count(), "drift")
 
     months = [row.month for row in tallies.select("month").dropna().distinct().collect()]
     compared_in = F.when(F.isnull("month"), F.lit(months)).otherwise(F.array("month"))

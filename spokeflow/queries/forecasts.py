@@ -115,7 +115,7 @@ FEATURE_DRIFT_SQL = f"""
         FROM (UNPIVOT (SELECT split, time, COLUMNS(* EXCLUDE (split, time))::DOUBLE
                        FROM ({CAUSAL_TRAINING_ROWS_SQL}))
               ON COLUMNS(* EXCLUDE (split, time)) INTO NAME feature VALUE value)
-        GROUP BY ALL),
+        GROUP BY 1, 2, 3),
     sets AS (
         SELECT month, feature, value, 0 AS trained, n AS seen FROM tallies WHERE month IS NOT NULL
         UNION ALL
