@@ -1,4 +1,4 @@
-"""Control over how often a costly expression is evaluated."""
+"""Helpers for whole rows, and control over how often a costly expression is evaluated."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, even one with dots in it."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def row_hash(rows: DataFrame, *more: Column) -> Column:
+    """A 64-bit hash of all the columns that Spark can hash, and of any more values."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*map(column, names), *more)
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """`withColumns` for parsing and time-zone work whose results are then filtered on.
 

@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import row_hash
 from spokeflow.sources.scratch import materialize_for_join
 
 
@@ -109,8 +110,7 @@ class Spread:
         """
         if not self.ways:
             return _equi_join(facts, lookup.hint("merge"), self.on, how, condition)
-        content = [F.col(f"`{name}`") for name, kind in facts.dtypes if _is_hashable(kind)]
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), self._ways_of(self.on))
+        salt = F.pmod(row_hash(facts, F.spark_partition_id()), self._ways_of(self.on))
         like_facts = [F.col(key).try_cast(facts.schema[key].dataType) for key in self.on]
         copies = F.explode(F.sequence(F.lit(0), self._ways_of(like_facts) - 1))
         return _equi_join(
@@ -127,10 +127,6 @@ class Spread:
         return F.when(hashed.isin(*self.ways), ways[hashed]).otherwise(1)
 
 
-def _is_hashable(kind: str) -> bool:
-    return "map<" not in kind and "variant" not in kind
-
-
 def _equi_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
