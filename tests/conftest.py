@@ -2,21 +2,28 @@
 
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 
+from spokeflow.queries import forecasts
 from spokeflow.session import get_session
 from spokeflow.sources import folders
 from spokeflow.sources.batches import BatchTable
 from tests.awkward import awkward_tables
-from tests.support import write_dataset
+from tests.support import to_pandas, write_dataset
 
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder under TEST_DATA_DIR to read")
 
 
+def pytest_collection_modifyitems(items):
+    """Leave the tests of the full-size models to the end, when those have had time to train."""
+    items.sort(key=lambda item: "full_size" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session(
@@ -54,8 +61,24 @@ def empty(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def full_size(spark, city):
+    """The results of the two 400-tree queries. Those mostly wait, so they run beside other tests."""
+    queries = forecasts.forecast_net_demand, forecasts.fit_forecast_trees
+    pool = ThreadPoolExecutor(len(queries))
+    running = {query: pool.submit(query, spark.newSession(), city) for query in queries}
+    yield lambda query: to_pandas(running[query].result())
+    pool.shutdown(wait=False)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_training_early(request):
+    if any("full_size" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("full_size")
+
+
 @pytest.fixture
-def stop_before(monkeypatch):
+def stop_before(monkeypatch, tmp_path):
     """A context in which a job dies after writing its data but before writing a given marker."""
 
     @contextmanager
@@ -63,7 +86,7 @@ def stop_before(monkeypatch):
         mark = folders.mark
 
         def mark_or_stop(spark, path):
-            if re.search(marker_pattern, path):
+            if str(tmp_path) in path and re.search(marker_pattern, path):
                 raise RuntimeError("stopped on purpose")
             mark(spark, path)
 

@@ -18,8 +18,6 @@ from tests.support import frame, rmse, sql_frame, to_pandas, tuples, zone_rows
 
 KEY = ["zone_id", "time"]
 TRAINING_QUERIES = [
-    forecasts.forecast_net_demand,
-    forecasts.fit_forecast_trees,
     files.raw_files_to_forecast,
     forecasts.forecast_causal,
     forecasts.forecast_with_weather,
@@ -58,16 +56,16 @@ def error_against_the_mean(found: pd.DataFrame, train: pd.DataFrame) -> float:
     return rmse(found["label"] - found["prediction"]) / rmse(found["label"] - train["label"].mean())
 
 
-def test_the_full_size_model_recovers_a_label_that_its_features_contain(trained, rows):
+def test_the_full_size_model_recovers_a_label_that_its_features_contain(full_size, rows):
     train, test = splits(rows)
-    found = trained(forecasts.forecast_net_demand)
+    found = full_size(forecasts.forecast_net_demand)
     assert_covers(found, test)
     assert error_against_the_mean(found, train) < 0.4
 
 
-def test_the_published_trees_are_400_small_steps_one_after_the_other(trained, rows):
+def test_the_published_trees_are_400_small_steps_one_after_the_other(full_size, rows):
     train, test = splits(rows)
-    nodes = trained(forecasts.fit_forecast_trees)
+    nodes = full_size(forecasts.fit_forecast_trees)
     assert sorted(set(nodes["tree_no"])) == list(range(400)) and nodes["node_no"].max() < 2**10
     assert (nodes["feature"].isna() == nodes["threshold"].isna()).all()
     assert (nodes["feature"].isna() == nodes["leaf_value"].notna()).all()

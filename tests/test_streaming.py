@@ -74,7 +74,8 @@ def test_stops_before_and_after_a_commit_neither_lose_nor_double(
 
     def mark_then_stop(spark, path, mark=folders.mark):
         mark(spark, path)
-        raise RuntimeError("stopped on purpose")
+        if inbox.path in path:
+            raise RuntimeError("stopped on purpose")
 
     inbox.land("trips", second)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
