@@ -10,43 +10,62 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.arrays import row_numbers, values_of
 from spokeflow.llm.jaccard.shingles import Similarity
-from spokeflow.scaling.joins import join_lookup
+from spokeflow.scaling.joins import Lookup, join_lookup
+from spokeflow.session import parallelism
 from spokeflow.settings import Limit
 
 BLOCK_SETS = Limit("spark.spokeflow.jaccardBlockSets", 256)
 _BLOCK_SHINGLES = 1_000_000
 _MATRIX_COLUMNS = 4_096
-_TILE = ("pivot", "block", "other_block")
 
 
 def own_tiles(members: DataFrame) -> DataFrame:
-    """Each block of each neighbourhood by itself, with the pivot added to tie the blocks together."""
-    blocks = _blocks(members.withColumn("root", F.lit(None).cast("long")))
-    pivots = blocks.selectExpr("pivot", "pivot AS set_no", "block")
-    return blocks.union(pivots).distinct().selectExpr("*", "block AS other_block", "true AS first")
+    """Each block of each neighbourhood by itself, with the pivot added to tie them together."""
+    sizes = members.groupBy("pivot").agg(_blocks_needed(members)).where("blocks > 1")
+    blocks = join_lookup(members, sizes, ["pivot"], "left").select("pivot", "set_no", _block())
+    with_pivots = blocks.union(blocks.select("pivot", "pivot", "block")).distinct()
+    return with_pivots.selectExpr("set_no", "array(pivot, block) AS tile", "true AS first")
 
 
 def open_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that cover every pair of a neighbourhood, except within a large group of one `root`."""
-    blocks = _blocks(members)
-    names = blocks.select("pivot", "block").distinct()
-    pairs = names.join(names.withColumnRenamed("block", "other_block"), "pivot").where(
-        "block <= other_block AND (block.root IS NULL OR block.root != other_block.root)"
+    """Tiles that cover every pair of a neighbourhood, except those within a large connected group.
+
+    Members with one `root` are connected. More than a block of them are a `crowd` with blocks of
+    its own, and all others make up one more. Crowds are paired first, and only then their blocks.
+    """
+    large = members.groupBy("pivot", "root").agg(_blocks_needed(members)).where("blocks > 1")
+    members = join_lookup(members, large, ["pivot", "root"], "left").selectExpr(
+        "set_no", "size", "pivot", "if(blocks IS NULL, array(pivot), array(pivot, root)) AS crowd"
     )
-    sides = pairs.selectExpr("*", "explode(array_distinct(array(block, other_block))) AS side")
-    return sides.join(blocks.withColumnRenamed("block", "side"), ["pivot", "side"]).selectExpr(
-        "set_no", *_TILE, "side = block AS first"
+    crowds = Lookup.of(members.groupBy("pivot", "crowd").agg(_blocks_needed(members)))
+    placed = crowds.join(members, ["pivot", "crowd"]).select("set_no", "crowd", _block())
+
+    numbers = "explode(sequence({}, {} - 1))"
+    pairs = (
+        crowds.rows.join(crowds.rows.toDF("pivot", "other_crowd", "other_blocks"), "pivot")
+        .where("crowd < other_crowd OR size(other_crowd) = 1 AND crowd = other_crowd")
+        .withColumn("block", F.expr(numbers.format("0L", "blocks")))
+        .repartition(parallelism(members.sparkSession), "crowd", "other_crowd", "block")
+        .withColumn("start", F.expr("if(crowd = other_crowd, block, 0L)"))
+        .withColumn("other_block", F.expr(numbers.format("start", "other_blocks")))
     )
+    sides = pairs.selectExpr(
+        "concat(crowd, other_crowd, array(block, other_block))",
+        "crowd = other_crowd AND block = other_block",
+        "stack(2, crowd, block, true, other_crowd, other_block, false)",
+    )
+    sides = sides.toDF("tile", "alone", "crowd", "block", "first").where("first OR NOT alone")
+    return sides.join(placed, ["crowd", "block"]).select("set_no", "tile", "first")
 
 
 def split_pivots(members: DataFrame) -> DataFrame:
     """The pivots whose neighbourhood takes more than one block."""
-    sizes = members.groupBy("pivot").agg(F.expr(_blocks_needed(members)).alias("blocks"))
+    sizes = members.groupBy("pivot").agg(_blocks_needed(members))
     return sizes.where("blocks > 1").select("pivot")
 
 
@@ -63,30 +82,16 @@ def verify(
         return pa.table({"node": ids[rows], "other": ids[columns]})
 
     loaded = tiles.join(sets.select("set_no", "doc_id", "shingles"), "set_no")
-    return (
-        loaded.select(F.to_json(F.struct(*_TILE)).alias("tile"), "first", "doc_id", "shingles")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: compare(tile.sort_by("doc_id")), "node long, other long")
-    )
+    return loaded.drop("set_no").groupBy("tile").applyInArrow(compare, "node long, other long")
 
 
-def _blocks_needed(members: DataFrame) -> str:
-    per_block = BLOCK_SETS.of(members.sparkSession)
-    return f"ceil(greatest(count(*) / {per_block}, sum(size) / {_BLOCK_SHINGLES}))"
+def _blocks_needed(members: DataFrame) -> Column:
+    by_sets = F.count("*") / BLOCK_SETS.of(members.sparkSession)
+    return F.ceil(F.greatest(by_sets, F.sum("size") / _BLOCK_SHINGLES)).alias("blocks")
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Each member's `block`. A root with more than a block of members gets blocks of its own."""
-    needed = F.expr(_blocks_needed(members))
-    large = members.groupBy("pivot", "root").agg(needed.alias("own")).where("own > 1")
-    members = join_lookup(members, large, ["pivot", "root"], "left")
-    pooled = members.where("own IS NULL").groupBy("pivot").agg(needed.alias("pooled"))
-    return join_lookup(members, pooled.where("pooled > 1"), ["pivot"], "left").selectExpr(
-        "pivot",
-        "set_no",
-        """struct(if(own IS NULL, NULL, root) AS root,
-                  pmod(xxhash64(set_no), coalesce(own, pooled, 1)) AS number) AS block""",
-    )
+def _block() -> Column:
+    return F.expr("pmod(xxhash64(set_no), nvl(blocks, 1)) AS block")
 
 
 def _linked_pairs(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:

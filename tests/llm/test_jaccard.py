@@ -97,7 +97,7 @@ def test_a_connected_crowd_is_not_compared_with_itself(spark):
     members = spark.range(20_000).selectExpr(
         "0L AS pivot", "id AS set_no", "100 AS size", "if(id < 50, id + 1, 0) AS root"
     )
-    sizes = tiles.open_tiles(members).groupBy("block", "other_block").count()
+    sizes = tiles.open_tiles(members).groupBy("tile").count()
     tile_count, fullest = sizes.selectExpr("count(*)", "max(count)").first()
     assert tile_count == 1 + 78 and fullest < 400
 
