@@ -1,5 +1,6 @@
 """Files that tasks open themselves, to read byte ranges or to write, on any Arrow file system."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,15 +29,20 @@ def empty_folder(spark: SparkSession, folder: str) -> str:
 
 def open_ranges(uri: str) -> pa.NativeFile:
     """Open a file for `read_at`."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = _locate(uri)
     return file_system.open_input_file(path)
 
 
 @contextmanager
 def write_whole(uri: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and then rename, so that a lost task leaves nothing half done."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = _locate(uri)
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None) as stream:
         yield stream
     file_system.move(draft, path)
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Arrow knows S3 under one scheme, and Hadoop under three."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

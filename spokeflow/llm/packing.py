@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import row_hash
 from spokeflow.llm.arrays import as_binary, offsets_of, row_numbers
 from spokeflow.llm.bpe import Vocabulary, shared_codec
 from spokeflow.llm.texts import slices, whole_text
@@ -166,9 +167,8 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     pieces = as_table(pieces.drop("sequence_id", "offset"), "pieces")
     fits = F.col("length").between(1, packing.longest_piece)
     # Under a name of their own, the caller's columns cannot clash with those used here.
-    rows = pieces.select(
-        F.struct("*").alias("row"), F.when(fits, F.col("length")).otherwise(0).alias("length")
-    )
+    rows = pieces.select(F.struct("*"), row_hash(pieces), F.when(fits, pieces.length).otherwise(0))
+    rows = rows.toDF("row", "hash", "length")
     histogram = dict(rows.groupBy("length").count().collect())
     plan = plan_placements({length: n for length, n in histogram.items() if length}, packing)
     # Each placement ends a length or fills a batch further, so capacities bound their number.
@@ -190,13 +190,13 @@ def _rank_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFr
     """Number the n rows of each length from 0, in √n shards so that no window is larger than √n."""
     shards = [isqrt(histogram.get(length, 1)) for length in range(max(histogram, default=0) + 1)]
     shard_count = f"array({', '.join(map(str, shards))})[length]"
-    rows = rows.withColumn("shard", F.expr(f"pmod(xxhash64(row), {shard_count})"))
+    rows = rows.withColumn("shard", F.expr(f"pmod(hash, {shard_count})"))
     before = (
         rows.groupBy("length", "shard")
         .count()
         .selectExpr("*", "sum(count) OVER (PARTITION BY length ORDER BY shard) - count AS before")
     )
-    place = F.row_number().over(Window.partitionBy("length", "shard").orderBy(F.xxhash64("row")))
+    place = F.row_number().over(Window.partitionBy("length", "shard").orderBy("hash"))
     return (
         rows.withColumn("place", place)
         .join(before, ["length", "shard"])

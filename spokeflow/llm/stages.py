@@ -5,11 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import column
 from spokeflow.llm.jaccard.join import drop_near_duplicates
 from spokeflow.llm.packing import pack
 from spokeflow.llm.quality_rules import apply_rules
 from spokeflow.llm.queries import quality_model, training_pieces
-from spokeflow.llm.texts import column
 from spokeflow.sources.scratch import Workspace
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

@@ -12,17 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spokeflow.functions.columns import column
 from spokeflow.llm.arrays import offsets_of, ranges, row_sums
 
 # Working arrays take some tens of bytes per byte of text, so this bounds the memory of a task.
 _SLICE_BYTES = 2 << 20
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even one with dots in it."""
-    return F.col(f"`{name.replace('`', '``')}`")
-
-
 def whole_text(name: str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
