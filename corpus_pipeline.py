@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences: clean, classify, deduplicate, pack."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.llm import stages
 from spokeflow.llm.corpus import load
+from spokeflow.llm.packing import sequences
+from spokeflow.session import get_session
 
 STAGES = [
     ("quality_rules", stages.keep_by_rules),
@@ -16,3 +20,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`; each reads what the one before has written."""
     return stages.run_stages(spark, STAGES, load(spark, sf_dir, "documents"), sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    sequences(run(get_session(), arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
