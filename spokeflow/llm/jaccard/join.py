@@ -147,7 +147,7 @@ def _open_sets(
 ) -> DataFrame:
     """The set of each class that could have a partner, given how much of it is private."""
     classes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    sizes = rows.groupBy("doc_id").agg(F.min("n_shingles").alias("size"), F.count("*").alias("rows"))
+    sizes = rows.groupBy("doc_id").agg(F.expr("min(n_shingles) size"), F.expr("count(*) rows"))
     within_slack = f"nvl(private, 0) * 100 <= size * {100 - similarity.percent}"
     open_ids = sizes.join(private, "doc_id", "left").where(f"rows > 1 OR {within_slack}")
     wanted = classes.join(open_ids, "doc_id").select("doc_id").distinct()
@@ -194,7 +194,8 @@ def _postings(
 def _neighbourhoods(postings: DataFrame) -> DataFrame:
     """The sets around each `pivot`: of a signature's holders, that with the least of its own."""
     pivots = postings.groupBy("signature").agg(
-        F.expr("min(struct(private, doc_id, set_no)).set_no AS pivot"), F.count("*").alias("holders")
+        F.expr("min(struct(private, doc_id, set_no)).set_no AS pivot"),
+        F.expr("count(*) AS holders"),
     )
     pivots = pivots.where("holders > 1").drop("holders")
     members = join_lookup(postings, pivots, ["signature"])

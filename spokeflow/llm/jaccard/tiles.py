@@ -72,7 +72,7 @@ def split_pivots(members: DataFrame) -> DataFrame:
 def verify(
     tiles: DataFrame, sets: DataFrame, similarity: Similarity, emit: Literal["forest", "pairs"]
 ) -> DataFrame:
-    """Links (`node`, `other`) between the `doc_id`s of sets: all, or just enough to connect them."""
+    """Links (`node`, `other`) between the sets' `doc_id`s: all, or enough to connect them."""
 
     def compare(tile: pa.Table) -> pa.Table:
         ids = tile["doc_id"].to_numpy()

@@ -40,8 +40,16 @@ TEMPLATES = (
     ("cc0-1.0-name", "CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
     ("gpl-2.0-name", "GPL-2.0-only", "GNU General Public License, version 2"),
     ("gpl-3.0-name", "GPL-3.0-only", "GNU General Public License, version 3"),
-    ("gpl-2.0-later", "GPL-2.0-or-later", "Free Software Foundation; either version 2 of the License"),
-    ("gpl-3.0-later", "GPL-3.0-or-later", "Free Software Foundation, either version 3 of the License"),
+    (
+        "gpl-2.0-later",
+        "GPL-2.0-or-later",
+        "Free Software Foundation; either version 2 of the License",
+    ),
+    (
+        "gpl-3.0-later",
+        "GPL-3.0-or-later",
+        "Free Software Foundation, either version 3 of the License",
+    ),
     (
         "isc-grant",
         "ISC",
@@ -77,4 +85,4 @@ TEMPLATES = (
 def common_templates(spark: SparkSession) -> DataFrame:
     """The templates above as rows of `template`, `license` and `text`."""
     rows = F.array(*(F.struct(*map(F.lit, template)) for template in TEMPLATES))
-    return spark.range(0, 1, numPartitions=1).select(F.inline(rows)).toDF("template", "license", "text")
+    return spark.tvf.inline(rows).toDF("template", "license", "text")

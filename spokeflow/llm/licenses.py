@@ -73,7 +73,7 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, scan: Scan = Scan(
     catalogue = Lookup.of(templates)
     bands = Lookup.of(_template_bands(catalogue.rows, scan))
     if not bands.small:
-        raise ValueError("the templates' bands exceed the broadcast limit; scan for fewer at a time")
+        raise ValueError("the templates exceed the broadcast limit; scan for fewer at a time")
     band_count = bands.rows.agg(F.max("band")).first()[0] or 1
 
     # Copies of a text share their key, so they are retrieved as one.
@@ -157,7 +157,7 @@ def _window_bands(texts: DataFrame, scan: Scan, band_count: int) -> DataFrame:
     words = [f"word_{i}" for i in range(scan.window_words)]
     shingles = [f"shingle_{i}" for i in range(scan.window_shingles)]
     word_hashes = [F.xxhash64(F.get("words", F.col("start") + i)) for i in range(len(words))]
-    shingle_hashes = [_shingle_hash(words[i : i + scan.shingle_words]) for i in range(len(shingles))]
+    shingle_hashes = [_shingle_hash(words[i:][: scan.shingle_words]) for i in range(len(shingles))]
     minimum = F.least(F.lit(0xFFFFFFFF), *(_permuted(F.col(name)) for name in shingles))
     return (
         with_columns_once(texts, {"words": _words("text")})

@@ -205,7 +205,7 @@ def _rank_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFr
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed documents: its `ids`, and its `doc_ids` and their `lengths`."""
+    """One row per sequence of packed documents: its `doc_ids`, their `lengths`, and all `ids`."""
     parts = F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS parts")
     return (
         packed.where("sequence_id IS NOT NULL")

@@ -91,7 +91,7 @@ def format_preferences(
         F.expr("min(turn) FILTER (WHERE NOT same) AS own_fork"),
     )
     parts = as_table(parts, "preference-parts")
-    long_pairs = parts.groupBy("pair_id").agg(F.expr("min(own_fork) AS fork"), F.expr("count(*) AS n"))
+    long_pairs = parts.groupBy("pair_id").agg(F.expr("min(own_fork) fork"), F.expr("count(*) n"))
     parts = join_lookup(parts, long_pairs.where("n > 1").drop("n"), ["pair_id"], "left")
 
     after_fork = "filter(turns, t -> t.turn >= nvl(fork, own_fork))"

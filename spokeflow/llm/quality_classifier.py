@@ -55,7 +55,8 @@ class Subwords:
         """
         starts, offsets = words.windows(2)
         first, second = hashes[words.ids[starts]], hashes[words.ids[starts + 1]]
-        return np.where(first == second, _WORD_SAID_TWICE, self.rows_of(mix(first) + second)), offsets
+        rows = np.where(first == second, _WORD_SAID_TWICE, self.rows_of(mix(first) + second))
+        return rows, offsets
 
     def rows_of(self, hashes: np.ndarray) -> np.ndarray:
         """The table row of each 64-bit hash, by its high half."""
@@ -122,8 +123,8 @@ class Classifier:
     embeddings: np.ndarray
     output: np.ndarray
 
-    def score(self, documents: DataFrame, keep_text: bool = False) -> DataFrame:
-        """Add `score`, the probability of label 1, and `predicted`, 1 from a score of 0.5 on.
+    def score(self, documents: DataFrame) -> DataFrame:
+        """Replace `text` by `score`, the probability of label 1, and `predicted`, 1 from 0.5 on.
 
         Only `text` is read, whole. A null or empty text has the end mark as its one feature.
         Each row gives one row, and equal texts get equal scores. Other columns pass through,
@@ -135,9 +136,9 @@ class Classifier:
 
         def judge(texts: pa.Array) -> dict[str, object]:
             score = _softmax(features.mean_rows(texts, table.value))[:, 1]
-            return {"text": texts, "score": score, "predicted": score >= 0.5}
+            return {"score": score, "predicted": score >= 0.5}
 
-        return annotate(documents, judge, "text string, " * keep_text + "score double, predicted int")
+        return annotate(documents, judge, "score double, predicted int")
 
 
 def train_classifier(
@@ -164,7 +165,8 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> Data
         .orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id", "label")
         .limit(training.max_examples)
     )
-    texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = texts.withColumn("text", whole_text())
     texts = texts.withColumn("place", F.xxhash64("doc_id", "label", "text", F.lit(training.seed)))
     sizes = (
         texts.select("place", F.octet_length("text").alias("bytes"))

@@ -1,4 +1,4 @@
-"""Line-first cleaning: remove the lines that are not prose, then reject texts that lose too much."""
+"""Line-first cleaning: remove lines that are not prose, then reject texts that lose too much."""
 
 import re
 from dataclasses import dataclass

@@ -35,7 +35,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, digests of its token ids and of what they decode to, to audit a tokenizer."""
     vocabulary = bpe.Vocabulary.from_ranks(bpe.tokenizer_file(MULTILINGUAL_RANKS))
     tokens = bpe.encode(load(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    tokens = tokens.selectExpr("doc_id", "ids", "nvl(try_element_at(ends, -1), 0L) AS covered_chars")
+    tokens = tokens.selectExpr("doc_id", "ids", "nvl(try_element_at(ends, -1), 0L) covered_chars")
     return bpe.decode(tokens, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -87,7 +87,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if they share 90 % of their 3-word shingles."""
-    return near_duplicate_groups(load(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+    documents = load(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, Similarity(words=3, percent=90))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """
     kept = apply_rules(_boxed(docs, without="text")).where("kept")
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return kept.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+    return kept.select(*(changed.get(name, kept.row[name]).alias(name) for name in docs.columns))
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def _carried_into(blocks: DataFrame) -> DataFrame:
         carried = {"found": F.sum("found"), "last": F.max("last")}
         return [value.over(rows).alias(f"{name}_{order}s") for name, value in carried.items()]
 
-    blocks = blocks.selectExpr("path", "block", f"block DIV {_BLOCKS_PER_SPAN} span", "found", "last")
+    blocks = blocks.withColumn("span", F.expr(f"block DIV {_BLOCKS_PER_SPAN}"))
     spans = blocks.groupBy("path", "span").agg(F.expr("sum(found) found"), F.expr("max(last) last"))
     return (
         blocks.select("path", "span", "block", *earlier("block", "path", "span"))

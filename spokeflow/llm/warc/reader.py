@@ -88,8 +88,9 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to"))
         .agg(F.min(F.struct(*columns)).alias("original"))
         .select("refers_to", *(F.col("original")[name].alias(f"_of_{name}") for name in columns))
+        .withColumn("_found", F.lit(True))
     )
-    resolved = join_lookup(records, originals.withColumn("_found", F.lit(True)), ["refers_to"], "left")
+    resolved = join_lookup(records, originals, ["refers_to"], "left")
     original = F.struct(*(F.col(f"_of_{name}").alias(name) for name in columns))
     return resolved.select(*records.columns, F.when(F.col("_found"), original).alias("original"))
 

@@ -23,6 +23,9 @@ from spokeflow.scaling.joins import join_lookup
 PAGE_ID_FIELD = "WARC-Page-ID"
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def write_packages(
@@ -117,8 +120,7 @@ def _record_of(page: dict, date: str) -> tuple[bytes, dict]:
             "WARC-Refers-To-Target-URI": _target(*first),
             "WARC-Refers-To-Date": date,
         }
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    block = head % len(payload) + (b"" if is_revisit else payload)
+    block = _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload)
     mime = "warc/revisit" if is_revisit else "text/html"
     entry = {"url": fields["WARC-Target-URI"], "mime": mime, "status": "200", "digest": digest}
     return format_record(fields, block), entry

@@ -35,7 +35,9 @@ def codec(vocabulary):
 def expected_ids():
     with open(bpe.tokenizer_file(MULTILINGUAL_RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -63,7 +65,7 @@ def test_a_full_memo_starts_afresh(vocabulary, expected_ids, monkeypatch):
         assert encoded(codec, [text]) == [expected_ids(text)]
 
 
-def test_odd_rows_have_the_librarys_offsets_and_decode_to_themselves(spark, vocabulary, expected_ids):
+def test_odd_rows_have_the_librarys_offsets_and_decode_whole(spark, vocabulary, expected_ids):
     texts = [*ODD_TEXTS, ODD_TEXTS[-2], prose(300_000, 1, vocabulary=300)]
     rows = documents(spark, texts, [None, *range(1, 7), 6, 7])
     tokens = bpe.encode(with_clashes(rows, "ids", "ENDS", "bytes", "a.b"), vocabulary)
@@ -76,7 +78,7 @@ def test_odd_rows_have_the_librarys_offsets_and_decode_to_themselves(spark, voca
         assert list(zip(row["starts"], row["ends"])) == plain.encode(text or "").offsets
 
 
-def test_a_character_cut_short_and_unknown_ids_become_replacement_marks(spark, vocabulary, expected_ids):
+def test_a_character_cut_short_and_unknown_ids_are_replaced(spark, vocabulary, expected_ids):
     first, *rest = expected_ids("\U0002a6a5")
     cases = [[first, *rest], [first], [-1, None, 10**6], [], None]
     decoded = bpe.decode(small_table(spark, enumerate(cases), "n int, ids array<int>"), vocabulary)
@@ -98,7 +100,7 @@ def test_a_tokenizer_that_alters_texts_is_refused():
 def test_the_corpus_round_trip(spark, corpus, expected_ids):
     def digests(row: dict) -> tuple:
         ids, text = expected_ids(row["text"]), row["text"] or ""
-        hashes = (hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4"), text.encode()))
+        hashes = (hashlib.sha256(raw).hexdigest() for raw in (np.array(ids, "<u4"), text.encode()))
         return row["doc_id"], len(ids), *hashes, len(text)
 
     expected = sorted(map(digests, table_rows(corpus, "documents")))

@@ -62,18 +62,23 @@ def test_sets_that_link_always_share_a_signature(percent):
         found = []
         for own in (in_first, ~in_first):
             held = own | (np.arange(union) < common)
-            found.append(signatures(tokens[held], counts[held], int(held.sum()), similarity, (3, 6)))
+            size = int(held.sum())
+            found.append(signatures(tokens[held], counts[held], size, similarity, (3, 6)))
         assert len(np.intersect1d(*found))
 
 
 def test_frequent_tokens_are_indexed_in_combinations_and_stay_linear():
     tokens = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 10_000)
-    rare, frequent = (signatures(tokens, np.full(10_000, n), 10_000, Similarity(), (8,)) for n in (2, 9))
+    rare, frequent = (
+        signatures(tokens, np.full(10_000, count), 10_000, Similarity(), (8,)) for count in (2, 9)
+    )
     assert sorted(rare) == sorted(tokens)[:2_001]
     assert not np.isin(frequent, tokens).any() and len(frequent) < 12_000
 
 
-@pytest.mark.parametrize("similarity, large", [(Similarity(3, 90), False), (Similarity(2, 70), True)])
+@pytest.mark.parametrize(
+    "similarity, large", [(Similarity(3, 90), False), (Similarity(2, 70), True)]
+)
 def test_links_and_groups_of_a_tangled_corpus(spark, similarity, large):
     pick = random.Random(5)
     texts = [prose(pick.choice([1, 2, 4, 12, 40, 90]), n, vocabulary=7) for n in range(30)]

@@ -59,7 +59,7 @@ def test_odd_rows_and_templates(spark):
     rows = documents(spark, texts, [*range(7), None, None, 9, 10, 11])
     templates = [("seven", None, notice)] * 2 + [("short", "X", "one two"), (None, "X", None)]
     templates = small_table(spark, templates, "template string, license string, text string")
-    rows, templates = (with_clashes(table, "words", "bucket", "band") for table in (rows, templates))
+    rows, templates = (with_clashes(one, "words", "bucket", "band") for one in (rows, templates))
 
     found = tuples(scan_licenses(with_clashes(rows, "license"), templates), "doc_id", "n_found")
     assert found == [(None, 5), (None, 5), (9, 4), (11, 5)]

@@ -36,7 +36,7 @@ def one_by_one(lengths: list[int], packing: Packing) -> list[list[int]]:
 
 
 def contents(placed: list[tuple]) -> list[list[int]]:
-    """The lengths in each sequence of sorted (sequence, offset, length) rows, which have no gaps."""
+    """The lengths in each sequence, from sorted (sequence, offset, length) rows without gaps."""
     held = defaultdict(list)
     for sequence, offset, length in placed:
         assert offset == sum(held[sequence])
@@ -54,7 +54,7 @@ def expected_pieces():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         parts = np.split(ids, range((len(ids) - 1) % 2048 + 1, len(ids), 2048))
         starts = accumulate(map(len, parts), initial=0)
-        return [(doc_id, n, at, len(p), p.tobytes()) for n, (at, p) in enumerate(zip(starts, parts))]
+        return [(doc_id, n, next(starts), len(ids), ids.tobytes()) for n, ids in enumerate(parts)]
 
     return pieces
 
@@ -67,9 +67,9 @@ def test_the_plan_equals_placing_pieces_one_by_one(seed):
     sizes = pick.sample(range(1, packing.longest_piece + 1), pick.choice([3, 25]))
     lengths = pick.choices(sizes, k=200)
     placed = [
-        (at.first_sequence + rank // at.each, at.first_offset + rank % at.each * at.length, at.length)
-        for at in plan_placements(Counter(lengths), packing)
-        for rank in range(at.pieces)
+        (p.first_sequence + rank // p.each, p.first_offset + rank % p.each * p.length, p.length)
+        for p in plan_placements(Counter(lengths), packing)
+        for rank in range(p.pieces)
     ]
     loads = [
         sorted((sum(held), len(held), sum(n * n for n in held)) for held in bins)

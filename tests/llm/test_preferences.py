@@ -61,10 +61,12 @@ def test_odd_turns(spark):
     both = [(1, 0, None, None), (1, 5, "a", long), (None, 0, "u", "lost"), (2, None, "u", "lost")]
     chosen = [*both, *both, (2, 0, "a", "z"), (2, 0, "a", "y"), (3, 0, "u", "q"), (3, 1, "a", "r")]
     rejected = [*both, (3, 1, "a", "r")]
-    sides = [with_clashes(small_table(spark, r, TURNS), "chosen", "part") for r in (chosen, rejected)]
+    sides = (small_table(spark, rows, TURNS) for rows in (chosen, rejected))
+    sides = [with_clashes(side, "chosen", "part") for side in sides]
     template = ChatTemplate("[", "]", ".", "", ("a",))
 
-    assert tuples(format_preferences(*sides, template), "pair_id", "prompt", "chosen", "rejected") == [
+    examples = format_preferences(*sides, template)
+    assert tuples(examples, "pair_id", "prompt", "chosen", "rejected") == [
         (1, f"[].[a]{long}.", "", ""),
         (2, "", "[a]y.", ""),
         (3, "", "[u]q.[a]r.", "[a]r."),

@@ -33,7 +33,8 @@ def test_learning_and_scoring_see_the_same_features():
 
     for text, (rows, _) in zip(texts, bags):
         words = words_of(text)
-        grams = {f" {w} "[i : i + n] for w in words for n in (2, 3, 4) for i in range(len(w) + 3 - n)}
+        padded = [f" {word} " for word in words]
+        grams = {w[i : i + n] for w in padded for n in (2, 3, 4) for i in range(len(w) - n + 1)}
         assert len(rows) == 1 + len(set(words)) + len(set(zip(words, words[1:]))) + len(grams)
 
 

@@ -11,7 +11,7 @@ from spokeflow.llm.queries import quality_rule_report
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows, with_clashes, words_of
 from tests.support import plan_of, tuples
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 RULES = ["n_punctuation_lines", "n_navigation_lines", "n_boilerplate_lines"]
 
 
@@ -20,10 +20,11 @@ def base_figures(doc_id: int, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = len({at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(5)})
+    repeats = len({at + i for at, five in enumerate(windows) if seen[five] > 1 for i in range(5)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    doubled = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, doubled, repeats, failed
 
 
 @settings(max_examples=4, deadline=None, database=None)
@@ -60,7 +61,7 @@ def test_failing_lines_are_removed_and_the_others_stay(spark):
     }
     judged = apply_rules(documents(spark, [f"{body}\n{line}" for line in cases]))
     assert [row[1:] for row in tuples(judged, "doc_id", *RULES, "kept", "text")] == [
-        (*failed, True, body if any(failed) else f"{body}\n{line}") for line, failed in cases.items()
+        (*fails, True, body if any(fails) else f"{body}\n{line}") for line, fails in cases.items()
     ]
 
 

@@ -45,7 +45,7 @@ def test_non_essential_postings_are_read_only_for_competitive_vectors():
 
 
 def test_odd_vectors(spark):
-    usable = [(0, [1.0, -0.01]), (1, [0.0, 0.0]), (2, [0.5]), (3, []), (4, [0.5, 0, 9]), (4, [0.5, 0, 9])]
+    usable = [(0, [1.0, -0.01]), (1, [0.0, 0.0]), (2, [0.5]), (3, []), *[(4, [0.5, 0, 9])] * 2]
     unusable = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1e30]]
     rows = [*usable, *enumerate(unusable, 5), (None, [9.0])]
     embeddings = small_table(spark, rows, "vec_id long, embedding array<float>")

@@ -7,6 +7,7 @@ import io
 import json
 import random
 import zipfile
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -41,7 +42,8 @@ def test_members_are_found_through_either_directory(monkeypatch, zip64):
     with zipfile.ZipFile(buffer, "w") as package:
         package.comment = b"PK\x05\x06" + b"decoy" * 9
         for name, data in files.items():
-            package.writestr(name, data, zipfile.ZIP_DEFLATED if "b" in name else zipfile.ZIP_STORED)
+            method = zipfile.ZIP_DEFLATED if "b" in name else zipfile.ZIP_STORED
+            package.writestr(name, data, method)
 
     file = pa.BufferReader(buffer.getvalue())
     found = {m.name: b"".join(zip_directory.content(file, m)) for m in zip_directory.members(file)}
@@ -64,7 +66,7 @@ def test_packages_of_other_tools_with_and_without_an_index(spark, tmp_path):
         package.writestr("archive/listed.warc.gz", b"".join(packed))
         package.writestr("archive/unlisted.warc.gz", b"".join(packed))
         package.writestr("archive/plain.warc", b"".join(plain) + b"torn")
-        package.writestr("indexes/index.cdx.gz", gzip.compress(index[:9]) + gzip.compress(index[9:]))
+        package.writestr("indexes/a.cdx.gz", gzip.compress(index[:9]) + gzip.compress(index[9:]))
 
     records = read_records(read_index(spark, str(tmp_path)))
     expected = [*blocks.items(), *blocks.items(), ("http://b", blocks["http://b"])]
@@ -120,10 +122,11 @@ def test_odd_pages(spark, tmp_path):
         (6, "http://e", "same", "response", None),
         (7, "http://e", "same", "revisit", 6),
     ]
-    pages = with_clashes(small_table(spark, [case[:3] for case in cases], PAGES), "payload", "shared")
+    pages = small_table(spark, [case[:3] for case in cases], PAGES)
+    pages = with_clashes(pages, "payload", "shared")
     pages.write.parquet(f"{tmp_path}/pages.parquet")
     expected = [(page_id, *payload_facts(html), *rest) for page_id, _, html, *rest in cases]
-    assert sorted(tuples(archive_round_trip(spark, str(tmp_path))), key=str) == sorted(expected, key=str)
+    assert Counter(tuples(archive_round_trip(spark, str(tmp_path)))) == Counter(expected)
 
 
 def test_the_corpus_round_trip(spark, corpus):
