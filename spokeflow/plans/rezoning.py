@@ -44,7 +44,9 @@ class StableZones:
         self.stations = BatchTable(spark, f"{path}/stations", schemas.STATIONS)
         # Kept in groups of stations, so that a few movers' past is read without the others'.
         group = F.pmod(F.xxhash64("station_id"), _STATION_GROUPS)
-        self.station_flows = BatchTable(spark, f"{path}/station_flows", schemas.STATION_FLOWS, group)
+        self.station_flows = BatchTable(
+            spark, f"{path}/station_flows", schemas.STATION_FLOWS, group
+        )
         self.zone_flows = KeyedTable(
             spark, f"{path}/zone_flows", schemas.ZONE_FLOWS, ["zone_id", "time"], utc_month("time")
         )

@@ -63,7 +63,7 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def full_size(spark, city):
-    """The results of the two 400-tree queries. Those mostly wait, so they run beside other tests."""
+    """The results of the two 400-tree queries, which mostly wait and so run beside other tests."""
     queries = forecasts.forecast_net_demand, forecasts.fit_forecast_trees
     pool = ThreadPoolExecutor(len(queries))
     running = {query: pool.submit(query, spark.newSession(), city) for query in queries}

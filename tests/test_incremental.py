@@ -231,7 +231,8 @@ def test_a_station_that_moves_twice_in_a_quarter_ends_at_its_last_place(spark, t
         for month, lat in [(1, "10"), (2, "30"), (3, "20")]
     ]
     weather = [{"dt": int(utc("2023-01-02 13:00").timestamp())}]
-    series = rezone_with_stable_ids(spark, write_dataset(tmp_path, trips=trips, weather_obs=weather))
+    tables = write_dataset(tmp_path, trips=trips, weather_obs=weather)
+    series = rezone_with_stable_ids(spark, tables)
     assert tuples(series.where("demand > 0"), "zone_lat", "demand") == [(20, 1)]
 
 
