@@ -61,7 +61,7 @@ class JaccardJoin:
         private = count_private_shingles(texts.where("doc_id IS NOT NULL"), similarity, *totals)
         sets = space.table(_open_sets(texts, named, private, similarity))
         postings = space.table(_postings(sets, similarity, class_limits, space))
-        neighbourhoods = space.table(_neighbourhoods(postings))
+        neighbourhoods = space.table(_neighbourhoods(postings, space))
         space.keep_only(rows, copies, sets, neighbourhoods)
         return cls(similarity, rows, copies, sets, neighbourhoods, space)
 
@@ -191,12 +191,10 @@ def _postings(
     )
 
 
-def _neighbourhoods(postings: DataFrame) -> DataFrame:
+def _neighbourhoods(postings: DataFrame, space: Workspace) -> DataFrame:
     """The sets around each `pivot`: of a signature's holders, that with the least of its own."""
-    pivots = postings.groupBy("signature").agg(
-        F.expr("min(struct(private, doc_id, set_no)).set_no AS pivot"),
-        F.expr("count(*) AS holders"),
-    )
-    pivots = pivots.where("holders > 1").drop("holders")
-    members = join_lookup(postings, pivots, ["signature"])
+    central = F.expr("min(struct(private, doc_id, set_no)).set_no AS pivot")
+    pivots = postings.groupBy("signature").agg(central, F.count("*").alias("count"))
+    pivots = space.table(pivots.where("count > 1"))
+    members = Spread.of(pivots, ["signature"]).join(postings, pivots.drop("count"))
     return members.select("pivot", "set_no", "doc_id", "size").distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from spokeflow.llm.arrays import as_binary, bytes_of, row_numbers, row_sums, run_starts
 from spokeflow.llm.jaccard.shingles import Similarity
-from spokeflow.llm.texts import slices
+from spokeflow.llm.texts import map_slices
 from spokeflow.session import parallelism
 
 _SHINGLES_PER_SHARD = 1_000_000
@@ -39,7 +39,7 @@ def count_private_shingles(
     owner_shards = max(tasks, all_rows // _DOCUMENTS_PER_SHARD)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             shingles, offsets = similarity.sets_of(batch["text"])
             yield _by_shingle_shard(shingles, batch["doc_id"].to_numpy(), offsets, shards)
 
@@ -48,7 +48,7 @@ def count_private_shingles(
         yield _by_owner_shard(*np.unique(owners, return_counts=True), owner_shards)
 
     return (
-        texts.mapInArrow(scatter, "shard long, owners binary, shingles binary")
+        map_slices(texts, scatter, "shard long, owners binary, shingles binary")
         .groupBy("shard")
         .applyInArrow(find_private, "shard long, owners binary, counts binary")
         .groupBy("shard")

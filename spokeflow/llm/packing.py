@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.columns import row_hash
 from spokeflow.llm.arrays import as_binary, offsets_of, row_numbers
 from spokeflow.llm.bpe import Vocabulary, shared_codec
-from spokeflow.llm.texts import slices, whole_text
+from spokeflow.llm.texts import map_slices, whole_text
 from spokeflow.sources.scratch import as_table
 from spokeflow.sources.tables import small_table
 
@@ -133,7 +133,7 @@ def cut_documents(
     longest = packing.longest_piece
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             ids, offsets = codec().encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
             full_pieces, first_length = np.divmod(np.diff(offsets), longest)
@@ -152,7 +152,7 @@ def cut_documents(
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_slices(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:

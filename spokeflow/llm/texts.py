@@ -17,6 +17,7 @@ from spokeflow.llm.arrays import offsets_of, ranges, row_sums
 
 # Working arrays take some tens of bytes per byte of text, so this bounds the memory of a task.
 _SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -27,13 +28,34 @@ def whole_text(name: str = "text") -> Column:
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about 2 MB of text. No text is cut, however long it is."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
+        starts = offsets_of(pc.binary_length(batch[text]).to_numpy())[:-1]
+        cuts = np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1
         for start, end in zip([0, *cuts], [*cuts, len(batch)]):
             if end > start:
                 yield batch.slice(start, end - start)
 
 
+def map_slices(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    text: str = "text",
+) -> DataFrame:
+    """`mapInArrow` over `slices`.
+
+    By default Spark hands over 64 MB at a time, and keeps several copies of that outside its
+    heap. A session that has not chosen a batch size is therefore given that of a slice.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, _SLICE_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(slices(batches, text))
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def annotate(
     documents: DataFrame, describe: Callable[[pa.Array], Mapping[str, object]], columns: str
 ) -> DataFrame:
@@ -49,12 +71,12 @@ def annotate(
     schema, kinds = StructType([*rows.schema[:-1], *added]), to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in batches:
             found = describe(batch["text"])
             new = [pa.array(found[field.name]).cast(field.type) for field in kinds]
             yield pa.record_batch([*batch.columns[:-1], *new], schema.names)
 
-    return rows.mapInArrow(run, schema).toDF(*passed, *added.names)
+    return map_slices(rows, run, schema).toDF(*passed, *added.names)
 
 
 @dataclass(frozen=True)

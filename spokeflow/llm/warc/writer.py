@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.files import empty_folder, write_whole
-from spokeflow.llm.texts import slices
+from spokeflow.llm.texts import map_slices
 from spokeflow.llm.warc.records import format_record, payload_digest
 from spokeflow.scaling.joins import join_lookup
 
@@ -54,14 +54,14 @@ def write_packages(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in slices(batches, "payload") for row in batch.to_pylist())
+        rows = (row for batch in batches for row in batch.to_pylist())
         if first := next(rows, None):
             with write_whole(f"{folder}/pages-{TaskContext.get().partitionId():06d}.wacz") as file:
                 count = _write_package(file, chain([first], rows), captured)
             yield pa.record_batch({"records": [count]})
 
-    written = join_lookup(pages, originals, ["content"], "left").drop("content")
-    return written.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
+    pages = join_lookup(pages, originals, ["content"], "left").drop("content")
+    return map_slices(pages, write, "records long", "payload").agg(F.sum("records")).first()[0] or 0
 
 
 def _write_package(file: pa.NativeFile, pages: Iterable[dict], captured: datetime) -> int:
