@@ -1,5 +1,8 @@
 """Folders of corpus tables."""
 
+from pathlib import Path
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,8 +16,18 @@ def corpus(city) -> str:
 @pytest.fixture(scope="session")
 def empty_corpus(corpus, tmp_path_factory) -> str:
     """The same tables without rows."""
-    folder = tmp_path_factory.mktemp("empty-corpus")
+    return _tables_with_ids(corpus, tmp_path_factory.mktemp("empty-corpus"), [])
+
+
+@pytest.fixture(scope="session")
+def null_corpus(corpus, tmp_path_factory) -> str:
+    """The same tables with one row of nulls, and one that has only an id."""
+    return _tables_with_ids(corpus, tmp_path_factory.mktemp("null-corpus"), [None, 0])
+
+
+def _tables_with_ids(corpus: str, folder: Path, ids: list[int | None]) -> str:
     for name in ("documents", "labels", "embeddings", "pages"):
         schema = pq.read_schema(f"{corpus}/{name}.parquet")
-        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist([{schema.names[0]: value} for value in ids], schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)

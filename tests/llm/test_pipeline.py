@@ -73,3 +73,20 @@ def test_odd_rows_keep_their_columns(spark, empty_corpus, stage, expected):
 )
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert tuples(query(spark, empty_corpus)) == []
+
+
+@pytest.mark.parametrize(
+    "query, rows",
+    [
+        (queries.license_matches, 0),
+        (queries.bpe_round_trip, 2),
+        (queries.quality_rule_report, 2),
+        (queries.packing_layout, 2),
+        (queries.archive_round_trip, 2),
+        (queries.similar_document_groups, 2),
+        (queries.nearest_vectors, 0),
+        (queries.quality_scores, 2),
+    ],
+)
+def test_tables_of_nothing_but_nulls(spark, null_corpus, query, rows):
+    assert len(tuples(query(spark, null_corpus))) == rows
