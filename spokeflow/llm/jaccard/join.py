@@ -61,7 +61,7 @@ class JaccardJoin:
         private = count_private_shingles(texts.where("doc_id IS NOT NULL"), similarity, *totals)
         sets = space.table(_open_sets(texts, named, private, similarity))
         postings = space.table(_postings(sets, similarity, class_limits, space))
-        neighbourhoods = space.table(_neighbourhoods(postings, space))
+        neighbourhoods = space.table(_neighbourhoods(postings, similarity, space))
         space.keep_only(rows, copies, sets, neighbourhoods)
         return cls(similarity, rows, copies, sets, neighbourhoods, space)
 
@@ -191,10 +191,21 @@ def _postings(
     )
 
 
-def _neighbourhoods(postings: DataFrame, space: Workspace) -> DataFrame:
-    """The sets around each `pivot`: of a signature's holders, that with the least of its own."""
-    central = F.expr("min(struct(private, doc_id, set_no)).set_no AS pivot")
-    pivots = postings.groupBy("signature").agg(central, F.count("*").alias("count"))
+def _neighbourhoods(postings: DataFrame, similarity: Similarity, space: Workspace) -> DataFrame:
+    """The sets around each `pivot`: of a signature's holders, that with the least of its own.
+
+    A set is left out if its private shingles alone keep it from linking with the smallest holder.
+    """
+    pivots = postings.groupBy("signature").agg(
+        F.expr("min(struct(private, doc_id, set_no)).set_no AS pivot"),
+        F.expr("min(size) AS smallest"),
+        F.expr("count(*) AS count"),
+    )
     pivots = space.table(pivots.where("count > 1"))
-    members = Spread.of(pivots, ["signature"]).join(postings, pivots.drop("count"))
-    return members.select("pivot", "set_no", "doc_id", "size").distinct()
+    return (
+        Spread.of(pivots, ["signature"])
+        .join(postings, pivots.drop("count"))
+        .where(f"100 * (size - private) >= {similarity.percent} * (private + smallest)")
+        .select("pivot", "set_no", "doc_id", "size")
+        .distinct()
+    )
