@@ -48,9 +48,10 @@ def count_private_shingles(
         yield _by_owner_shard(*np.unique(owners, return_counts=True), owner_shards)
 
     return (
-        map_slices(texts, scatter, "shard long, owners binary, shingles binary")
+        map_slices(texts, scatter, "shard int, owners binary, shingles binary")
+        .repartitionById(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(find_private, "shard long, owners binary, counts binary")
+        .applyInArrow(find_private, "shard int, owners binary, counts binary")
         .groupBy("shard")
         .applyInArrow(_add_up, "doc_id long, private long")
     )
@@ -116,7 +117,7 @@ def _pack(shard: np.ndarray, owners: np.ndarray, name: str, values: np.ndarray)
     packed = [compress(steps[start:end].tobytes()) for start, end in zip(starts, offsets[1:])]
     return pa.record_batch(
         {
-            "shard": shard[order[starts]].astype(np.int64),
+            "shard": shard[order[starts]].astype(np.int32),
             "owners": pa.array(packed, pa.binary()),
             name: as_binary(values[order], offsets),
         }
