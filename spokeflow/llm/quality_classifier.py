@@ -21,6 +21,7 @@ from spokeflow.settings import SEED
 
 # Rows of the embedding table that no hash leads to.
 _END_OF_TEXT, _WORD_SAID_TWICE, _RESERVED_ROWS = 0, 1, 2
+_BAGS = pa.schema({"rows": pa.list_(pa.int32()), "shares": pa.list_(pa.float32())})
 
 
 @dataclass(frozen=True)
@@ -76,12 +77,13 @@ class Subwords:
         total += row_sums(table.take(pairs, axis=0), pair_offsets, float)
         return total / (1 + words.total(counts) + np.diff(pair_offsets))[:, None]
 
-    def bags(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text, its distinct table rows and the share of its features in each."""
+    def bags(self, texts: pa.Array) -> pa.RecordBatch:
+        """For each text, its distinct table `rows` and the `shares` of its features in each."""
         words = Words.of(texts)
         hashes = words.vocabulary_hashes()
         own_rows, grams = self.rows_of(hashes), list(self.of_vocabulary(words))
         pairs, pair_offsets = self.of_pairs(words, hashes)
+        bags = {"rows": [], "shares": []}
         for text in range(len(texts)):
             ids = words.ids[words.offsets[text] : words.offsets[text + 1]]
             features = np.concatenate(
@@ -93,7 +95,9 @@ class Subwords:
                 ]
             )
             distinct, counts = np.unique(features, return_counts=True)
-            yield distinct, (counts / len(features)).astype(np.float32)
+            bags["rows"].append(distinct)
+            bags["shares"].append((counts / len(features)).astype(np.float32))
+        return pa.record_batch(bags, _BAGS)
 
 
 @dataclass(frozen=True)
@@ -150,10 +154,9 @@ def train_classifier(
     repeated under one id, and conflicting labels both count. Without any example every score
     is 0.5. The model depends on neither the order nor the partitioning of the rows.
     """
-    sample = _sample(documents, labels, training).toArrow().sort_by("place")
-    texts = (batch["text"] for batch in slices(sample.to_batches()))
-    bags = [bag for some in texts for bag in training.features.bags(some)]
-    return _descend(bags, sample["label"].to_numpy(), training)
+    model = _descend(_sample(documents, labels, training).toArrow().sort_by("place"), training)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -180,17 +183,17 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> Data
     return texts.join(F.broadcast(within), "place").select("place", "label", "text").distinct()
 
 
-def _descend(
-    bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, training: Training
-) -> Classifier:
+def _descend(sample: pa.Table, training: Training) -> Classifier:
     """Minimise cross-entropy one example at a time, with a rate that falls linearly to zero."""
+    parts = (training.features.bags(batch["text"]) for batch in slices(sample.to_batches()))
+    bags, labels = pa.Table.from_batches(parts, _BAGS), sample["label"].to_numpy()
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((training.features.buckets, training.dimensions), np.float32)
     output = random.standard_normal((training.dimensions, 2), np.float32)
     epochs = max(training.epochs, -(-training.min_steps // max(len(bags), 1)))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for step, example in enumerate(order):
-        rows, shares = bags[example]
+        rows, shares = (bags[name][example].values.to_numpy() for name in _BAGS.names)
         vectors = embeddings.take(rows, axis=0)
         hidden = shares @ vectors
         error = _softmax(hidden @ output)

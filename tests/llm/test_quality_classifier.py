@@ -27,7 +27,7 @@ def labels(spark, pairs):
 def test_learning_and_scoring_see_the_same_features():
     features, texts = Subwords(buckets=1 << 22), [text or "" for text in (*ODD_TEXTS, "no no no")]
     table = np.random.default_rng(0).random((features.buckets, 2), np.float32)
-    bags = list(features.bags(pa.array(texts)))
+    bags = list(zip(*features.bags(pa.array(texts)).to_pydict().values()))
     by_bags = [shares @ table[rows] for rows, shares in bags]
     np.testing.assert_allclose(features.mean_rows(pa.array(texts), table), by_bags, rtol=1e-4)
 
@@ -62,7 +62,7 @@ def test_without_examples_every_score_is_a_half(spark):
 
 @pytest.mark.parametrize("bound, most", [({"max_examples": 7}, 7), ({"max_bytes": 2_000}, 6)])
 def test_the_sample_keeps_its_bounds(spark, monkeypatch, bound, most):
-    monkeypatch.setattr(quality_classifier, "_descend", lambda bags, *_: len(bags))
+    monkeypatch.setattr(quality_classifier, "_descend", lambda sample, _: len(sample))
     known = labels(spark, [(n, n % 2) for n in range(60)])
     assert 3 < train_classifier(documents(spark, TEXTS), known, replace(SMALL, **bound)) <= most
 
