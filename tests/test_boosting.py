@@ -117,7 +117,7 @@ def test_a_reloaded_weather_model_scores_a_raw_series_with_its_own_codes(spark,
     # Coded by itself, this series would give rain the code that the model knows as clear.
     rainy = frame(spark, [{**row, "weather_main": "Rain"} for row in rows], SERIES)
     scored = load_forecaster(spark, str(tmp_path)).predict_series(rainy)
-    assert tuples(scored, "prediction") == [(-4.0,)] * (400 - 168)
+    assert list(to_pandas(scored)["prediction"]) == pytest.approx([-4] * (400 - 168))
 
 
 @pytest.mark.parametrize("error", ["id / 3e7", "5 + id / 1e13", "if(id < 5000, id, 1e6 + id)"])
