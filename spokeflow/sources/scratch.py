@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from spokeflow.session import is_local
 from spokeflow.settings import BROADCAST_BYTES
@@ -14,7 +15,7 @@ from spokeflow.sources import folders
 from spokeflow.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_ROW_OVERHEAD_BYTES = 32
+_ROW_OVERHEAD_BYTES, _SLOT_BYTES = 32, 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,19 +44,40 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_for_join(rows: DataFrame) -> tuple[DataFrame, str]:
-    """Materialise flat rows, measuring them on the way; gives the join hint that their size allows.
+    """Materialise rows, measuring them on the way; gives the join hint that their size allows.
 
     The hint is 'broadcast' within the broadcast limit, and 'merge' beyond it.
     """
-    varying = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    text = [f"nvl(octet_length(`{name}`), 0)" for name in varying]
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L", *text])
+    row_bytes = f"{_ROW_OVERHEAD_BYTES}L + {_bytes_of_fields(rows.schema)}"
     seen = Observation()
     stored = materialize(rows.observe(seen, F.expr(f"nvl(sum({row_bytes}), 0) AS bytes")))
     small = seen.get["bytes"] <= BROADCAST_BYTES.of(rows.sparkSession)
     return stored, "broadcast" if small else "merge"
 
 
+def _bytes_of_fields(fields: StructType, prefix: str = "") -> str:
+    """SQL for the size of a row or struct: a slot for each field, and what lies behind it."""
+    names = (f"{prefix}`{field.name.replace('`', '``')}`" for field in fields)
+    sizes = (_bytes_of(name, field.dataType) for name, field in zip(names, fields))
+    return " + ".join(sizes) or "0L"
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case StructType():
+            content = _bytes_of_fields(kind, f"{value}.")
+        case ArrayType(elementType=item):
+            content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', item)})"
+        case MapType(keyType=key, valueType=item):
+            entries = ArrayType(StructType().add("key", key).add("value", item))
+            return _bytes_of(f"map_entries({value})", entries)
+        case _:
+            return f"{_SLOT_BYTES}L"
+    return f"{_SLOT_BYTES}L + nvl({content}, 0)"
+
+
 def as_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage through Parquet, which also gives the planner the rows' true size."""
     path = new_folder(rows.sparkSession, purpose)
