@@ -3,19 +3,19 @@
 These are the rarest class of tokens: they come first in every prefix and never make a signature.
 Most documents have so many that their prefix holds nothing else, and they leave the join here.
 
-Every shingle of the corpus takes part, so they travel packed: one row per slice of texts and
-shard, with four bytes for a shingle. Two shingles that collide only seem shared, which can keep
-a document in the join but never put one out.
+Every shingle of the corpus takes part, so they travel in `parcels`, with four bytes for a shingle.
+Two shingles that collide only seem shared, which can keep a document in the join but never put
+one out.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
-from spokeflow.llm.arrays import as_binary, bytes_of, row_numbers, row_sums, run_starts
+from spokeflow.llm.arrays import mix, row_numbers
+from spokeflow.llm.jaccard.parcels import PARCELS, Route, owners_in, values_in
 from spokeflow.llm.jaccard.shingles import Similarity
 from spokeflow.llm.texts import map_slices
 from spokeflow.session import parallelism
@@ -25,6 +25,7 @@ _DOCUMENTS_PER_SHARD = 8_000
 _ENTRIES_BETWEEN_MERGES = 3_000_000
 # The owner of a shingle that several rows hold. A document with this very id is never set aside.
 _SHARED = np.iinfo(np.int64).min
+_TOTALS = pa.schema({"doc_id": pa.int64(), "private": pa.int64()})
 
 
 def count_private_shingles(
@@ -34,44 +35,36 @@ def count_private_shingles(
 
     The two totals size the shards, so that a task's share does not grow with the corpus.
     """
-    tasks = parallelism(texts.sparkSession)
-    shards = max(tasks, all_shingles // _SHINGLES_PER_SHARD)
-    owner_shards = max(tasks, all_rows // _DOCUMENTS_PER_SHARD)
+    spark = texts.sparkSession
+    by_shingle = Route.to(spark, max(parallelism(spark), all_shingles // _SHINGLES_PER_SHARD))
+    by_owner = Route.to(spark, max(parallelism(spark), all_rows // _DOCUMENTS_PER_SHARD))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles, offsets = similarity.sets_of(batch["text"])
-            yield _by_shingle_shard(shingles, batch["doc_id"].to_numpy(), offsets, shards)
+            shingles, owners = _merge(shingles, batch["doc_id"].to_numpy()[row_numbers(offsets)])
+            yield by_shingle.pack(shingles, owners, shingles)
 
     def find_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners = _sole_owners(batches)
-        yield _by_owner_shard(*np.unique(owners, return_counts=True), owner_shards)
+        owners, counts = np.unique(_sole_owners(batches), return_counts=True)
+        yield by_owner.pack(mix(owners.view(np.uint64)), owners, counts)
 
-    return (
-        map_slices(texts, scatter, "shard int, owners binary, shingles binary")
-        .repartitionById(shards, "shard")
+    counts = (
+        by_shingle.deliver(map_slices(texts, scatter, PARCELS), _merge)
+        .repartitionById(by_shingle.tasks, "shard")
         .groupBy("shard")
-        .applyInArrow(find_private, "shard int, owners binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(_add_up, "doc_id long, private long")
+        .applyInArrow(find_private, PARCELS)
     )
-
-
-def _by_shingle_shard(
-    shingles: np.ndarray, doc_ids: np.ndarray, offsets: np.ndarray, shards: int
-) -> pa.RecordBatch:
-    """Each distinct shingle of a slice once, with its owner, in one row per shard."""
-    shingles, owners = _merge(shingles, doc_ids[row_numbers(offsets)])
-    shard = ((shingles >> 32) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    return _pack(shard, owners, "shingles", shingles.astype(np.uint32))
+    totals = by_owner.deliver(counts).groupBy("shard")
+    return totals.applyInArrow(_add_up, "doc_id long, private long")
 
 
 def _sole_owners(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """The owner of each shingle of a shard that has only one. Repeats are merged as they come."""
     shingles, owners, unmerged = [], [], 0
     for batch in batches:
-        shingles.append(bytes_of(batch["shingles"])[0].view(np.uint32))
-        owners.append(_unpack_owners(batch["owners"]))
+        shingles.append(values_in(batch))
+        owners.append(owners_in(batch))
         unmerged += len(owners[-1])
         if unmerged > _ENTRIES_BETWEEN_MERGES:
             merged = _merge(np.concatenate(shingles), np.concatenate(owners))
@@ -80,19 +73,14 @@ def _sole_owners(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return owners[owners != _SHARED]
 
 
-def _by_owner_shard(owners: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    scrambled = owners.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
-    shard = (scrambled % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    return _pack(shard, owners, "counts", counts.astype(np.uint32))
-
-
-def _add_up(messages: pa.Table) -> pa.Table:
-    owners = _unpack_owners(messages["owners"])
-    counts = bytes_of(messages["counts"].combine_chunks())[0].view(np.uint32)
-    order = np.argsort(owners, kind="stable")
-    starts = np.flatnonzero(run_starts(owners[order]))
-    totals = row_sums(counts[order], np.append(starts, len(order)))
-    return pa.table({"doc_id": owners[order[starts]], "private": totals})
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts as they come, so that memory holds one row per owner however long its text."""
+    totals = _TOTALS.empty_table()
+    for batch in batches:
+        counts = pa.table([owners_in(batch), values_in(batch).astype(np.int64)], schema=_TOTALS)
+        sums = pa.concat_tables([totals, counts]).group_by("doc_id", use_threads=False)
+        totals = sums.aggregate([("private", "sum")]).rename_columns({"private_sum": "private"})
+    yield from totals.to_batches()
 
 
 def _merge(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,28 +91,3 @@ def _merge(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nda
     merged[places] = owners
     merged[np.bincount(places, minlength=len(merged)) > 1] = _SHARED
     return encoded.dictionary.to_numpy(), merged
-
-
-def _pack(shard: np.ndarray, owners: np.ndarray, name: str, values: np.ndarray) -> pa.RecordBatch:
-    """One row per shard. Neighbouring owners are equal or close, so their steps compress well."""
-    order = np.argsort(shard, kind="stable")
-    starts = np.flatnonzero(run_starts(shard[order]))
-    offsets = np.append(starts, len(order))
-    owners = owners[order]
-    steps = np.diff(owners, prepend=0)
-    steps[starts] = owners[starts]
-    compress = zstandard.ZstdCompressor(level=1).compress
-    packed = [compress(steps[start:end].tobytes()) for start, end in zip(starts, offsets[1:])]
-    return pa.record_batch(
-        {
-            "shard": shard[order[starts]].astype(np.int32),
-            "owners": pa.array(packed, pa.binary()),
-            name: as_binary(values[order], offsets),
-        }
-    )
-
-
-def _unpack_owners(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    decompress = zstandard.ZstdDecompressor().decompress
-    steps = (np.frombuffer(decompress(row), np.int64) for row in packed.to_pylist())
-    return np.concatenate([np.cumsum(row) for row in steps])

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from spokeflow.llm.jaccard import rarity, tiles
+from spokeflow.llm.jaccard import parcels, rarity, tiles
 from spokeflow.llm.jaccard.join import JaccardJoin, drop_near_duplicates, near_duplicate_groups
 from spokeflow.llm.jaccard.shingles import Similarity
 from spokeflow.llm.jaccard.signatures import signatures
@@ -88,6 +88,8 @@ def test_links_and_groups_of_a_tangled_corpus(spark, similarity, large):
     pick.shuffle(texts)
     session = beyond_limits(spark) if large else spark.newSession()
     session.conf.set(tiles.BLOCK_SETS.key, 12)
+    if large:
+        session.conf.set(parcels.DIRECT_SHARDS.key, 1)
 
     join = JaccardJoin.of(documents(session, texts), similarity, class_limits=(3, 20))
     assert tuples(join.components()) == groups_of(dict(enumerate(texts)), similarity)
@@ -118,6 +120,28 @@ def test_private_shingles_are_counted_across_merges(spark, monkeypatch):
     assert tuples(found) == [(n, sum(holders[s] == 1 for s in own)) for n, own in enumerate(sets)]
 
 
+@pytest.mark.parametrize("shards", [10, 40])
+def test_relays_lose_no_shingle(spark, shards):
+    session = spark.newSession()
+    session.conf.set(parcels.DIRECT_SHARDS.key, 1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    texts = [prose(50, n, vocabulary=30) for n in range(40)]
+    sets = [shingle_set(text, 2) for text in texts]
+    holders = Counter(shingle for shingles in sets for shingle in shingles)
+    given = documents(session, texts).repartition(9)
+    found = rarity.count_private_shingles(given, Similarity(2), shards * 8_000, shards * 10**6)
+    assert tuples(found) == [(n, sum(holders[s] == 1 for s in own)) for n, own in enumerate(sets)]
+
+
+def test_parcels_stay_full_among_millions_of_shards(spark):
+    hashes = np.random.default_rng(0).integers(0, 2**64, 300_000, np.uint64)
+    owners = np.arange(len(hashes))
+    packed = parcels.Route.to(spark, 20_000_000).pack(hashes, owners, hashes)
+    assert len(packed) * 60 < len(hashes)
+    order = np.argsort(parcels.owners_in(packed))
+    assert (parcels.values_in(packed)[order] == hashes.astype(np.uint32)).all()
+
+
 def test_odd_rows(spark):
     long, letters = prose(400_000, 1), " ".join("abcdefghijkl")
     rows = [
