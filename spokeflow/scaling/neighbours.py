@@ -1,10 +1,16 @@
 """Exact nearest-neighbour candidates from equi-joins on a pyramid of grids."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.sources.scratch import materialize
+
 # Level n has cells 2^n wide. Positions lie within [-1, 1], so the top level is a single cell.
 _FINEST_LEVEL, _TOP_LEVEL = -44, 3
+_LEVELS_PER_PASS = 12
 _SLACK = "1e-14"
 _SALTS = 8
 
@@ -13,52 +19,79 @@ def nearby_pairs(points: DataFrame, sites: DataFrame, count: int, dimensions: in
     """Pair each point with a few sites, among them its `count` nearest and any that tie.
 
     `points.point` and `sites.site` are arrays of coordinates within [-1, 1], distinct on each
-    side; other columns are carried along. Both inputs are read more than once.
+    side; other columns are carried along. The sites are read more than once.
 
     The smallest cell around a point that holds `count` sites bounds how far its neighbours can
     be, and only cells within that reach are searched. Dense and sparse areas thus each get a
-    cell size that suits them.
+    cell size that suits them, and rows are placed only on the levels that some area needs.
     """
     axes = range(dimensions)
 
-    def index(coordinate: str) -> str:
-        return f"floor(({coordinate} + 1) / pow(2, _level))"
-
-    def on_every_level(rows: DataFrame, position: str) -> DataFrame:
-        levels = f"explode(sequence({_FINEST_LEVEL}, {_TOP_LEVEL})) AS _level"
-        indices = (f"{index(f'{position}[{axis}]')} AS _cell{axis}" for axis in axes)
-        return rows.selectExpr("*", levels).selectExpr("*", *indices)
-
     def length(component: str) -> str:
         return f"sqrt({' + '.join(f'pow({component.format(axis)}, 2)' for axis in axes)})"
 
-    cell = ["_level", *(f"_cell{axis}" for axis in axes)]
-    site_cells = on_every_level(sites, "site")
-    boxes = (
-        site_cells.groupBy(*cell)
-        .agg(
-            F.expr("count(*) AS _sites"),
-            *(F.expr(f"min(site[{axis}]) AS _low{axis}") for axis in axes),
-            *(F.expr(f"max(site[{axis}]) AS _high{axis}") for axis in axes),
-        )
-        .where(f"_sites >= {count} OR _level = {_TOP_LEVEL}")
-    )
+    boxes, box_levels = _boxes(sites, count, axes)
     far_corner = length("greatest(point[{0}] - _low{0}, _high{0} - point[{0}])")
-    reaches = (
-        on_every_level(points, "point")
-        .join(boxes.hint("merge"), cell)
+    reaches = materialize(
+        _on_levels(points, "point", box_levels, axes)
+        .join(boxes.hint("merge"), _cell(axes))
         .groupBy(*points.columns)
         .agg(F.expr(f"min({far_corner}) + {_SLACK} AS _reach"))
+        .selectExpr("*", f"int(greatest({_FINEST_LEVEL}, ceil(log2(_reach)))) AS _level")
     )
 
-    level = f"int(greatest({_FINEST_LEVEL}, ceil(log2(_reach)))) AS _level"
-    probes = reaches.selectExpr("*", level, f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    probes = reaches.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
     for axis in axes:
-        first, last = index(f"point[{axis}] - _reach"), index(f"point[{axis}] + _reach")
+        first, last = _index(f"point[{axis}] - _reach"), _index(f"point[{axis}] + _reach")
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell{axis}")
+    probed_levels = reaches.agg(F.collect_set("_level")).first()[0]
+    site_cells = _on_levels(sites, "site", probed_levels, axes)
     salted_sites = site_cells.selectExpr("*", f"pmod(hash(site), {_SALTS}) AS _salt")
     return (
-        probes.join(salted_sites.hint("merge"), [*cell, "_salt"])
+        probes.join(salted_sites.hint("merge"), [*_cell(axes), "_salt"])
         .where(f"{length('point[{0}] - site[{0}]')} <= _reach")
         .select(*points.columns, *sites.columns)
     )
+
+
+def _boxes(sites: DataFrame, count: int, axes: range) -> tuple[DataFrame, list[int]]:
+    """The bounds of the sites in each cell that holds `count`, and the levels of those cells.
+
+    The descent ends when no such cell holds several sites. A level with as many such cells and
+    sites as the one above it is left out; any cell around a point gives a valid reach.
+    """
+    passes, totals = [], {}
+    for coarsest in range(_TOP_LEVEL, _FINEST_LEVEL, -_LEVELS_PER_PASS):
+        levels = range(coarsest, coarsest - _LEVELS_PER_PASS, -1)
+        boxes = materialize(
+            _on_levels(sites, "site", levels, axes)
+            .groupBy(*_cell(axes))
+            .agg(
+                F.expr("count(*) AS _sites"),
+                *(F.expr(f"min(site[{axis}]) AS _low{axis}") for axis in axes),
+                *(F.expr(f"max(site[{axis}]) AS _high{axis}") for axis in axes),
+            )
+            .where(f"_sites >= {count} OR _level = {_TOP_LEVEL}")
+        )
+        passes.append(boxes)
+        per_level = boxes.groupBy("_level").agg(F.count("*"), F.sum("_sites")).collect()
+        totals |= {level: (cells, held) for level, cells, held in per_level}
+        cells, held = totals.get(levels[-1], (0, 0))
+        if cells == held:
+            break
+    telling = [level for level in totals if totals[level] != totals.get(level + 1)]
+    return reduce(lambda a, b: a.union(b), passes).where(F.col("_level").isin(telling)), telling
+
+
+def _on_levels(rows: DataFrame, position: str, levels: Iterable[int], axes: range) -> DataFrame:
+    level = F.explode(F.lit(sorted(levels)).cast("array<int>")).alias("_level")
+    indices = (f"{_index(f'{position}[{axis}]')} AS _cell{axis}" for axis in axes)
+    return rows.select("*", level).selectExpr("*", *indices)
+
+
+def _cell(axes: range) -> list[str]:
+    return ["_level", *(f"_cell{axis}" for axis in axes)]
+
+
+def _index(coordinate: str) -> str:
+    return f"floor(({coordinate} + 1) / pow(2, _level))"
