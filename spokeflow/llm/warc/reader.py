@@ -2,8 +2,10 @@
 
 import json
 import re
+import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -25,6 +27,8 @@ RECORDS = """path string, offset long, record_type string, record_id string, ref
     url string, fields map<string, string>, status int, payload binary, payload_digest string,
     error string"""
 
+_PARTS = """path string, name string, method int, packed_size long, header_offset long,
+    start long, end long"""
 _ARCHIVE_NAME = r"\.warc(\.gz)?$"
 _INDEX_NAME = r"\.cdxj?(\.gz)?$"
 _STRIPE_BYTES = 4 << 20
@@ -38,17 +42,21 @@ def read_index(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}")
     """One row per record of the packages under a folder, with its byte range in the package.
 
     Only directories and indexes are read. An archive that no index mentions is walked instead,
-    and its rows have no `url` or `mime`. A folder without packages gives no rows. A file that is
+    and its rows have no `url` or `mime`. The members of a package are dealt over tasks, and so are
+    the stripes of an uncompressed index. A folder without packages gives no rows. A file that is
     no ZIP, or whose archives are not stored as they are, is an error that names it.
     """
-    schema = to_arrow_schema(StructType.fromDDL(INDEX))
+    packages = list_files(spark, folder, pattern).select("path")
+    parts = as_table(_from_packages(packages, _parts, _PARTS), "archive-members")
+    is_archive = F.col("name").rlike(_ARCHIVE_NAME)
+    listed = _from_packages(_dealt(parts.where(~is_archive)), _listed_records, INDEX)
+    listed = as_table(listed, "archive-entries")
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for path in batch[0].to_pylist() for row in _index(path))
-        while some := list(islice(rows, _ENTRIES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-    return list_files(spark, folder, pattern).select("path").mapInArrow(entries, INDEX)
+    mentioned = listed.selectExpr("path", "member AS name").distinct()
+    unlisted = join_lookup(parts.where(is_archive), mentioned, ["path", "name"], "anti")
+    if unlisted.isEmpty():
+        return listed
+    return listed.union(_from_packages(_dealt(unlisted), _walked_records, INDEX))
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -95,35 +103,88 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     return resolved.select(*records.columns, F.when(F.col("_found"), original).alias("original"))
 
 
-def _index(path: str) -> Iterator[dict]:
-    with open_ranges(path) as file:
-        try:
-            yield from ({"path": path, **entry} for entry in _entries(file, members(file)))
-        except (ValueError, KeyError, zlib.error) as error:
-            raise ValueError(f"{path} is not a readable package: {error}") from error
+def _from_packages(
+    rows: DataFrame, read: Callable[[pa.NativeFile, dict], Iterator[dict]], columns: str
+) -> DataFrame:
+    """The rows that `read` makes of each row and the open package at its `path`."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def of_package(row: dict) -> Iterator[dict]:
+        with open_ranges(row["path"]) as file:
+            try:
+                yield from ({"path": row["path"], **found} for found in read(file, row))
+            except (ValueError, KeyError, struct.error, zlib.error) as error:
+                raise ValueError(f"{row['path']} is not a readable package: {error}") from error
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (one for batch in batches for row in batch.to_pylist() for one in of_package(row))
+        while some := list(islice(found, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return rows.mapInArrow(run, columns)
+
+
+def _dealt(parts: DataFrame) -> DataFrame:
+    size = parts.selectExpr("nvl(sum(end - start), 0)").first()[0]
+    tasks = max(parallelism(parts.sparkSession), size // _BYTES_PER_TASK)
+    return parts.repartition(tasks, "path", "name", "start")
+
+
+def _parts(file: pa.NativeFile, _package: dict) -> Iterator[dict]:
+    """Each archive and index, in stretches from `start` to `end` that can be read alone."""
+    for member in members(file):
+        size = member.packed_size
+        if re.search(_ARCHIVE_NAME, member.name):
+            if member.method != STORED:
+                raise ValueError(f"{member.name} is compressed as a whole, so it has no ranges")
+            yield {**member._asdict(), "start": 0, "end": size}
+        elif re.search(_INDEX_NAME, member.name):
+            step = _STRIPE_BYTES if _is_plain(member) else max(size, 1)
+            for start in range(0, size, step):
+                yield {**member._asdict(), "start": start, "end": min(start + step, size)}
 
 
-def _entries(file: pa.NativeFile, directory: list[Member]) -> Iterator[dict]:
-    archives = [member for member in directory if re.search(_ARCHIVE_NAME, member.name)]
-    if packed := [archive.name for archive in archives if archive.method != STORED]:
-        raise ValueError(f"{packed[0]} is compressed as a whole, so its records have no ranges")
-    starts = {archive.name: data_offset(file, archive) for archive in archives}
+def _listed_records(file: pa.NativeFile, part: dict) -> Iterator[dict]:
+    archives = {one.name: one for one in members(file) if re.search(_ARCHIVE_NAME, one.name)}
     # An index names an archive by its path in the package, or just by the end of that.
-    full_names = {name.rpartition("/")[2]: name for name in starts} | dict(zip(starts, starts))
-
-    indexed = set()
-    for index in (member for member in directory if re.search(_INDEX_NAME, member.name)):
-        for line in _lines(content(file, index), index.name.endswith(".gz")):
-            if line.startswith(b"!") or b" {" not in line:
-                continue
-            entry = json.loads(line[line.index(b" {") :])
-            name = full_names[entry["filename"]]
-            indexed.add(name)
-            place = {"offset": starts[name] + int(entry["offset"]), "length": int(entry["length"])}
-            yield {"member": name, **place, "url": entry.get("url"), "mime": entry.get("mime")}
-    for archive in (archive for archive in archives if archive.name not in indexed):
-        for offset, length in record_ranges(file, starts[archive.name], archive.packed_size):
-            yield {"member": archive.name, "offset": offset, "length": length}
+    archives = {name.rpartition("/")[2]: one for name, one in archives.items()} | archives
+    start_of = cache(partial(data_offset, file))
+    for line in _index_lines(file, _member_of(part), part["start"], part["end"]):
+        if line.startswith(b"!") or b" {" not in line:
+            continue
+        entry = json.loads(line[line.index(b" {") :])
+        archive = archives[entry["filename"]]
+        place = {"offset": start_of(archive) + int(entry["offset"]), "length": int(entry["length"])}
+        yield {"member": archive.name, **place, "url": entry.get("url"), "mime": entry.get("mime")}
+
+
+def _walked_records(file: pa.NativeFile, part: dict) -> Iterator[dict]:
+    archive = _member_of(part)
+    for offset, length in record_ranges(file, data_offset(file, archive), archive.packed_size):
+        yield {"member": archive.name, "offset": offset, "length": length}
+
+
+def _member_of(part: dict) -> Member:
+    return Member(*(part[field] for field in Member._fields))
+
+
+def _is_plain(index: Member) -> bool:
+    return index.method == STORED and not index.name.endswith(".gz")
+
+
+def _index_lines(file: pa.NativeFile, index: Member, start: int, end: int) -> Iterator[bytes]:
+    """The lines that begin in a stretch of a plain index, or all those of a compressed one."""
+    if not _is_plain(index):
+        yield from _lines(content(file, index), index.name.endswith(".gz"))
+        return
+    # The byte before the stretch tells whether a line begins right at its start.
+    at = max(start - 1, 0)
+    for line in _lines(content(file, index, skip=at), gzipped=False):
+        if at >= end:
+            return
+        if at >= start:
+            yield line
+        at += len(line) + 1
 
 
 def _lines(pieces: Iterable[bytes], gzipped: bool) -> Iterator[bytes]:

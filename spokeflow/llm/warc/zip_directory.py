@@ -54,13 +54,13 @@ def data_offset(file: pa.NativeFile, member: Member) -> int:
     return member.header_offset + len(header) + sum(_unpack(_LOCAL_HEADER, header))
 
 
-def content(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
-    """A stored or deflated member's bytes, a piece at a time."""
+def content(file: pa.NativeFile, member: Member, skip: int = 0) -> Iterator[bytes]:
+    """A stored or deflated member's bytes, a piece at a time. A stored one can `skip` its first."""
     if member.method not in (STORED, DEFLATED):
         raise ValueError(f"{member.name} is packed by the unknown method {member.method}")
     start = data_offset(file, member)
     inflate = zlib.decompressobj(-zlib.MAX_WBITS).decompress
-    for done in range(0, member.packed_size, _READ_BYTES):
+    for done in range(skip, member.packed_size, _READ_BYTES):
         piece = file.read_at(min(_READ_BYTES, member.packed_size - done), start + done)
         yield piece if member.method == STORED else inflate(piece)
 

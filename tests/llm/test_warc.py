@@ -74,6 +74,24 @@ def test_packages_of_other_tools_with_and_without_an_index(spark, tmp_path):
     assert tuples(records.where("error IS NOT NULL"), "error") == [("no WARC record starts here",)]
 
 
+@pytest.mark.parametrize("line_bytes", [4_096, 5_000])
+def test_one_large_package_is_read_by_several_tasks(spark, tmp_path, line_bytes):
+    records = [plain_record(f"http://{n:04}", b"text") for n in range(3_000)]
+    size = len(records[0])
+    entries = ({"filename": "a.warc", "offset": n * size, "length": size} for n in range(3_000))
+    lines = (f"key 2020 {json.dumps(entry)}".ljust(line_bytes - 1) for entry in entries)
+    with zipfile.ZipFile(tmp_path / "large.wacz", "w") as package:
+        package.writestr("archive/a.warc", b"".join(records))
+        package.writestr("indexes/index.cdxj", "\n".join(lines))
+        for n in range(20):
+            package.writestr(f"archive/unlisted-{n}.warc", plain_record(f"http://3{n:03}", b""))
+
+    index = read_index(spark, str(tmp_path))
+    assert tuples(read_records(index), "url") == [(f"http://{n:04}",) for n in range(3_020)]
+    walkers = index.where("member LIKE '%unlisted%'").selectExpr("spark_partition_id()")
+    assert walkers.distinct().count() > 1
+
+
 def test_an_archive_that_is_compressed_as_a_whole_is_refused(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "bad.zip", "w", zipfile.ZIP_DEFLATED) as package:
         package.writestr("data.warc", plain_record("http://a", b"first"))
