@@ -35,14 +35,17 @@ class Similarity:
         A to Z count as lower case. A text with too few words has them all as its one shingle.
         """
         words = Words.of(pc.ascii_lower(texts))
-        word_hashes = np.append(words.vocabulary_hashes()[words.ids], np.uint64(0))
         counts = np.maximum(words.counts - self.words + 1, np.minimum(words.counts, 1))
         offsets = offsets_of(counts)
-        starts, ends = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
-
-        hashes = np.zeros(len(starts), np.uint64)
-        for step in range(self.words):
-            hashes = mix(hashes + word_hashes[np.where(starts + step < ends, starts + step, -1)])
+        # Zeros after each text fill up a short one, so shifted views give every shingle's words.
+        gap = self.words - 1
+        spaced = np.insert(words.vocabulary_hashes()[words.ids], words.offsets[1:].repeat(gap), 0)
+        hashes = spaced[gap:].copy()
+        for step in range(gap):
+            hashes ^= hashes >> 29
+            hashes *= np.uint64(0x9E3779B97F4A7C15)
+            hashes += spaced[step : step - gap]
+        hashes = mix(hashes[ranges(words.offsets[:-1] + gap * np.arange(len(counts)), counts)])
         for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
             hashes[start:end].sort()
         is_new = run_starts(hashes, row_numbers(offsets))
