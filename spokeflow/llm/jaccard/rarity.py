@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokeflow.llm.arrays import mix, row_numbers
+from spokeflow.llm.arrays import mix, row_numbers, run_starts
 from spokeflow.llm.jaccard.parcels import PARCELS, Route, owners_in, values_in
 from spokeflow.llm.jaccard.shingles import Similarity
 from spokeflow.llm.texts import map_slices
@@ -84,10 +84,10 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles in their first order; one that came more than once has no owner."""
-    encoded = pa.array(shingles).dictionary_encode()
-    places = encoded.indices.to_numpy()
-    merged = np.empty(len(encoded.dictionary), np.int64)
-    merged[places] = owners
-    merged[np.bincount(places, minlength=len(merged)) > 1] = _SHARED
-    return encoded.dictionary.to_numpy(), merged
+    """One entry of each shingle, in the order given; one that came more than once has no owner."""
+    order = np.argsort(shingles)
+    repeats = np.flatnonzero(~run_starts(shingles[order]))
+    owners, stays = owners.copy(), np.ones(len(order), bool)
+    owners[order[repeats - 1]] = _SHARED
+    stays[order[repeats]] = False
+    return shingles[stays], owners[stays]
