@@ -5,8 +5,10 @@ For a query, every term has a bound on what it can add to a score. The terms wit
 bounds, which together cannot lift anything into the top k, are non-essential. Only the essential
 postings are traversed; the others are probed for a vector while it is still competitive.
 
-Vectors are dealt into shards and queries into blocks. A task indexes one shard and answers one
-block from it, and the shards' top lists are merged.
+Vectors are dealt into shards, and each shard is indexed once, in the narrowest integers that hold
+it. Queries are dealt into blocks. A task answers one block from one index, and the shards' top
+lists are merged. An index is shuffled once per block and a top list once per shard, so both grow
+with the tables, as far as a task's memory allows.
 """
 
 from collections.abc import Iterator
@@ -18,13 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.llm.arrays import row_numbers, values_of
+from spokeflow.llm.arrays import values_of
+from spokeflow.session import parallelism
 
 # A probe costs several times as much as a step of a traversal. Non-essential terms may therefore
 # take up only this share of the threshold, which leaves few vectors to probe for.
 _NON_ESSENTIAL_SHARE = 0.5
 _TERMS_PER_PROBE = 8
-_FIRST_SEGMENT = 512
+_FIRST_SEGMENT, _LARGEST_SEGMENT = 512, 16_384
+# Work is not split into smaller parts than these just to occupy more cores.
+_SMALL_SHARD, _SMALL_BLOCK = 16_384, 1_024
+_SHARD_COMPONENTS, _BLOCK_COMPONENTS = 1 << 24, 1 << 21
+_TASKS_PER_CORE = 2
+_INDEX = "shard long, start long, ids binary, impacts binary, impact_type string"
 
 
 def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -80,33 +88,32 @@ def top_k(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 20,
-    shard_rows: int = 16_384,
-    block_rows: int = 1_024,
+    shard_rows: int = 262_144,
+    block_rows: int = 32_768,
 ) -> DataFrame:
     """The k best `vectors` for each of the `queries`; both have `vec_id` and an integer `vector`.
 
     Gives `query_id`, `rank` from 1, `vec_id` and `score`, with ties to the smaller id, and fewer
     rows if there are fewer candidates. A vector with the query's own id is no candidate. Rows with
-    a null id or vector take no part, and components that a shorter vector lacks are 0. A repeated
-    candidate is ranked each time; a repeated query is answered once, and different vectors under
-    one query id are answered apart. Other columns are ignored.
+    a null id, vector or component take no part, and components that a shorter vector lacks are 0.
+    A repeated candidate is ranked each time; a repeated query is answered once, and different
+    vectors under one query id are answered apart. Other columns are ignored.
+
+    A task holds up to about `shard_rows` vectors and `block_rows` queries, or fewer of wide ones.
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be positive")
-    queries, vectors = (
-        rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
-        for rows in (queries, vectors)
-    )
-    queries = queries.distinct().withColumn("query", F.xxhash64("vec_id", "vector"))
-    shards = max(ceil(vectors.count() / shard_rows), 1)
-    blocks = max(ceil(queries.count() / block_rows), 1)
-
-    # The partition is part of the hash so that a heavily repeated row is dealt out as well.
-    dealt = vectors.selectExpr(
-        "*",
-        f"pmod(xxhash64(vec_id, vector, spark_partition_id()), {shards}) AS shard",
-    ).selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-    asked = queries.selectExpr(
+    queries, vectors = _usable(queries).distinct(), _usable(vectors)
+    tasks = _TASKS_PER_CORE * parallelism(vectors.sparkSession)
+    (vector_count, width), (query_count, query_width) = _measure(vectors), _measure(queries)
+    shard_rows = min(shard_rows, _SHARD_COMPONENTS / width)
+    block_rows = min(block_rows, _BLOCK_COMPONENTS / max(width, query_width, k))
+    shards = part_count(vector_count, tasks, _SMALL_SHARD, shard_rows)
+    blocks = part_count(query_count, tasks / shards, _SMALL_BLOCK, block_rows)
+
+    index = _index(vectors, width, shards)
+    index = index.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
+    asked = queries.withColumn("query", F.xxhash64("vec_id", "vector")).selectExpr(
         "vec_id AS query_id",
         "vector AS weights",
         "query",
@@ -114,10 +121,10 @@ def top_k(
         f"pmod(query, {blocks}) AS block",
     )
     found = (
-        dealt.groupBy("shard", "block")
+        index.groupBy("shard", "block")
         .cogroup(asked.groupBy("shard", "block"))
         .applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k),
+            lambda shard, block: _search_shard(shard, block, width, k),
             "query_id long, query long, vec_id long, score long",
         )
     )
@@ -126,47 +133,95 @@ def top_k(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    vectors, queries = _as_matrices(shard["vector"], block["weights"])
-    segments = list(_segments(shard["vec_id"].to_numpy(), vectors))
-    nothing = np.zeros(0, np.int64)
-    ids, scores = [nothing], [nothing]
-    for own_id, query in zip(block["query_id"].to_numpy(), queries):
-        best_ids, best_scores = nothing, nothing
-        # Ids rise from segment to segment, so a later vector has to beat the k-th score outright.
-        for segment in segments:
-            new_ids, new = segment.above(query, best_scores[-1] if len(best_ids) == k else -np.inf)
-            best_ids = np.concatenate([best_ids, new_ids[new_ids != own_id]])
-            best_scores = np.concatenate([best_scores, new[new_ids != own_id].astype(np.int64)])
-            order = np.argsort(-best_scores, kind="stable")[:k]
-            best_ids, best_scores = best_ids[order], best_scores[order]
-        ids.append(best_ids)
-        scores.append(best_scores)
-    askers = np.repeat(np.arange(len(block)), [len(answer) for answer in ids[1:]] or 0)
-    answers = block.select(["query_id", "query"]).take(askers)
-    answers = answers.append_column("vec_id", pa.array(np.concatenate(ids)))
-    return answers.append_column("score", pa.array(np.concatenate(scores)))
-
-
-def _as_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Lists as rows of one width, in the fastest type in which all their products are exact."""
-    ragged = [values_of(column) for column in columns]
-    width = max(int(np.diff(offsets).max(initial=0)) for _, offsets in ragged)
-    largest = max(int(np.abs(values).max(initial=0)) for values, _ in ragged)
-    reach = width * largest**2
-    kind = np.float32 if reach < 1 << 23 else np.float64 if reach < 1 << 52 else np.int64
-    matrices = []
-    for values, offsets in ragged:
-        rows = row_numbers(offsets)
-        matrices.append(np.zeros((len(offsets) - 1, width), kind))
-        matrices[-1][rows, np.arange(len(rows)) - offsets[rows]] = values
-    return matrices
-
-
-def _segments(ids: np.ndarray, vectors: np.ndarray) -> Iterator[Segment]:
+def part_count(rows: int, wanted: float, small: float, largest: float) -> int:
+    """The `wanted` number of parts: fewer if they would be `small`, more if beyond `largest`."""
+    return ceil(max(min(wanted, rows / small), rows / max(largest, 1), 1))
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    return typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+
+
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the width of the widest."""
+    return rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+
+
+def _index(vectors: DataFrame, width: int, shards: int) -> DataFrame:
+    """One row per segment of each shard, with ids that rise from one `start` to the next."""
+
+    def invert(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        parts = [(some["vec_id"].to_numpy(), _as_matrix(some["vector"], width)) for some in batches]
+        ids, matrix = map(np.concatenate, zip(*parts))
+        order = np.argsort(ids)
+        for start, end in _segment_ranges(len(ids)):
+            yield pa.record_batch(
+                {
+                    "shard": [key[0].as_py()],
+                    "start": [start],
+                    "ids": [ids[order[start:end]].tobytes()],
+                    "impacts": [matrix[order[start:end]].T.tobytes()],
+                    "impact_type": [matrix.dtype.str],
+                }
+            )
+
+    # The partition is part of the hash so that a heavily repeated row is dealt out as well.
+    shard = f"pmod(xxhash64(vec_id, vector, spark_partition_id()), {shards}) AS shard"
+    return vectors.selectExpr("*", shard).groupBy("shard").applyInArrow(invert, _INDEX)
+
+
+def _segment_ranges(rows: int) -> Iterator[tuple[int, int]]:
     """Segments of growing size: a small one sets a threshold that prunes the larger ones."""
     start, size = 0, _FIRST_SEGMENT
-    while start < len(ids):
-        yield Segment.of(ids[start : start + size], vectors[start : start + size])
-        start, size = start + size, size * 6
+    while start < rows:
+        yield start, start + size
+        start, size = start + size, min(size * 6, _LARGEST_SEGMENT)
+
+
+def _search_shard(index: pa.Table, block: pa.Table, width: int, k: int) -> pa.Table:
+    """Each query's top list. Only one segment at a time is unpacked, and it serves all queries."""
+    queries, own_ids = _as_matrix(block["weights"], width), block["query_id"].to_numpy()
+    nothing = np.zeros(0, np.int64)
+    ids, scores = [nothing] * len(block), [nothing] * len(block)
+    # Ids rise from segment to segment, so a later vector has to beat the k-th score outright.
+    for segment in _unpack(index, width, _magnitude(queries)):
+        for at, query in enumerate(queries.astype(segment.impacts.dtype)):
+            new_ids, new = segment.above(query, scores[at][-1] if len(ids[at]) == k else -np.inf)
+            others = new_ids != own_ids[at]
+            rivals = np.concatenate([scores[at], new[others].astype(np.int64)])
+            best = np.argsort(-rivals, kind="stable")[:k]
+            ids[at], scores[at] = np.concatenate([ids[at], new_ids[others]])[best], rivals[best]
+    askers = np.repeat(np.arange(len(block)), [len(answer) for answer in ids] or 0)
+    answers = block.select(["query_id", "query"]).take(askers)
+    answers = answers.append_column("vec_id", pa.array(np.concatenate([nothing, *ids])))
+    return answers.append_column("score", pa.array(np.concatenate([nothing, *scores])))
+
+
+def _unpack(index: pa.Table, width: int, largest_weight: int) -> Iterator[Segment]:
+    """The segments in order, each in the fastest type in which its scores are exact."""
+    for at in np.argsort(index["start"].to_numpy()):
+        (row,) = index.slice(at, 1).to_pylist()
+        impacts = np.frombuffer(row["impacts"], row["impact_type"]).reshape(width, -1)
+        reach = width * largest_weight * _magnitude(impacts)
+        kind = np.float32 if reach < 1 << 23 else np.float64 if reach < 1 << 52 else np.int64
+        yield Segment.of(np.frombuffer(row["ids"], np.int64), impacts.astype(kind).T)
+
+
+def _as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists as rows of the index's width, in the narrowest integers that hold them.
+
+    A query's terms beyond that width have no postings.
+    """
+    values, offsets = values_of(lists)
+    lengths = np.diff(offsets)
+    filled = np.arange(lengths.max(initial=width)) < lengths[:, None]
+    matrix = np.zeros(filled.shape, np.min_scalar_type(-_magnitude(values) - 1))
+    matrix[filled] = values
+    return matrix[:, :width]
+
+
+def _magnitude(values: np.ndarray) -> int:
+    return max(int(values.max(initial=0)), -int(values.min(initial=0)))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from spokeflow.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
-from spokeflow.llm.search import Segment, quantize, top_k
+from spokeflow.llm.search import Segment, part_count, quantize, top_k
 from spokeflow.sources.tables import small_table
 from tests.llm.support import with_clashes
 from tests.support import tuples
@@ -44,6 +44,30 @@ def test_non_essential_postings_are_read_only_for_competitive_vectors():
     assert (ids.tolist(), scores.tolist()) == ([0], [101])
 
 
+def test_ties_go_to_the_smaller_id_across_many_segments_and_batches(spark):
+    pick = np.random.default_rng(2)
+    matrix = pick.integers(-2, 3, (40_000, 3))
+    matrix[::3] = 2
+    # Each of these is just too large for a narrower type.
+    matrix[[1, 20_000, 39_998], 0] = 128, -129, 2**15
+    vectors = list(zip(pick.permutation(len(matrix)).tolist(), matrix.tolist()))
+    queries = [*vectors[:6], (-1, [0, 0, 0])]
+    found = top_k(*(small_table(spark, rows, VECTORS) for rows in (queries, vectors)))
+    assert tuples(found) == every_pair(queries, vectors, 20)
+
+
+def test_queries_may_be_wider_than_the_vectors_and_share_an_id(spark):
+    vectors = [(1, [3]), (2, [-1, 4]), (3, [])]
+    queries = [(9, [1, 1, 700]), (9, [1]), (9, [1, 0]), (8, [])]
+    tables = (small_table(spark, [*rows, (7, [5, None])], VECTORS) for rows in (queries, vectors))
+    assert tuples(top_k(*tables, 2, 1, 1)) == every_pair(queries, vectors, 2)
+
+
+def test_parts_first_occupy_the_cores_and_then_grow_to_their_limit():
+    counts = [part_count(rows, 8, 10, 1_000) for rows in (0, 25, 80, 8_000, 80_000)]
+    assert counts == [1, 3, 8, 8, 80]
+
+
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -0.01]), (1, [0.0, 0.0]), (2, [0.5]), (3, []), *[(4, [0.5, 0, 9])] * 2]
     unusable = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1e30]]
