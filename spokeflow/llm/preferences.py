@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.llm.texts import whole_text
-from spokeflow.scaling.joins import join_lookup
+from spokeflow.scaling.joins import Lookup, join_lookup
 from spokeflow.sources.scratch import as_table
 
 _SIDES = ("chosen", "rejected")
@@ -79,11 +79,14 @@ def format_preferences(
         for side, rows in zip(_SIDES, (chosen, rejected))
     )
     turns = (
-        first.unionByName(second, allowMissingColumns=True)
-        .groupBy("pair_id", "turn")
-        .agg(*(F.min(side).alias(side) for side in _SIDES))
-        .selectExpr("*", "chosen <=> rejected AS same", f"turn DIV {turns_per_part} AS part")
-        # A turn that both sides have travels once.
+        _merge_repeated_turns(first.unionByName(second, allowMissingColumns=True))
+        .withColumn("part", F.expr(f"turn DIV {turns_per_part}"))
+        # One shuffle of the texts serves both groupings.
+        .repartition("pair_id", "part")
+        .groupBy("pair_id", "part", "turn")
+        .agg(*_smallest_of_each_side())
+        .selectExpr("*", "chosen <=> rejected AS same")
+        # A turn that both sides have is stored once.
         .withColumn("rejected", F.expr("if(same, NULL, rejected)"))
     )
     parts = turns.groupBy("pair_id", "part").agg(
@@ -109,3 +112,20 @@ def format_preferences(
         *(template.render(F.col(name)).alias(name) for name in ("prompt", *_SIDES)),
         *(template.mask(F.col(side)).alias(f"{side}_mask") for side in _SIDES),
     )
+
+
+def _merge_repeated_turns(turns: DataFrame) -> DataFrame:
+    """Leave at most two rows per turn of a pair, so that a part's size is bounded.
+
+    Repeats are found from the keys alone, and only they are aggregated on the way.
+    """
+    key = ["pair_id", "turn"]
+    repeated = Lookup.of(turns.groupBy(*key).count().where(f"count > {len(_SIDES)}").drop("count"))
+    if repeated.rows.isEmpty():
+        return turns
+    merged = repeated.join(turns, key, "semi").groupBy(*key).agg(*_smallest_of_each_side())
+    return repeated.join(turns, key, "anti").unionByName(merged)
+
+
+def _smallest_of_each_side() -> list[Column]:
+    return [F.min(side).alias(side) for side in _SIDES]

@@ -9,7 +9,7 @@ import pytest
 from spokeflow.llm.preferences import ChatTemplate, format_preferences
 from spokeflow.sources.tables import small_table
 from tests.llm.support import with_clashes
-from tests.support import plan_of, tuples
+from tests.support import beyond_limits, plan_of, tuples
 
 TURNS = "pair_id long, turn int, role string, text string"
 
@@ -56,6 +56,16 @@ def test_random_pairs_equal_a_plain_rendering(spark, turns_per_part):
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(examples))
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_turn_sent_many_times_counts_once(spark, large):
+    sent = (beyond_limits(spark) if large else spark).range(20_000)
+    turn = "1L AS pair_id", "least(id, 1) AS turn", "'a' AS role"
+    chosen = sent.selectExpr(*turn, "string(id) AS text")
+    rejected = sent.selectExpr(*turn, "repeat('x', int(least(id, 3))) AS text")
+    examples = format_preferences(chosen, rejected, ChatTemplate("[", "]", ".", "", ("a",)))
+    assert tuples(examples, "prompt", "chosen", "rejected") == [("", "[a]0.[a]1.", "[a].[a]x.")]
+
+
 def test_odd_turns(spark):
     long = "x" * 3_000_000
     both = [(1, 0, None, None), (1, 5, "a", long), (None, 0, "u", "lost"), (2, None, "u", "lost")]
