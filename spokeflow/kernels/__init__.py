@@ -2,10 +2,11 @@
 
 from pyspark import cloudpickle
 
-from spokeflow.kernels import centres, forest, recursion, transport
+from spokeflow.kernels import centres, forest, histograms, recursion, transport
 
 # These run inside tasks. Sending their code along spares executors from installing the package.
 cloudpickle.register_pickle_by_value(centres)
 cloudpickle.register_pickle_by_value(forest)
+cloudpickle.register_pickle_by_value(histograms)
 cloudpickle.register_pickle_by_value(recursion)
 cloudpickle.register_pickle_by_value(transport)

@@ -1,5 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
+import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -130,6 +132,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that, after the block, holds Spark's record of each stage that the block ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    known = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages.extend(stage for stage in map(store.lastStageAttempt, known) if stage.numCompleteTasks())
+
+
 def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
     return run_sql(data_dir, sql).to_pandas()
 

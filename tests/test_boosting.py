@@ -15,7 +15,7 @@ from spokeflow.scaling.ranks import middle_values
 from spokeflow.sources.schemas import SERIES
 from spokeflow.sources.tables import small_table
 from tests.brute_force import walk_trees
-from tests.support import beyond_limits, frame, rmse, to_pandas, tuples, utc, zone_rows
+from tests.support import beyond_limits, frame, rmse, stages_run, to_pandas, tuples, utc, zone_rows
 
 INPUTS = ["x", "y"]
 
@@ -39,6 +39,50 @@ def test_each_tree_fits_the_residuals_of_all_before_it(rows):
     assert tree_no == 5
 
 
+@pytest.fixture(scope="module")
+def noisy(spark):
+    return spark.range(0, 90_000, numPartitions=5).selectExpr(
+        "id % 97 AS x", "pmod(hash(id), 200) AS y", "id % 97 * sin(id) + hash(-id) / 1e8 AS label"
+    )
+
+
+def test_every_split_of_a_deep_tree_is_the_best_over_all_its_rows(noisy):
+    def gain(rows, name: str):
+        sums = rows.groupby(name)["label"].agg(["sum", "count"]).cumsum()
+        rest = sums.iloc[-1] - sums
+        return (sums["sum"] ** 2 / sums["count"] + rest["sum"] ** 2 / rest["count"]).iloc[:-1]
+
+    settings = Boosting(trees=1, max_depth=8, row_sampling=1, feature_sampling=1)
+    nodes = to_pandas(train_forecaster(noisy, INPUTS, settings).nodes).sort_values("node_no")
+    reaching = {1: to_pandas(noisy)}
+    for node in nodes.itertuples():
+        here = reaching.pop(node.node_no)
+        if np.isnan(node.threshold):
+            assert node.leaf_value == pytest.approx(here["label"].mean(), abs=1e-7)
+            continue
+        best = max(value for name in INPUTS for value in gain(here, name))
+        assert gain(here, node.feature).loc[: node.threshold].iloc[-1] == pytest.approx(best)
+        left = here[node.feature] < node.threshold
+        reaching |= {2 * node.node_no: here[left], 2 * node.node_no + 1: here[~left]}
+    assert not reaching and nodes["node_no"].max() >= 2**8 and len(nodes) > 100
+
+
+def test_further_trees_take_one_stage_per_level(spark, rows):
+    def stages_for(trees: int) -> int:
+        with stages_run(spark) as stages:
+            train_forecaster(rows, INPUTS, Boosting(trees, max_depth=2))
+        return len(stages)
+
+    assert stages_for(5) - stages_for(1) <= 4 * 2
+
+
+@pytest.mark.parametrize("name", ["y", "label"])
+def test_incomplete_rows_are_refused(rows, name):
+    holed = rows.withColumn(name, F.expr(f"if(x = 3, NULL, {name})"))
+    with pytest.raises(Exception, match="must be finite"):
+        train_forecaster(holed, INPUTS, Boosting(trees=1, max_depth=1))
+
+
 def test_the_model_is_the_same_on_two_cores_as_on_eight(spark, monkeypatch):
     def nodes_on(cores: int) -> list[tuple]:
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
