@@ -18,7 +18,7 @@ from spokeflow.learning.metrics import rmse
 from spokeflow.learning.trees import TreeModel
 from spokeflow.operators.features import time_split
 from spokeflow.session import concurrently
-from spokeflow.settings import TEST_FROM
+from spokeflow.settings import TEST_FROM, TRAINING_ROWS
 from spokeflow.sources.tables import small_table
 
 
@@ -43,6 +43,13 @@ def run_trial(train: DataFrame, test: DataFrame, settings: Boosting) -> Trial |
     return Trial(train_rows, *errors.first())
 
 
+def _trials_at_once(rows: DataFrame) -> int:
+    """Each trial caches its own residuals, so fewer run side by side as the rows grow."""
+    spark = rows.sparkSession
+    room = TRAINING_ROWS.of(spark) * spark.sparkContext.defaultParallelism
+    return max(1, room // max(1, rows.count()))
+
+
 def months_of(rows: DataFrame) -> list[tuple[int, int]]:
     """The UTC years and months that have rows, ascending."""
     months = rows.select(utc_month("time")).distinct().collect()
@@ -89,7 +96,8 @@ def tune(
 
     spark = train.sparkSession
     grid = sorted(product(depths, learning_rates))
-    outcomes = concurrently(spark, (partial(try_settings, *point) for point in grid))
+    attempts = (partial(try_settings, *point) for point in grid)
+    outcomes = concurrently(spark, attempts, _trials_at_once(fit))
     trials = {point: trial for point, trial in zip(grid, outcomes) if trial}
     best = min(trials, key=lambda point: trials[point].model_rmse, default=None)
     return small_table(

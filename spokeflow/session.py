@@ -76,8 +76,10 @@ def defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.unset(key)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int = _CONCURRENT_ACTIONS
+) -> list[T]:
     """Submit independent Spark actions together, so that short stages share the cluster."""
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(min(at_most, _CONCURRENT_ACTIONS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

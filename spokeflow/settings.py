@@ -29,3 +29,4 @@ INLINE_CENTRES = Limit("spark.spokeflow.inlineCentres", 2_000)
 SERIES_ROWS = Limit("spark.spokeflow.seriesRowsPerWindow", 20_000)
 MODEL_NODES = Limit("spark.spokeflow.broadcastTreeNodes", 500_000)
 SORTED_ROWS = Limit("spark.spokeflow.sortedRowsPerWindow", 100_000)
+TRAINING_ROWS = Limit("spark.spokeflow.trainingRowsPerCore", 4_000_000)

@@ -1,17 +1,22 @@
 """Training tree models."""
 
+import threading
+import time
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from spokeflow.learning import evaluation
 from spokeflow.learning.boosting import Boosting, assemble_features, train_forecaster
 from spokeflow.learning.metrics import regression_metrics
 from spokeflow.learning.trees import load_forecaster, save_forecaster
 from spokeflow.operators.features import FEATURES, WEATHER_FEATURES
 from spokeflow.plans.forecasting import Recipe, forecast, publish_model
 from spokeflow.scaling.ranks import middle_values
+from spokeflow.settings import TRAINING_ROWS
 from spokeflow.sources.schemas import SERIES
 from spokeflow.sources.tables import small_table
 from tests.brute_force import walk_trees
@@ -116,6 +121,32 @@ def test_more_trees_reduce_the_error_and_a_saved_model_predicts_the_same(spark,
     assert tuples(load_forecaster(spark, str(tmp_path)).predict(rows)) == tuples(long.predict(rows))
 
 
+@pytest.fixture
+def trial_threads(monkeypatch) -> list[int]:
+    """The thread of each trial, which waits a moment in place of training."""
+    threads = []
+
+    def wait(*_):
+        threads.append(threading.get_ident())
+        time.sleep(0.2)
+
+    monkeypatch.setattr(evaluation, "run_trial", wait)
+    return threads
+
+
+@pytest.fixture
+def too_many_rows(spark):
+    session = spark.newSession()
+    session.conf.set(TRAINING_ROWS.key, 0)
+    times = [(utc(f"2023-{month:02d}-05"),) for month in range(8, 13)]
+    return small_table(session, times, "time timestamp")
+
+
+def test_tuning_on_many_rows_trains_one_model_at_a_time(too_many_rows, trial_threads):
+    evaluation.tune(too_many_rows, utc("2023-09-17"))
+    assert len(trial_threads) == 6 and len(set(trial_threads)) == 1
+
+
 def test_a_single_row_gives_a_constant_model(rows):
     model = train_forecaster(rows.where("x = 2 AND y = 0"), INPUTS, Boosting(8, 3, 0.2))
     assert set(tuples(model.predict(rows), "prediction")) == {(4.0,)}
