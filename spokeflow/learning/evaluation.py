@@ -68,7 +68,8 @@ def backtest(
 
     spark = rows.sparkSession
     months = months_of(time_split(rows, first_test)[1])
-    trials = concurrently(spark, (partial(try_month, *month) for month in months))
+    attempts = (partial(try_month, *month) for month in months)
+    trials = concurrently(spark, attempts, _trials_at_once(rows))
     names = (f"{year:04d}-{month:02d}" for year, month in months)
     return small_table(
         spark,

@@ -147,6 +147,11 @@ def test_tuning_on_many_rows_trains_one_model_at_a_time(too_many_rows, trial_thr
     assert len(trial_threads) == 6 and len(set(trial_threads)) == 1
 
 
+def test_a_backtest_on_many_rows_trains_one_model_at_a_time(too_many_rows, trial_threads):
+    evaluation.backtest(too_many_rows)
+    assert len(trial_threads) == 3 and len(set(trial_threads)) == 1
+
+
 def test_a_single_row_gives_a_constant_model(rows):
     model = train_forecaster(rows.where("x = 2 AND y = 0"), INPUTS, Boosting(8, 3, 0.2))
     assert set(tuples(model.predict(rows), "prediction")) == {(4.0,)}
