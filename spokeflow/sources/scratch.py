@@ -16,6 +16,7 @@ from spokeflow.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ROW_OVERHEAD_BYTES, _SLOT_BYTES = 32, 8
+_PART_ROW_GROUP_BYTES = 4 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -125,10 +126,11 @@ def split_into_folders(rows: DataFrame, part: Column) -> dict[int, str]:
     """Write one Parquet folder per value of an integer expression; the result is ascending.
 
     A job that handles the parts in turn then scans its input once instead of once per part.
+    Ordered input leaves a part in one file, so row groups are small enough for tasks to share it.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "parts")
-    write_parquet(rows.withColumn("part", part), path, ["part"])
+    write_parquet(rows.withColumn("part", part), path, ["part"], _PART_ROW_GROUP_BYTES)
     names = [name for name in folders.children(spark, path) if name.startswith("part=")]
     return dict(sorted((int(name.removeprefix("part=")), f"{path}/{name}") for name in names))
 

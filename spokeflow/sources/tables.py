@@ -14,10 +14,18 @@ from spokeflow.session import defaults
 _PARQUET = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    row_group_bytes: int | None = None,
+) -> None:
     """Overwrite a folder with the rows, partitioned as they are."""
     with defaults(rows.sparkSession, _PARQUET):
-        rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+        writer = rows.write
+        if row_group_bytes:
+            writer.option("parquet.block.size", row_group_bytes)
+        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
 def read_table(

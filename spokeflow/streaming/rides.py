@@ -14,7 +14,6 @@ from spokeflow.settings import CITY_TZ
 from spokeflow.sources import feeds
 from spokeflow.sources.batches import BatchTable
 from spokeflow.sources.schemas import CLEAN_RIDES, INT, LONG, RIDE_COLUMNS, layout
-from spokeflow.sources.scratch import workspace
 from spokeflow.sources.tables import read_table, small_table
 from spokeflow.streaming.job import StreamJob, append_job, batch_job
 
@@ -81,11 +80,8 @@ class LateRideSplitter:
         )
 
     def _split(self, trips: DataFrame, batch: int) -> None:
-        if batch not in self._progress.batches:
-            with workspace(trips.sparkSession, "arrivals") as space:
-                self._split_stored(space.table(trips), batch)
-
-    def _split_stored(self, trips: DataFrame, batch: int) -> None:
+        if batch in self._progress.batches:
+            return
         latest_hours = trips.groupBy("delivery").agg(F.unix_seconds(F.max("ended_at_full")))
         closed, progress, rules = self._closed, [], ["false"]
         for delivery, latest_hour in sorted(latest_hours.collect()):

@@ -13,8 +13,9 @@ from spokeflow.queries.stations import assign_zones
 from spokeflow.sources import feeds, folders
 from spokeflow.sources.dataset import TABLES
 from spokeflow.sources.schemas import DELIVERED_RIDES, RIDE_COLUMNS
+from spokeflow.sources.scratch import split
 from spokeflow.streaming import demand, forecasts, rides
-from tests.support import assert_same_rows, frame, ride, run_sql, tuples, utc
+from tests.support import assert_same_rows, frame, ride, run_sql, stages_run, tuples, utc
 
 
 class Inbox:
@@ -113,6 +114,25 @@ def test_a_batch_reads_only_its_own_months_and_periods_cross_their_ends(inbox, f
     assert tuples(job.result()) == [("A", utc("2023-07-31 23:50"), utc("2023-08-01 00:20"), 3)]
 
 
+def test_a_delivery_that_one_task_staged_is_read_by_several(inbox):
+    inbox.spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    rows = inbox.spark.range(0, 150_000, numPartitions=1)
+    rows = rows.selectExpr("sha2(string(id), 512) AS ride_id", "202308 AS delivery")
+    staged = split(rows, rows["delivery"])[202308]
+    shares = tuples(staged.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    assert len(shares) >= 3 and sum(count for _, count in shares) == 150_000
+
+
+def test_splitting_a_batch_writes_each_ride_once(inbox):
+    batch = [ride(), ride("2023-07-01 08:00", delivery=202309), ride("2023-09-01 08:00")]
+    splitter = rides.LateRideSplitter(inbox.stream("trips"), inbox.path)
+    with stages_run(inbox.spark) as stages:
+        splitter._split(rides.clean_trips(frame(inbox.spark, batch, DELIVERED_RIDES)), 0)
+    counts = tuples(splitter.summary(), "on_time_rides", "late_rides")
+    assert counts == [(1, 0), (1, 1)]
+    assert sum(stage.outputRecords() for stage in stages) == len(batch) + len(counts)
+
+
 def test_finished_files_are_not_read_again(inbox):
     def rides_after(file_name: str, ride_id: str):
         path = inbox.folder / "raw" / file_name
