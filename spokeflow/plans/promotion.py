@@ -6,9 +6,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import month_bounds
+from spokeflow.functions.times import month_bounds, utc_month
 from spokeflow.learning.boosting import COMPACT, Boosting, train_forecaster
-from spokeflow.learning.evaluation import months_of
 from spokeflow.learning.metrics import rmse
 from spokeflow.learning.trees import TreeModel, load_forecaster, save_forecaster
 from spokeflow.operators.features import time_split
@@ -79,19 +78,18 @@ class ModelRegistry:
     def catch_up(self, rows: DataFrame) -> None:
         """Check, in order, each UTC month of the stored training rows after the last checked."""
         last = self._last_check()
-        for year, month in months_of(rows):
-            if last is None or year * 100 + month > last.month:
-                last = self._check(rows, year, month, last)
+        months = rows.groupBy(utc_month("time")).agg(F.count("*"), F.unix_seconds(F.max("time")))
+        for month, row_count, latest in sorted(months.collect()):
+            if last is None or month > last.month:
+                last = self._check(rows, MonthlyCheck(month, row_count, "waiting"), latest, last)
                 self.checks.append(last.month, small_table(self._spark, [astuple(last)], _CHECKS))
 
     def _check(
-        self, rows: DataFrame, year: int, month: int, last: MonthlyCheck | None
+        self, rows: DataFrame, check: MonthlyCheck, latest: int, last: MonthlyCheck | None
     ) -> MonthlyCheck:
-        start, end = month_bounds(year, month)
+        start, end = month_bounds(*divmod(check.month, 100))
         known, _ = time_split(rows, end)
         _, arrived = time_split(known, start)
-        row_count, latest = arrived.agg(F.count("*"), F.unix_seconds(F.max("time"))).first()
-        check = MonthlyCheck(year * 100 + month, row_count, "waiting")
 
         if last is not None and last.champion is not None:
             error = self._rmse(last.champion, arrived)

@@ -16,7 +16,7 @@ from spokeflow.queries.maintenance import rezone_with_stable_ids
 from spokeflow.sources import folders
 from spokeflow.sources.batches import KeyedTable
 from spokeflow.sources.schemas import DELIVERED_RIDES, LONG, SERIES, TEXT, layout
-from spokeflow.sources.scratch import materialize, shared_folder
+from spokeflow.sources.scratch import as_table, materialize, shared_folder
 from spokeflow.sources.tables import small_table
 from tests.support import (
     assert_same_rows,
@@ -24,6 +24,7 @@ from tests.support import (
     plan_of,
     ride,
     run_sql,
+    stages_run,
     tuples,
     utc,
     write_dataset,
@@ -270,3 +271,16 @@ def test_a_model_is_replaced_only_when_it_worsens_and_is_beaten(spark, tmp_path,
         (202304, "promoted", 202304),
     ]
     assert opened().champion().predict(rows).count() == rows.count()
+
+
+def test_the_months_are_measured_in_one_pass_over_the_rows(spark, tmp_path, monkeypatch):
+    hours = spark.range(120 * 24).selectExpr("timestamp_seconds(id * 3600) AS time")
+    rows = as_table(hours.coalesce(1), "hours")
+    monkeypatch.setattr(ModelRegistry, "_challenge", lambda self, check, *_: check)
+    registry = ModelRegistry(spark, str(tmp_path))
+    with stages_run(spark) as stages:
+        registry.catch_up(rows)
+    assert sum(stage.inputRecords() for stage in stages) == 120 * 24
+    assert tuples(registry.checks.read(), "month", "row_count") == [
+        (197001 + month, 24 * days) for month, days in enumerate([31, 28, 31, 30])
+    ]
