@@ -27,7 +27,7 @@ from spokeflow.sources.schemas import (
     TEXT,
     layout,
 )
-from spokeflow.sources.scratch import split
+from spokeflow.sources.scratch import materialize_for_join, split
 
 
 class DeliveryTarget(Protocol):
@@ -53,18 +53,32 @@ def catch_up(target: DeliveryTarget, delivered: DataFrame) -> list[int]:
 
 
 def latest_versions(rides: DataFrame) -> DataFrame:
-    """One whole row per ride id: from the last delivery, ending last, and else the smallest."""
+    """One whole row per ride id: from the last delivery, ending last, and else the smallest.
+
+    While few ids come more than once, only their rows are shuffled, and a hash of the others.
+    """
+    rides = rides.where("ride_id IS NOT NULL").withColumn("_id", F.xxhash64("ride_id"))
+    repeated = rides.groupBy("_id").count().where("count > 1").select("_id")
+    repeated, hint = materialize_for_join(repeated)
+    if hint != "broadcast":
+        return _best_versions(rides)
+    single, rivals = (rides.join(repeated.hint(hint), "_id", how) for how in ("anti", "semi"))
+    return single.select(*RIDE_COLUMNS, "delivery").unionByName(_best_versions(rivals))
+
+
+def _best_versions(rides: DataFrame) -> DataFrame:
     preference = F.expr(
         "struct(-delivery AS age, isnull(ended_at) AS unfinished,"
         f" TIMESTAMP_NTZ '1970-01-01' - ended_at AS earliness, {', '.join(RIDE_COLUMNS[1:])})"
     )
-    versions = rides.where("ride_id IS NOT NULL").groupBy("ride_id")
-    best = versions.agg(F.min(preference).alias("best"))
+    best = rides.groupBy("ride_id").agg(F.min(preference).alias("best"))
     return best.selectExpr("ride_id", "best.*").selectExpr(*RIDE_COLUMNS, "-age AS delivery")
 
 
 def _merge_rides(table: KeyedTable, delivery: int, rides: DataFrame) -> None:
     """Upsert a delivery's rides, except those that a later delivery has already replaced."""
+    if delivery in table.batches:
+        return
     winners = latest_versions(rides)
     later = [applied for applied in table.batches if applied > delivery]
     if later:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from spokeflow.scaling.sieve import sieve
 from spokeflow.sources import folders
 from spokeflow.sources.schemas import INT, layout
-from spokeflow.sources.scratch import materialize_for_join
+from spokeflow.sources.scratch import materialize_for_join, workspace
 from spokeflow.sources.tables import write_parquet
 
 
@@ -113,11 +114,13 @@ class KeyedTable:
         sums = [F.sum(name).alias(name) for name in counts]
         all_zero = " AND ".join(f"{name} = 0" for name in counts)
         change = amounts.groupBy(*self.keys).agg(*sums).where(f"NOT ({all_zero})")
-        change, hint = materialize_for_join(change)
-        stored = self.read(
-            lambda rows: rows.join(change.hint(hint), self.keys, "left_semi"), near=change
-        )
-        self.upsert(batch, stored.unionByName(change).groupBy(*self.keys).agg(*sums), all_zero)
+        with workspace(amounts.sparkSession, "change") as space:
+            change = space.table(change)
+            stored = self.read(lambda rows: sieve(rows, change, self.keys), near=change)
+            marked = change.selectExpr("*", "true AS _changed")
+            both = stored.unionByName(marked, allowMissingColumns=True)
+            totals = both.groupBy(*self.keys).agg(*sums, F.bool_or("_changed").alias("_changed"))
+            self.upsert(batch, totals.where("_changed"), all_zero)
 
     def changes(self, *batches: int) -> DataFrame:
         """The rows that these finished batches inserted or replaced."""
@@ -147,10 +150,13 @@ class KeyedTable:
         """
         base, versions = self._versions(before)
         index = self._stored(base, versions).select(*self.keys, "_version")
-        found = index.join(wanted, self.keys, "left_semi").groupBy(*self.keys)
+        likely = sieve(index, wanted, self.keys)
+        found = likely.join(wanted, self.keys, "left_semi").groupBy(*self.keys)
         found, hint = materialize_for_join(found.agg(F.max("_version").alias("_version")))
         holders = found.agg(F.collect_set("_version")).first()[0]
         rows = self._stored(base if base in holders else 0, sorted(set(holders) - {base}))
+        if hint != "broadcast":
+            rows = sieve(rows, found, self.keys)
         rows = rows.join(found.hint(hint), found.columns, "left_semi").select(*rows.columns)
         return self._current(rows.where("NOT _deleted"), has_changes=False)
 

@@ -7,12 +7,19 @@ import pytest
 
 from spokeflow.learning.boosting import Boosting
 from spokeflow.operators import features, flows, rides
-from spokeflow.plans.deliveries import CurrentRides, StationFlowCounts, StationHistory, catch_up
+from spokeflow.plans.deliveries import (
+    CurrentRides,
+    StationFlowCounts,
+    StationHistory,
+    catch_up,
+    latest_versions,
+)
 from spokeflow.plans.monthly import FeatureStore, MonthlyFlows
 from spokeflow.plans.promotion import ModelRegistry
 from spokeflow.plans.rezoning import StableZones
 from spokeflow.queries.flows import ZONE_SERIES_SQL
 from spokeflow.queries.maintenance import rezone_with_stable_ids
+from spokeflow.settings import BROADCAST_BYTES
 from spokeflow.sources import folders
 from spokeflow.sources.batches import KeyedTable
 from spokeflow.sources.schemas import DELIVERED_RIDES, LONG, SERIES, TEXT, layout
@@ -120,6 +127,31 @@ def test_a_delivery_reads_only_its_months_counts_and_its_rides_batches(
     assert counts.counts.read().count() == 6
 
 
+def test_a_small_change_does_not_shuffle_the_stored_keys(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_BYTES.key, 4_000)
+    table = KeyedTable(session, str(tmp_path), layout(key=TEXT, n=LONG), ["key"])
+    table.upsert(0, session.range(50_000).selectExpr("string(id) AS key", "1L AS n"))
+    change = session.range(49_900, 50_100).selectExpr("string(id) AS key", "1L AS n")
+
+    with stages_run(session) as stages:
+        assert table.find(change).count() == 100
+        table.add(1, change)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 10_000
+    assert tuples(table.changes(1).groupBy("n").count()) == [(1, 100), (2, 100)]
+
+
+def test_only_rides_with_several_versions_are_shuffled_whole(spark, delivered):
+    ids = spark.range(20_000).selectExpr("string(id % 19990) ride_id", "sha2(string(id), 512) name")
+    rows = ids.join(delivered(ride()).drop("ride_id", "end_station_name").hint("broadcast"))
+    rows = as_table(rows.withColumnRenamed("name", "end_station_name"), "rides")
+    with stages_run(spark) as stages:
+        found = tuples(latest_versions(rows), "ride_id", "end_station_name")
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 30 * 20_000
+    assert found == tuples(ids.groupBy("ride_id").agg({"name": "min"}))
+
+
 def test_returning_to_an_old_name_is_a_new_version(spark, tmp_path, delivered):
     names = {202301: ["Old"], 202302: ["New", "New", "Old"], 202304: ["New"], 202305: ["Old", "Z"]}
     everything = delivered(
