@@ -157,6 +157,18 @@ def test_a_single_row_gives_a_constant_model(rows):
     assert set(tuples(model.predict(rows), "prediction")) == {(4.0,)}
 
 
+def test_the_learning_job_shuffles_no_more_for_more_trees(spark, tmp_path):
+    labels = np.random.default_rng(0).integers(-9, 10, 24 * 16).tolist()
+    series = frame(spark, zone_rows(labels, start="2023-09-17"), SERIES)
+
+    def shuffles_for(trees: int) -> int:
+        with stages_run(spark) as stages:
+            forecast(series, str(tmp_path), Recipe(Boosting(trees, max_depth=1), causal=False))
+        return sum(stage.shuffleWriteRecords() > 0 for stage in stages)
+
+    assert shuffles_for(42) <= shuffles_for(1)
+
+
 def test_a_test_label_changes_no_prediction_up_to_its_time(spark, tmp_path):
     labels = np.random.default_rng(0).integers(-9, 10, 24 * 16).tolist()
     changed_at = utc("2023-10-01 20:00")
