@@ -5,11 +5,11 @@ import time
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from spokeflow.learning import evaluation
+from spokeflow.learning import boosting, evaluation, residuals
 from spokeflow.learning.boosting import Boosting, assemble_features, train_forecaster
 from spokeflow.learning.metrics import regression_metrics
 from spokeflow.learning.trees import load_forecaster, save_forecaster
@@ -81,6 +81,32 @@ def test_further_trees_take_one_stage_per_level(spark, rows):
     assert stages_for(5) - stages_for(1) <= 4 * 2
 
 
+def test_the_levels_of_a_tree_share_one_rdd(rows, monkeypatch):
+    made, transform = [], RDD.mapPartitionsWithIndex
+
+    def note(*arguments, **options):
+        made.append(transform(*arguments, **options))
+        return made[-1]
+
+    def rdds_for(depth: int) -> int:
+        made.clear()
+        train_forecaster(rows, INPUTS, Boosting(trees=2, max_depth=depth))
+        return len(made)
+
+    monkeypatch.setattr(RDD, "mapPartitionsWithIndex", note)
+    assert rdds_for(5) == rdds_for(1)
+
+
+def test_merging_tallies_in_steps_and_nodes_in_groups_changes_no_tree(rows, monkeypatch):
+    settings = Boosting(trees=2, max_depth=4, feature_sampling=1)
+    expected = set(tuples(train_forecaster(rows, INPUTS, settings).nodes))
+
+    monkeypatch.setattr(residuals, "_task_count", lambda *_: 6)
+    monkeypatch.setattr(residuals, "_TALLIES_PER_MERGE", 3)
+    monkeypatch.setattr(boosting, "_CELLS_PER_PASS", 100)
+    assert set(tuples(train_forecaster(rows.repartition(12), INPUTS, settings).nodes)) == expected
+
+
 @pytest.mark.parametrize("name", ["y", "label"])
 def test_incomplete_rows_are_refused(rows, name):
     holed = rows.withColumn(name, F.expr(f"if(x = 3, NULL, {name})"))

@@ -54,6 +54,27 @@ def test_lookup_tables_agree_with_walking_broken_trees(seed, trees):
     np.testing.assert_allclose(found, brute_force.walk_trees(nodes, rows), atol=1e-12)
 
 
+def test_full_deep_trees_are_scored_exactly_with_one_word_each():
+    draw, numbers = np.random.default_rng(0), np.tile(np.arange(1, 2**10), 5)
+    nodes = pd.DataFrame(
+        {
+            "tree_no": np.arange(5).repeat(2**10 - 1),
+            "node_no": numbers,
+            "feature": np.where(numbers < 2**9, draw.choice(FEATURES, len(numbers)), None),
+            "threshold": draw.integers(-2, 3, len(numbers)).astype(float),
+            "leaf_value": draw.normal(size=len(numbers)),
+        }
+    )
+    nodes = nodes.drop(nodes.query("node_no > 1").sample(frac=0.02, random_state=0).index)
+    values = [-np.inf, *range(-4, 4), np.inf, np.nan]
+    rows = pd.DataFrame(draw.choice(values, (2000, 13)), columns=FEATURES)
+
+    blocks = forest.prepare(nodes, FEATURES)
+    found = forest.predict(blocks, rows.to_numpy().T)
+    np.testing.assert_allclose(found, brute_force.walk_trees(nodes, rows), atol=1e-12)
+    assert sum(reachable[0].shape[1] for _, reachable, *_ in blocks) == 5
+
+
 def test_scores(spark, data_dir):
     assert_matches(forecasts.score_saved_trees(spark, data_dir), walked(data_dir))
 
